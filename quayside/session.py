@@ -3,12 +3,16 @@
 Jobs that store results (attendance table, monthly scorecards, stream
 checkpoints) take a folder argument.  When none is given they use the
 folder the cluster names in ``spark.checkpoint.dir``, which on a cluster
-is shared storage visible to every executor.  Nothing here picks a
-machine-local temporary folder.
+is shared storage visible to every executor.  Only a session running in
+local mode (one machine) whose checkpoint folder is unset gets a fresh
+temporary folder, set as its checkpoint folder; on a cluster an unset
+folder is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +31,10 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 def work_folder(spark: SparkSession, folder: str | None = None, *parts: str) -> str:
     """``folder`` (or the checkpoint folder) joined with ``parts``."""
     base = folder or checkpoint_folder(spark)
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="quayside-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = checkpoint_folder(spark)
     if not base:
         raise NoWorkFolder("pass a folder or set spark.checkpoint.dir to shared storage")
     path = base.rstrip("/")
