@@ -339,15 +339,21 @@ def _safety_class_spans(tables, first: int, last: int, rules: PoolRules) -> Data
     )
 
 
-def scorecard_months(tables, first: int, last: int, as_of: dt.date, rules: PoolRules = RULES) -> DataFrame:
+def scorecard_months(tables, first: int, last: int, as_of: dt.date, rules: PoolRules = RULES,
+                     months: list[int] | None = None) -> DataFrame:
     """Scorecard rows for every active worker and month index in ``first..last``.
 
-    Columns: ``ano, mes`` followed by the scorecard columns.
+    ``months`` limits the rows to some of the range's months.  Columns:
+    ``ano, mes`` followed by the scorecard columns.
     """
     if last < first:
         raise ValueError("the last month precedes the first")
+    if months is None:
+        wanted = _months(first, last)
+    else:
+        wanted = F.array(*[F.lit(int(m)) for m in sorted(set(months)) if first <= m <= last])
     grid = active_workers(tables.trabalhador).select(
-        "matricula", "nome", "categoria", F.explode(_months(first, last)).alias("mi")
+        "matricula", "nome", "categoria", F.explode(wanted).alias("mi")
     )
     class_totals = (
         _safety_class_spans(tables, first, last, rules)
@@ -385,6 +391,38 @@ def worker_scorecard(tables, year: int, month: int, as_of: dt.date, rules: PoolR
     return scorecard_months(tables, index, index, as_of, rules).drop("ano", "mes")
 
 
+def months_touched(before_ocorrencia: DataFrame, after, late_slots: DataFrame, late_versions: DataFrame,
+                   first: int, last: int, rules: PoolRules = RULES) -> DataFrame:
+    """Month indices in ``first..last`` whose scorecard a batch of late rows can change.
+
+    ``after`` holds the tables with the batch included.  A late slot
+    changes its settlement month, and every month where a current no-show
+    or accident occurrence naming that slot counts.  A late occurrence
+    version changes the months its id counted in before and after it.
+    Column: ``mi``.
+    """
+    slot_months = late_slots.select(settled_month_index(F.col("calculado")).alias("mi"))
+    ids = late_versions.select("ocorrencia").distinct()
+
+    def spans(occurrences: DataFrame) -> DataFrame:
+        return occurrences.select(
+            F.explode(occurrence_month_span(F.col("inicio"), F.col("termino"), first, last)).alias("mi")
+        )
+
+    old = spans(current_occurrences(before_ocorrencia, _OCC_COLUMNS).join(ids, "ocorrencia", "left_semi"))
+    current_after = current_occurrences(after.ocorrencia, _OCC_COLUMNS)
+    new = spans(current_after.join(ids, "ocorrencia", "left_semi"))
+    linked = spans(
+        current_after.filter(F.col("grupo").isin(rules.no_show_group, rules.accident_group))
+        .join(late_slots.select("cfuncao").distinct(), "cfuncao", "left_semi")
+    )
+    return (
+        slot_months.unionByName(old).unionByName(new).unionByName(linked)
+        .filter(F.col("mi").between(first, last))
+        .distinct()
+    )
+
+
 def category_summary(scorecard: DataFrame) -> DataFrame:
     """Scorecard totals per worker category (NULL category is its own group)."""
     return scorecard.groupBy("categoria").agg(

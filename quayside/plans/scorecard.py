@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.config import DEFAULT_AS_OF, DEFAULT_REPORT_MONTH, DEFAULT_REPORT_YEAR
+from quayside.config import DEFAULT_AS_OF, DEFAULT_REPORT_MONTH, DEFAULT_REPORT_YEAR, DEFAULT_SPAN_FIRST, DEFAULT_SPAN_LAST
 from quayside.operators import scorecard as sc
 from quayside.operators.occurrences import current_occurrences, occurrences_in_period as _in_period
+from quayside.session import work_folder
+from quayside.sinks import scorecards
 from quayside.sources import PoolTables
 
 Y, M = DEFAULT_REPORT_YEAR, DEFAULT_REPORT_MONTH
@@ -90,3 +92,17 @@ def social_security_leave_count(spark: SparkSession, root: str, year: int = Y, m
 def safety_course_pct(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
     t = PoolTables(spark, root)
     return sc.safety_course_pct(t.trabalhador, t.curso, t.curso_turma, t.curso_turma_alunos, year, month)
+
+
+def scorecard_all_months(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,
+                         last: tuple[int, int] = DEFAULT_SPAN_LAST, as_of: dt.date = DEFAULT_AS_OF,
+                         folder: str | None = None) -> DataFrame:
+    """Backfill the stored monthly scorecards for a range of months and return the stored table.
+
+    The table lives in ``folder`` (by default ``scorecards`` under the
+    session's checkpoint folder); each month is its own partition, and a
+    rerun replaces exactly the months of its range.
+    """
+    table = scorecards.scorecard_table(spark, work_folder(spark, folder, "scorecards"))
+    scorecards.backfill(table, PoolTables(spark, root), first, last, as_of)
+    return table.read()

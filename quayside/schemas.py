@@ -64,6 +64,15 @@ PAYROLL_INDICATORS = _struct(
     ("cursosegtrabalho", _I), ("questionario", _I),
 )
 
+# Stored monthly scorecards: one row per month and active worker.
+SCORECARD_MONTHLY = _struct(
+    ("ano", _I), ("mes", _I), ("matricula", _L), ("nome", _S), ("categoria", _I),
+    ("engajamento", _L), ("punicoes", _L), ("punicoesepi", _L), ("punicoesaso", _L),
+    ("capacitacao", T.DecimalType(19, 4)), ("listamulti", _L), ("faltaengajado", _L),
+    ("horatrabalhadas", _L), ("acidentestrabalho", _L), ("afastamentoinss", _L),
+    ("cursossegtrabalho", T.DecimalType(19, 4)), ("questionario", _S),
+)
+
 TABLES: dict[str, T.StructType] = {
     "trabalhador": TRABALHADOR,
     "requisicao": REQUISICAO,

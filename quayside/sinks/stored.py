@@ -1,0 +1,222 @@
+"""Tables stored as immutable Parquet segments plus a small commit log.
+
+Plain Parquet folders have no transactions, no row deletes and no
+identity columns, yet the pool's jobs need all three: the attendance
+table is cleared and refilled with keys that never repeat, monthly
+scorecards are rewritten one month at a time, and stream results are
+upserted by key.  A :class:`StoredTable` gives these with nothing but
+Spark reads and writes:
+
+* every write goes to a new segment folder that no other write touches;
+* a write takes effect only when its one-row entry lands in the table's
+  ``_log`` folder, so a job stopped half way leaves the table as it was;
+* the table's rows are computed from the log: appended segments since the
+  last clear, or, for a partitioned table, the latest segment of each
+  partition;
+* the log also keeps the highest key ever handed out and the stream batch
+  ids already applied, which makes reruns and stream replays idempotent.
+
+Nothing is ever deleted: superseded segments stay on storage until an
+operator's retention job removes them.  The log holds one small row per
+commit and is read on the driver; rows never pass through the driver.
+One writer per table at a time is assumed.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("segment", T.StringType()),
+    T.StructField("parts", T.ArrayType(T.LongType())),
+    T.StructField("filled", T.ArrayType(T.LongType())),
+    T.StructField("key_lo", T.LongType()),
+    T.StructField("key_hi", T.LongType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("schema", T.StringType()),
+])
+
+PART = "_part"
+
+
+class StoredTable:
+    """A folder table with append, clear, partition replace and generated keys.
+
+    ``partition`` (for partitioned tables) maps a row to its integer
+    partition, for example a month index or a hash bucket of the key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition = partition
+
+    # --- log ---------------------------------------------------------------------------------
+
+    def entries(self) -> list:
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log/*")
+            return sorted(log.collect(), key=lambda r: r.seq)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return []
+            raise
+
+    def _commit(self, entries: list, **fields) -> None:
+        seq = (entries[-1].seq + 1) if entries else 1
+        row = {name: None for name in LOG_SCHEMA.fieldNames()}
+        row.update(fields, seq=seq)
+        entry = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
+        entry.write.mode("errorifexists").json(f"{self.path}/_log/{seq:012d}-{uuid.uuid4().hex}")
+
+    def exists(self) -> bool:
+        return bool(self.entries())
+
+    def create(self) -> None:
+        """Record the table and its schema if it has no log yet."""
+        if not self.entries():
+            self._commit([], action="create", schema=self.schema.json())
+
+    def high_water(self, entries: list | None = None) -> int:
+        """The highest key this table ever handed out (0 before the first keyed append)."""
+        entries = self.entries() if entries is None else entries
+        return max([e.key_hi for e in entries if e.key_hi is not None], default=0)
+
+    def applied_batches(self, entries: list | None = None) -> set[str]:
+        entries = self.entries() if entries is None else entries
+        return {e.batch for e in entries if e.batch is not None}
+
+    # --- state -------------------------------------------------------------------------------
+
+    def _live_segments(self, entries: list) -> list[str]:
+        appended: list[str] = []
+        parts: dict[int, str | None] = {}
+        for e in entries:
+            if e.action == "clear":
+                appended, parts = [], {}
+            elif e.action == "append":
+                appended.append(e.segment)
+            elif e.action == "replace":
+                filled = set(e.filled or [])
+                for p in e.parts or []:
+                    parts[p] = f"{e.segment}/{PART}={p}" if p in filled else None
+        return appended + [seg for seg in parts.values() if seg is not None]
+
+    def read(self) -> DataFrame:
+        """The table's rows as of its last commit."""
+        segments = self._live_segments(self.entries())
+        if not segments:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*segments)
+
+    def read_parts(self, parts: Iterable[int]) -> DataFrame:
+        """Rows of the given partitions only."""
+        wanted = set(parts)
+        entries = self.entries()
+        latest: dict[int, str] = {}
+        for e in entries:
+            if e.action == "clear":
+                latest = {}
+            elif e.action == "replace":
+                filled = set(e.filled or [])
+                for p in e.parts or []:
+                    latest[p] = f"{e.segment}/{PART}={p}" if p in filled else None
+        paths = [latest[p] for p in sorted(wanted) if latest.get(p) is not None]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # --- writes ------------------------------------------------------------------------------
+
+    def _segment(self) -> str:
+        return f"{self.path}/segments/{uuid.uuid4().hex}"
+
+    def clear(self) -> None:
+        """Remove every row; the schema and the key high-water mark stay."""
+        entries = self.entries()
+        self._commit(entries, action="clear")
+
+    def append(self, df: DataFrame, key: str | None = None, batch: str | None = None) -> tuple[int, int]:
+        """Append rows; with ``key``, number them ``h+1 .. h+n`` above every key used before.
+
+        Returns the key range given out (``(h+1, h)`` when ``df`` is empty).
+        The rows are checkpointed first so that counting and numbering see
+        the same partitions, even when a lost executor forces a recompute.
+        """
+        entries = self.entries()
+        if batch is not None and batch in self.applied_batches(entries):
+            return (0, -1)
+        h = self.high_water(entries)
+        columns = [f.name for f in self.schema.fields]
+        segment = self._segment()
+        if key is None:
+            df.select(*columns).write.mode("errorifexists").parquet(segment)
+            self._commit(entries, action="append", segment=segment, batch=batch)
+            return (0, -1)
+        rows = df.select(*[c for c in columns if c != key]).checkpoint(eager=True)
+        counts = rows.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        offsets, running = {}, 0
+        for r in sorted(counts, key=lambda r: r.p):
+            offsets[r.p] = running
+            running += r["count"]
+        n = running
+        offset_map = F.create_map(*[F.lit(x) for p, o in offsets.items() for x in (p, o)]) if offsets else None
+        pid = F.spark_partition_id()
+        within = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << 33)
+        keyed = rows.withColumn(key, F.lit(h + 1) + F.element_at(offset_map, pid) + within) if n else rows.withColumn(
+            key, F.lit(None).cast("long"))
+        keyed.select(*columns).write.mode("errorifexists").parquet(segment)
+        self._commit(entries, action="append", segment=segment, key_lo=h + 1, key_hi=h + n, batch=batch)
+        return (h + 1, h + n)
+
+    def replace_parts(self, df: DataFrame, parts: Iterable[int], batch: str | None = None) -> bool:
+        """Make ``df`` the whole content of ``parts``; other partitions stay untouched.
+
+        Rows of ``df`` outside ``parts`` are an error.  Returns False when
+        ``batch`` was applied before.
+        """
+        if self.partition is None:
+            raise TypeError("replace_parts needs a partitioned table")
+        parts = sorted(set(int(p) for p in parts))
+        entries = self.entries()
+        if batch is not None and batch in self.applied_batches(entries):
+            return False
+        columns = [f.name for f in self.schema.fields]
+        segment = self._segment()
+        tagged = self.partition(df.select(*columns)).checkpoint(eager=True)
+        # A partition that receives no rows gets no folder, so the log records which ones did.
+        filled = sorted(r[PART] for r in tagged.select(PART).distinct().collect())
+        if set(filled) - set(parts):
+            raise ValueError("rows fall outside the partitions being replaced")
+        tagged.select(*columns, PART).write.mode("errorifexists").partitionBy(PART).parquet(segment)
+        self._commit(entries, action="replace", segment=segment, parts=parts, filled=filled, batch=batch)
+        return True
+
+    def merge(self, batch_rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame],
+              batch: str | None = None) -> bool:
+        """Upsert: rewrite only the partitions ``batch_rows`` touch, as ``combine(stored, batch_rows)``."""
+        if self.partition is None:
+            raise TypeError("merge needs a partitioned table")
+        tagged = self.partition(batch_rows)
+        touched = [r[PART] for r in tagged.select(PART).distinct().collect()]
+        if not touched:
+            return False
+        stored = self.read_parts(touched)
+        return self.replace_parts(combine(stored, batch_rows), touched, batch)
+
+
+def describe(table: StoredTable) -> str:
+    """A one-line summary of the log, for job reports."""
+    entries = table.entries()
+    return json.dumps({"commits": len(entries), "high_water": table.high_water(entries)})

@@ -17,3 +17,24 @@ SCORECARD_JOBS = [
 def test_matches_reference_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
     assert_matches(getattr(scorecard, name)(spark, root), root, reference_sql(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_all_months_matches_reference_sql(spark, data_root, scratch, folder):
+    root = f"{data_root}/{folder}"
+    out = scorecard.scorecard_all_months(spark, root, folder=scratch)
+    assert_matches(out, root, reference_sql("scorecard_all_months"))
+
+
+def test_rerunning_one_month_leaves_the_others(spark, sf001, scratch):
+    from quayside.sinks import scorecards
+    from quayside.sources import PoolTables
+    import datetime as dt
+    table = scorecards.scorecard_table(spark, scratch + "/cards")
+    tables = PoolTables(spark, sf001)
+    scorecards.backfill(table, tables, (2015, 1), (2015, 3), dt.date(2015, 10, 26))
+    before = {r.segment for r in table.entries() if r.action == "replace"}
+    scorecards.backfill(table, tables, (2015, 2), (2015, 2), dt.date(2015, 10, 26))
+    last = table.entries()[-1]
+    assert list(last.parts) == [2015 * 12 + 1] and last.segment not in before
+    assert table.read().groupBy("mes").count().count() == 3
