@@ -148,13 +148,15 @@ def social_security_leave_count(trabalhador, ocorrencia, year: int, month: int,
 
 
 def _slot_linked_count(trabalhador, ocorrencia, reqfuncao, year, month, code: int, out: str) -> DataFrame:
-    slot_copies = reqfuncao.groupBy("cfuncao").agg(F.count(F.lit(1)).alias("copies"))
+    # Join the few linked occurrences to the slot keys rather than counting copies of every slot:
+    # the slot table is never aggregated, and Spark broadcasts the occurrence side when it is small.
     counts = (
         _period_occurrences(ocorrencia, year, month)
         .filter(F.col("grupo") == code)
-        .join(slot_copies, "cfuncao", "inner")
+        .select("matricula", "cfuncao")
+        .join(reqfuncao.select("cfuncao"), "cfuncao", "inner")
         .groupBy("matricula")
-        .agg(F.sum("copies").alias(out))
+        .agg(F.count(F.lit(1)).alias(out))
     )
     return _per_active_worker(trabalhador, counts, out)
 
@@ -292,16 +294,17 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
         F.when(F.col("grupo") == rules.social_security_group, 1).otherwise(0).alias("afastamentoinss"),
     )
 
-    # No-shows and accidents: pairs with every stored copy of the named slot.
-    slot_copies = tables.reqfuncao.groupBy("cfuncao").agg(F.count(F.lit(1)).alias("copies"))
+    # No-shows and accidents: one pair per stored copy of the named slot.  The linked
+    # occurrences are joined to the slot keys directly, so the slot table is never aggregated.
     linked_facts = (
         current.filter(F.col("grupo").isin(rules.no_show_group, rules.accident_group))
-        .join(slot_copies, "cfuncao", "inner")
+        .select("matricula", "grupo", "cfuncao", "span")
+        .join(tables.reqfuncao.select("cfuncao"), "cfuncao", "inner")
         .select(
             "matricula",
             F.explode("span").alias("mi"),
-            F.when(F.col("grupo") == rules.no_show_group, F.col("copies")).otherwise(0).alias("faltaengajado"),
-            F.when(F.col("grupo") == rules.accident_group, F.col("copies")).otherwise(0).alias("acidentestrabalho"),
+            F.when(F.col("grupo") == rules.no_show_group, 1).otherwise(0).alias("faltaengajado"),
+            F.when(F.col("grupo") == rules.accident_group, 1).otherwise(0).alias("acidentestrabalho"),
         )
     )
 
