@@ -284,3 +284,63 @@ def call_list_uptake(call_list: DataFrame, slots: DataFrame) -> DataFrame:
         "dia", "periodo", "cambio", "vaga", "matricula",
         F.coalesce(F.col("engaged"), F.lit(0)).cast("int").alias("engaged"),
     )
+
+
+def turn_pointer_replay(agulhado: DataFrame, cambios: DataFrame, demand: DataFrame,
+                        rules: PoolRules = RULES, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Audit stored round-1 pointers by replaying each list roll call by roll call.
+
+    ``demand`` is :func:`demand_calendar` output.  At a roll call a list
+    calls ``fill = min(vagas, places left from the pointer)`` places, so
+    its pointer should move to the place just after the last one called;
+    past the end of the list the next roll call starts again from the
+    first place.  A roll call without demand calls nobody and keeps the
+    pointer on the first place at or after it.
+
+    For every stored pointer that has an earlier roll call of the same
+    list, the result gives the pointer the replay expects there and
+    whether the stored one agrees.  Columns: ``data, parede, cambio,
+    numero, matricula, prev_data, prev_parede, called, expected_numero,
+    expected_matricula, consistent`` (1 or 0).
+
+    A list's roll calls are ordered with a window over that list only;
+    their number is bounded by the calendar (four a day), not by the
+    size of the pool.
+    """
+    pointers = round_pointers(agulhado, rules).select("data", "parede", "cambio", "numero", "matricula").distinct()
+    order = Window.partitionBy("cambio").orderBy("data", "parede")
+    with_prev = pointers.select(
+        "*",
+        F.lag("data").over(order).alias("prev_data"),
+        F.lag("parede").over(order).alias("prev_parede"),
+        F.lag("numero").over(order).alias("prev_numero"),
+    ).filter(F.col("prev_data").isNotNull())
+    places = list_places(cambios, rules)
+    offsets = start_offsets(with_prev.select("cambio", F.col("prev_numero").alias("numero")), places, block)
+    offsets = offsets.withColumnRenamed("numero", "prev_numero")
+    lengths = list_lengths(places)
+    vagas = demand.filter(F.col("cambio").isNotNull()).select(
+        F.col("dia").alias("prev_data"), F.col("periodo").alias("prev_parede"), "cambio", "vagas"
+    )
+    stepped = (
+        with_prev.join(offsets, ["cambio", "prev_numero"], "left")
+        .join(lengths, "cambio", "left")
+        .join(vagas, ["prev_data", "prev_parede", "cambio"], "left")
+        .withColumn("length", F.coalesce(F.col("length"), F.lit(0)))
+        .withColumn("s", F.coalesce(F.col("s"), F.lit(0)))
+        .withColumn("called", F.least(F.coalesce(F.col("vagas"), F.lit(0)), F.col("length") - F.col("s")))
+        .withColumn("called", F.greatest(F.col("called"), F.lit(0)))
+        .withColumn("next_r", F.col("s") + F.col("called") + 1)
+        .withColumn("r", F.when(F.col("next_r") > F.col("length"), F.lit(1)).otherwise(F.col("next_r")))
+    )
+    ranked = ranked_list(places, block).select(
+        "cambio", "r", F.col("numero").alias("expected_numero"), F.col("matricula").alias("expected_matricula")
+    )
+    return stepped.join(ranked, ["cambio", "r"], "left").select(
+        "data", "parede", "cambio", "numero", "matricula", "prev_data", "prev_parede",
+        F.col("called").cast("long").alias("called"),
+        "expected_numero", "expected_matricula",
+        F.when(
+            (F.col("numero") == F.col("expected_numero")) & (F.col("matricula") == F.col("expected_matricula")), 1
+        ).otherwise(0).cast("int").alias("consistent"),
+    )

@@ -84,3 +84,10 @@ def call_list_uptake(spark: SparkSession, root: str, first: dt.date = DEFAULT_RA
     slots = slots.filter(slots.dia.between(first, last))
     calls = rot.shift_call_list(rot.demand_calendar(slots), t.agulhado, t.cambios, first, last)
     return rot.call_list_uptake(calls, slots)
+
+
+def turn_pointer_replay(spark: SparkSession, root: str, categories: Iterable[int] | None = None) -> DataFrame:
+    """Replay every list's pointer roll call by roll call and compare with the stored pointers."""
+    t = PoolTables(spark, root)
+    demand = rot.demand_calendar(rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories))
+    return rot.turn_pointer_replay(t.agulhado, t.cambios, demand)
