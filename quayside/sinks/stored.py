@@ -139,6 +139,11 @@ class StoredTable:
 
     # --- writes ------------------------------------------------------------------------------
 
+    def _ensure_checkpoint_folder(self) -> None:
+        # Checkpoints go to the session's folder; a session without one uses the table's own storage.
+        if not self.spark.sparkContext.getCheckpointDir():
+            self.spark.sparkContext.setCheckpointDir(f"{self.path}/_checkpoints")
+
     def _segment(self) -> str:
         return f"{self.path}/segments/{uuid.uuid4().hex}"
 
@@ -164,6 +169,7 @@ class StoredTable:
             df.select(*columns).write.mode("errorifexists").parquet(segment)
             self._commit(entries, action="append", segment=segment, batch=batch)
             return (0, -1)
+        self._ensure_checkpoint_folder()
         rows = df.select(*[c for c in columns if c != key]).checkpoint(eager=True)
         counts = rows.groupBy(F.spark_partition_id().alias("p")).count().collect()
         offsets, running = {}, 0
@@ -194,6 +200,7 @@ class StoredTable:
             return False
         columns = [f.name for f in self.schema.fields]
         segment = self._segment()
+        self._ensure_checkpoint_folder()
         tagged = self.partition(df.select(*columns)).checkpoint(eager=True)
         # A partition that receives no rows gets no folder, so the log records which ones did.
         filled = sorted(r[PART] for r in tagged.select(PART).distinct().collect())
