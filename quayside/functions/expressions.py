@@ -15,7 +15,7 @@ import calendar
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -107,3 +107,22 @@ def truncated_percentage(numerator: Column, denominator: Column) -> Column:
 def day_difference(start: Column, end: Column) -> Column:
     """Calendar days from ``start``'s date to ``end``'s date; times of day are ignored."""
     return F.datediff(end.cast("date"), start.cast("date"))
+
+
+def month_key(c: Column) -> Column:
+    """``year * 100 + month`` of a date or timestamp column: the value of a month partition."""
+    return (F.year(c) * 100 + F.month(c)).cast("int")
+
+
+def prune_to_months(df: DataFrame, partition_column: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Keep only the month partitions from ``first``'s month to ``last``'s, when ``df`` carries them.
+
+    The caller's own filter on the source column stays exact; this adds the
+    implied predicate on the partition column so that the scan skips the
+    folders of other months.  Tables without the column are returned as they are.
+    """
+    if partition_column not in df.columns:
+        return df
+    lo, hi = first.year * 100 + first.month, last.year * 100 + last.month
+    return df.filter(F.col(partition_column).between(lo, hi))
+

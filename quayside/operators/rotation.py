@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.config import RULES, PoolRules
+from quayside.functions.expressions import prune_to_months
 
 # Queue numbers per ranking block; a block is ranked inside one task.
 DEFAULT_BLOCK = 4096
@@ -54,19 +55,24 @@ def live_requests(requisicao: DataFrame) -> DataFrame:
 
 
 def calendar_slots(requisicao: DataFrame, reqfuncao: DataFrame, funcao: DataFrame,
-                   categories: Iterable[int] | None = None, rules: PoolRules = RULES) -> DataFrame:
+                   categories: Iterable[int] | None = None, rules: PoolRules = RULES,
+                   first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Visible slots on live requests of the given categories, with day, shift and list.
 
     Columns: ``dia, periodo, requisicao, cfuncao, funcao, matricula, cambio``.
-    Every stored copy of a slot is kept.  The functions table is a small
-    lookup; Spark broadcasts it when its measured size is under the
-    broadcast threshold and shuffles otherwise.
+    Every stored copy of a slot is kept.  ``first`` and ``last`` limit the
+    request days (and prune month partitions of the request table).  The
+    functions table is a small lookup; Spark broadcasts it when its
+    measured size is under the broadcast threshold and shuffles otherwise.
     """
     slots = reqfuncao.filter(F.col("visualizaquadro") == 1).select(
         "requisicao", "cfuncao", "funcao", "matricula"
     )
+    requests = live_requests(requisicao if first is None else
+                             prune_to_months(requisicao, "dia_mes", first, last).filter(
+                                 F.col("dia").between(F.lit(first), F.lit(last))))
     return (
-        slots.join(live_requests(requisicao), "requisicao", "inner")
+        slots.join(requests, "requisicao", "inner")
         .join(rotating_functions(funcao, categories, rules), "funcao", "inner")
         .select("dia", "periodo", "requisicao", "cfuncao", "funcao", "matricula", "cambio")
     )
@@ -75,7 +81,7 @@ def calendar_slots(requisicao: DataFrame, reqfuncao: DataFrame, funcao: DataFram
 def shift_slots(requisicao: DataFrame, reqfuncao: DataFrame, funcao: DataFrame, day: dt.date, shift: int,
                 categories: Iterable[int] | None = None, rules: PoolRules = RULES) -> DataFrame:
     """Visible slots on live requests of one day and shift, for the given categories."""
-    requests = requisicao.filter(
+    requests = prune_to_months(requisicao, "dia_mes", day, day).filter(
         (F.col("dia") == F.lit(day)) & (F.col("periodo") == shift) & (F.col("cancelado") == 0)
     ).select("requisicao")
     return (

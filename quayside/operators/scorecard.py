@@ -38,6 +38,7 @@ from quayside.functions.expressions import (
     month_last_day,
     month_of_index,
     occurrence_month_span,
+    prune_to_months,
     settled_month_index,
     truncated_percentage,
     ts_ntz,
@@ -77,7 +78,8 @@ def _live_requests(requisicao: DataFrame) -> DataFrame:
 
 def engagement_count(trabalhador, reqfuncao, requisicao, year: int, month: int) -> DataFrame:
     """Visible slots on uncancelled requests settled in the month, per active worker."""
-    slots = reqfuncao.filter(
+    pruned = prune_to_months(reqfuncao, "calculado_mes", month_first_day(year, month), month_last_day(year, month))
+    slots = pruned.filter(
         (F.col("visualizaquadro") == 1) & in_month(F.col("calculado"), year, month)
     ).join(_live_requests(requisicao), "requisicao", "inner")
     counts = slots.groupBy("matricula").agg(F.count(F.lit(1)).alias("engajamento"))
@@ -86,8 +88,9 @@ def engagement_count(trabalhador, reqfuncao, requisicao, year: int, month: int)
 
 def hours_worked(trabalhador, reqfuncao, year: int, month: int, rules: PoolRules = RULES) -> DataFrame:
     """Six hours for every slot settled in the month, hidden and cancelled ones included."""
+    pruned = prune_to_months(reqfuncao, "calculado_mes", month_first_day(year, month), month_last_day(year, month))
     counts = (
-        reqfuncao.filter(in_month(F.col("calculado"), year, month))
+        pruned.filter(in_month(F.col("calculado"), year, month))
         .groupBy("matricula")
         .agg((F.count(F.lit(1)) * rules.hours_per_slot).alias("horatrabalhadas"))
     )
@@ -266,8 +269,10 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
 
     # Slots settled in the range: hours for all, engagements for visible slots on live requests.
     live = _live_requests(tables.requisicao).withColumn("live", F.lit(1))
+    (y0, m0), (y1, m1) = month_of_index(first), month_of_index(last)
+    slot_table = prune_to_months(tables.reqfuncao, "calculado_mes", month_first_day(y0, m0), month_last_day(y1, m1))
     slots = (
-        tables.reqfuncao.filter(F.col("calculado").between(lo_ts, hi_ts) & F.col("matricula").isNotNull())
+        slot_table.filter(F.col("calculado").between(lo_ts, hi_ts) & F.col("matricula").isNotNull())
         .select("matricula", "requisicao", "visualizaquadro",
                 settled_month_index(F.col("calculado")).alias("mi"))
         .filter(mi.isNotNull())

@@ -72,7 +72,7 @@ def shift_call_list(spark: SparkSession, root: str, first: dt.date = DEFAULT_RAN
                     last: dt.date = DEFAULT_RANGE_LAST, categories: Iterable[int] | None = None) -> DataFrame:
     """Everyone within the vacancies of each list, for every shift of a date range."""
     t = PoolTables(spark, root)
-    slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories)
+    slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories, first=first, last=last)
     return rot.shift_call_list(rot.demand_calendar(slots), t.agulhado, t.cambios, first, last)
 
 
@@ -80,8 +80,7 @@ def call_list_uptake(spark: SparkSession, root: str, first: dt.date = DEFAULT_RA
                      last: dt.date = DEFAULT_RANGE_LAST, categories: Iterable[int] | None = None) -> DataFrame:
     """Whether each called worker took a visible slot of that list in that shift."""
     t = PoolTables(spark, root)
-    slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories)
-    slots = slots.filter(slots.dia.between(first, last))
+    slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories, first=first, last=last)
     calls = rot.shift_call_list(rot.demand_calendar(slots), t.agulhado, t.cambios, first, last)
     return rot.call_list_uptake(calls, slots)
 

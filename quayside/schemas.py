@@ -87,3 +87,12 @@ TABLES: dict[str, T.StructType] = {
     "curso_turma": CURSO_TURMA,
     "curso_turma_alunos": CURSO_TURMA_ALUNOS,
 }
+
+# Month partitions of the large fact tables as written by ingest: partition column and the
+# column it is derived from (year * 100 + month).  Readers keep the partition column when a
+# table carries it, so month filters can prune whole folders.
+MONTH_PARTITIONS: dict[str, tuple[str, str]] = {
+    "reqfuncao": ("calculado_mes", "calculado"),
+    "requisicao": ("dia_mes", "dia"),
+}
+

@@ -8,7 +8,10 @@ Every ingest job follows the same shape:
 3. give each row the first reason it breaks a rule (``reason`` NULL when
    it breaks none);
 4. write the loaded rows as the typed table and the rejected rows, with
-   their reason, as the quarantine table, both under one run folder;
+   their reason, as the quarantine table, both under one run folder laid
+   out like the source folder (``<table>.parquet``), so a run folder can be
+   read by every job; slots and requests are written in month partitions
+   (``calculado_mes``, ``dia_mes``) that month filters prune;
 5. return the loaded rows as read back from the typed table.
 
 Repeated keys are found with a grouped count joined back on the key, not
@@ -27,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
+from quayside.functions.expressions import month_key
 from quayside.session import work_folder
 from quayside.sources.tables import PoolTables
 
@@ -82,15 +86,24 @@ def outside(c: Column, allowed: tuple[int, ...]) -> Column:
 def store(df: DataFrame, folder: str, table: str, columns: list[str]) -> IngestResult:
     """Write loaded and rejected rows of ``df`` (classified by ``reason``) and read them back."""
     spark = df.sparkSession
-    loaded_path = f"{folder}/{table}"
-    quarantine_path = f"{folder}/{table}_quarantine"
-    df.filter(F.col("reason").isNull()).select(*columns).write.mode("errorifexists").parquet(loaded_path)
+    loaded_path = f"{folder}/{table}.parquet"
+    quarantine_path = f"{folder}/{table}_quarantine.parquet"
+    loaded = df.filter(F.col("reason").isNull()).select(*columns)
+    writer = loaded.write.mode("errorifexists")
+    partition = schemas.MONTH_PARTITIONS.get(table)
+    if partition is not None:
+        column, source = partition
+        # One folder per month of the source column, so month reports read only their months.  Each
+        # task writes its own rows month by month; no month is gathered into one task.
+        loaded = loaded.withColumn(column, month_key(F.col(source)))
+        writer = loaded.write.mode("errorifexists").partitionBy(column)
+    writer.parquet(loaded_path)
     df.filter(F.col("reason").isNotNull()).select(*columns, "reason").write.mode("errorifexists").parquet(
         quarantine_path
     )
     return IngestResult(
         table, loaded_path, quarantine_path,
-        spark.read.parquet(loaded_path), spark.read.parquet(quarantine_path),
+        spark.read.parquet(loaded_path).select(*columns), spark.read.parquet(quarantine_path),
     )
 
 

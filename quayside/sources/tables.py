@@ -36,7 +36,11 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
             problems.append(f"{field.name} is {got.simpleString()}, declared {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
-    return df.select(*[field.name for field in declared.fields])
+    keep = [field.name for field in declared.fields]
+    partition = schemas.MONTH_PARTITIONS.get(name)
+    if partition is not None and partition[0] in stored:
+        keep.append(partition[0])
+    return df.select(*keep)
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -42,3 +42,30 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<cambio:int,chamada:int,numero:int,matricula:bigint>" in plan
     plan = _plan(analytics.hours_by_worker_month(spark, sf001))
     assert "ReadSchema: struct<matricula:bigint,calculado:timestamp_ntz>" in plan
+
+
+def test_ingested_tables_prune_month_partitions(spark, sf001, scratch):
+    import glob
+    import os
+    import re
+
+    from quayside.plans import ingest
+    ingest.ingest_slots(spark, sf001, scratch)
+    ingest.ingest_requests(spark, sf001, scratch)
+    root = os.path.join(scratch, "pool")
+    os.makedirs(root)
+    for name, job in (("reqfuncao", "ingest_reqfuncao"), ("requisicao", "ingest_requisicao")):
+        run = glob.glob(f"{scratch}/{job}/run-*")[0]
+        os.symlink(f"{run}/{name}.parquet", f"{root}/{name}.parquet")
+    for name in ("trabalhador", "funcao"):
+        os.symlink(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet")
+
+    def partition_filters(df):
+        return " ".join(re.findall(r"PartitionFilters: \[([^\]]*)\]", _plan(df)))
+
+    assert re.search(r"calculado_mes#\d+ >= 201503\).*calculado_mes#\d+ <= 201503",
+                     partition_filters(scorecard.engagement_count(spark, root)))
+    assert re.search(r"dia_mes#\d+ >= 201510\).*dia_mes#\d+ <= 201510",
+                     partition_filters(rotation.shift_slots(spark, root)))
+    pruned = {tuple(r) for r in scorecard.hours_worked(spark, root).collect()}
+    assert len(pruned) == scorecard.hours_worked(spark, sf001).count()
