@@ -3,9 +3,13 @@
 The occurrence log keeps every recorded version of an occurrence.  Reports
 use the current version: for each ``ocorrencia`` id the row with the
 greatest ``registrado`` (rows equal in id and ``registrado`` are copies).
-The reduction is one grouped aggregate of ``max(struct(registrado, ...))``,
-which Spark pre-aggregates before the shuffle, so an id with many
-versions never lands whole on one task.
+The reduction is one grouped aggregate with partial aggregation before the
+shuffle, so an id with many versions never lands whole on one task.  When
+the carried columns are all fixed-width (every report), each is taken with
+``max_by(column, registrado)``, whose buffers are primitive, so Spark runs a
+hash aggregate; carrying the free-text notes needs ``max(struct(...))``,
+which Spark runs as a sort aggregate.  Rows equal in id and ``registrado``
+are copies, so the per-column picks all come from the same version.
 """
 
 from __future__ import annotations
@@ -28,9 +32,13 @@ def current_occurrences(ocorrencia: DataFrame, columns: tuple[str, ...] | None =
     the free-text notes.
     """
     wanted = [c for c in (columns or OCCURRENCE_COLUMNS) if c not in ("ocorrencia", "registrado")]
+    keep = [c for c in OCCURRENCE_COLUMNS if c == "ocorrencia" or c == "registrado" or c in wanted]
+    if "observacao" not in wanted:
+        picks = [F.max_by(c, "registrado").alias(c) for c in wanted]
+        out = ocorrencia.groupBy("ocorrencia").agg(F.max("registrado").alias("registrado"), *picks)
+        return out.select(*keep)
     latest = F.max(F.struct("registrado", *wanted)).alias("v")
     out = ocorrencia.groupBy("ocorrencia").agg(latest)
-    keep = [c for c in OCCURRENCE_COLUMNS if c == "ocorrencia" or c == "registrado" or c in wanted]
     return out.select("ocorrencia", *[F.col(f"v.{c}").alias(c) for c in keep if c != "ocorrencia"]).select(*keep)
 
 

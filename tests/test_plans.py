@@ -69,3 +69,8 @@ def test_ingested_tables_prune_month_partitions(spark, sf001, scratch):
                      partition_filters(rotation.shift_slots(spark, root)))
     pruned = {tuple(r) for r in scorecard.hours_worked(spark, root).collect()}
     assert len(pruned) == scorecard.hours_worked(spark, sf001).count()
+
+
+def test_occurrence_versions_reduce_with_a_hash_aggregate(spark, sf001):
+    plan = _plan(scorecard.worker_scorecard(spark, sf001))
+    assert "SortAggregate" not in plan and "max_by" in plan
