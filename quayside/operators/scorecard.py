@@ -228,7 +228,8 @@ def safety_course_pct(trabalhador, curso, curso_turma, curso_turma_alunos, year:
         .groupBy("matricula")
         .agg(F.count(F.lit(1)).alias("e"))
     )
-    workers = active_workers(trabalhador).select("matricula", F.lit(index).alias("mi"))
+    # The month comes from an array, not a literal, so the join with the class total stays an equi-join.
+    workers = active_workers(trabalhador).select("matricula", F.explode(F.array(F.lit(index))).alias("mi"))
     pct = F.when(
         F.coalesce(F.col("classes"), F.lit(0)) == 0, F.lit(100).cast("decimal(19,4)")
     ).otherwise(truncated_percentage(F.coalesce(F.col("e"), F.lit(0)), F.col("classes")))

@@ -31,7 +31,8 @@ def late_settled_slots(spark: SparkSession, root: str) -> DataFrame:
 
 def occurrences_by_group_month(spark: SparkSession, root: str) -> DataFrame:
     """Current occurrences per kind and month."""
-    return monthly.occurrences_by_group_month(current_occurrences(PoolTables(spark, root).ocorrencia))
+    current = current_occurrences(PoolTables(spark, root).ocorrencia, ("matricula", "grupo", "inicio", "termino"))
+    return monthly.occurrences_by_group_month(current)
 
 
 def engaged_workers_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +56,8 @@ def safety_class_roster(spark: SparkSession, root: str) -> DataFrame:
 def open_occurrences_as_of(spark: SparkSession, root: str,
                            as_of: dt.datetime = dt.datetime.combine(DEFAULT_AS_OF, dt.time())) -> DataFrame:
     """Occurrences in force at a moment, with the days each has run."""
-    return _open(current_occurrences(PoolTables(spark, root).ocorrencia), as_of)
+    current = current_occurrences(PoolTables(spark, root).ocorrencia, ("matricula", "grupo", "inicio", "termino"))
+    return _open(current, as_of)
 
 
 def occurrence_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +68,8 @@ def occurrence_current_state(spark: SparkSession, root: str) -> DataFrame:
 def orphan_occurrence_slots(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences naming a slot that does not exist."""
     t = PoolTables(spark, root)
-    return checks.orphan_occurrence_slots(current_occurrences(t.ocorrencia), t.reqfuncao)
+    current = current_occurrences(t.ocorrencia, ("matricula", "grupo", "cfuncao"))
+    return checks.orphan_occurrence_slots(current, t.reqfuncao)
 
 
 def orphan_slot_requests(spark: SparkSession, root: str) -> DataFrame:
