@@ -65,6 +65,8 @@ def calendar_slots(requisicao: DataFrame, reqfuncao: DataFrame, funcao: DataFram
     functions table is a small lookup; Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
+    if first is not None:
+        reqfuncao = prune_to_months(reqfuncao, "dia_mes", first, last)
     slots = reqfuncao.filter(F.col("visualizaquadro") == 1).select(
         "requisicao", "cfuncao", "funcao", "matricula"
     )
@@ -85,7 +87,8 @@ def shift_slots(requisicao: DataFrame, reqfuncao: DataFrame, funcao: DataFrame,
         (F.col("dia") == F.lit(day)) & (F.col("periodo") == shift) & (F.col("cancelado") == 0)
     ).select("requisicao")
     return (
-        reqfuncao.filter(F.col("visualizaquadro") == 1)
+        prune_to_months(reqfuncao, "dia_mes", day, day)
+        .filter(F.col("visualizaquadro") == 1)
         .join(requests, "requisicao", "inner")
         .join(rotating_functions(funcao, categories, rules), "funcao", "inner")
         .select("requisicao", "cfuncao", "funcao", "matricula", "cambio")

@@ -88,11 +88,12 @@ TABLES: dict[str, T.StructType] = {
     "curso_turma_alunos": CURSO_TURMA_ALUNOS,
 }
 
-# Month partitions of the large fact tables as written by ingest: partition column and the
-# column it is derived from (year * 100 + month).  Readers keep the partition column when a
-# table carries it, so month filters can prune whole folders.
-MONTH_PARTITIONS: dict[str, tuple[str, str]] = {
-    "reqfuncao": ("calculado_mes", "calculado"),
-    "requisicao": ("dia_mes", "dia"),
+# Month partitions of the large fact tables as written by ingest, outermost first: partition
+# column and the column it is derived from (year * 100 + month).  A slot's ``dia_mes`` is the
+# month of its request's day, so both shift jobs (by request day) and monthly reports (by
+# settlement) prune.  Readers keep the partition columns a table carries.
+MONTH_PARTITIONS: dict[str, tuple[tuple[str, str], ...]] = {
+    "reqfuncao": (("dia_mes", "dia"), ("calculado_mes", "calculado")),
+    "requisicao": (("dia_mes", "dia"),),
 }
 

@@ -88,15 +88,15 @@ def store(df: DataFrame, folder: str, table: str, columns: list[str]) -> IngestR
     spark = df.sparkSession
     loaded_path = f"{folder}/{table}.parquet"
     quarantine_path = f"{folder}/{table}_quarantine.parquet"
-    loaded = df.filter(F.col("reason").isNull()).select(*columns)
+    # One folder per month of each partition's source column, so month and shift jobs read only
+    # their months.  Each task writes its own rows month by month; no month is gathered into one task.
+    partitions = schemas.MONTH_PARTITIONS.get(table, ())
+    loaded = df.filter(F.col("reason").isNull()).select(
+        *columns, *[month_key(F.col(source)).alias(column) for column, source in partitions]
+    )
     writer = loaded.write.mode("errorifexists")
-    partition = schemas.MONTH_PARTITIONS.get(table)
-    if partition is not None:
-        column, source = partition
-        # One folder per month of the source column, so month reports read only their months.  Each
-        # task writes its own rows month by month; no month is gathered into one task.
-        loaded = loaded.withColumn(column, month_key(F.col(source)))
-        writer = loaded.write.mode("errorifexists").partitionBy(column)
+    if partitions:
+        writer = writer.partitionBy(*[column for column, _ in partitions])
     writer.parquet(loaded_path)
     df.filter(F.col("reason").isNotNull()).select(*columns, "reason").write.mode("errorifexists").parquet(
         quarantine_path
@@ -148,9 +148,13 @@ def classify_requests(requisicao: DataFrame) -> DataFrame:
 
 
 def classify_slots(reqfuncao: DataFrame, requisicao: DataFrame, funcao: DataFrame) -> DataFrame:
-    """One copy per ``cfuncao``; orphans of requests or functions are rejected."""
+    """One copy per ``cfuncao``; orphans of requests or functions are rejected.
+
+    Each slot carries its request's day (``dia``) for the month partition of the typed table.
+    """
     slots = reqfuncao.dropDuplicates(["cfuncao"])
-    known_requests = requisicao.select("requisicao").distinct().withColumn("_request", F.lit(True))
+    known_requests = requisicao.groupBy("requisicao").agg(F.min("dia").alias("dia")).withColumn(
+        "_request", F.lit(True))
     slots = slots.join(known_requests, "requisicao", "left")
     slots = not_in(slots, "funcao", funcao.select("funcao"), "unknown_function")
     return slots.withColumn("reason", first_reason(

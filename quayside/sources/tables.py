@@ -37,9 +37,7 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> DataFrame:
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
     keep = [field.name for field in declared.fields]
-    partition = schemas.MONTH_PARTITIONS.get(name)
-    if partition is not None and partition[0] in stored:
-        keep.append(partition[0])
+    keep += [column for column, _ in schemas.MONTH_PARTITIONS.get(name, ()) if column in stored]
     return df.select(*keep)
 
 

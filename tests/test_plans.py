@@ -57,7 +57,7 @@ def test_ingested_tables_prune_month_partitions(spark, sf001, scratch):
     for name, job in (("reqfuncao", "ingest_reqfuncao"), ("requisicao", "ingest_requisicao")):
         run = glob.glob(f"{scratch}/{job}/run-*")[0]
         os.symlink(f"{run}/{name}.parquet", f"{root}/{name}.parquet")
-    for name in ("trabalhador", "funcao"):
+    for name in ("trabalhador", "funcao", "agulhado", "cambios"):
         os.symlink(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet")
 
     def partition_filters(df):
@@ -65,10 +65,13 @@ def test_ingested_tables_prune_month_partitions(spark, sf001, scratch):
 
     assert re.search(r"calculado_mes#\d+ >= 201503\).*calculado_mes#\d+ <= 201503",
                      partition_filters(scorecard.engagement_count(spark, root)))
-    assert re.search(r"dia_mes#\d+ >= 201510\).*dia_mes#\d+ <= 201510",
-                     partition_filters(rotation.shift_slots(spark, root)))
+    shift = partition_filters(rotation.shift_slots(spark, root))
+    assert len(re.findall(r"dia_mes#\d+ >= 201510\)", shift)) == 2, shift
+    calls = partition_filters(rotation.shift_call_list(spark, root))
+    assert len(re.findall(r"dia_mes#\d+ >= 201510\)", calls)) >= 2, calls
     pruned = {tuple(r) for r in scorecard.hours_worked(spark, root).collect()}
     assert len(pruned) == scorecard.hours_worked(spark, sf001).count()
+    assert rotation.shift_call_list(spark, root).count() > 0
 
 
 def test_occurrence_versions_reduce_with_a_hash_aggregate(spark, sf001):
