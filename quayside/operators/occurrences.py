@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.expressions import day_difference, occurrence_counts_in_month, ts_ntz
+from quayside.functions.expressions import day_difference, occurrence_counts_in_month
 
 OCCURRENCE_COLUMNS = ("ocorrencia", "matricula", "grupo", "cfuncao", "inicio", "termino", "registrado", "observacao")
 
@@ -56,7 +56,3 @@ def open_occurrences_as_of(current: DataFrame, as_of: dt.datetime) -> DataFrame:
         "ocorrencia", "matricula", "grupo", "inicio", "termino",
         day_difference(F.col("inicio"), moment).cast("int").alias("dias"),
     )
-
-
-def as_of_midnight(day: dt.date):
-    return ts_ntz(day)

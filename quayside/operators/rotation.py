@@ -353,3 +353,42 @@ def turn_pointer_replay(agulhado: DataFrame, cambios: DataFrame, demand: DataFra
             (F.col("numero") == F.col("expected_numero")) & (F.col("matricula") == F.col("expected_matricula")), 1
         ).otherwise(0).cast("int").alias("consistent"),
     )
+
+
+def rotation_fairness(slots: DataFrame, cambios: DataFrame, first: tuple[int, int], last: tuple[int, int],
+                      rules: PoolRules = RULES) -> DataFrame:
+    """How evenly each rotation list shares its work among its members, month by month.
+
+    ``slots`` is :func:`calendar_slots` output.  A member is a distinct
+    worker with a round-1 place on the list; a member's engagements in a
+    month are the slots of the list's functions the member holds on
+    requests of that month.  Every member counts in every month of the
+    range, with 0 when idle.  Columns: ``cambio, ano, mes, members,
+    engaged, slots, min_slots, max_slots``.
+    """
+    lo = first[0] * 12 + first[1] - 1
+    hi = last[0] * 12 + last[1] - 1
+    if hi < lo:
+        raise ValueError("the last month precedes the first")
+    members = list_places(cambios, rules).select("cambio", "matricula").distinct()
+    grid = members.select("cambio", "matricula", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("mi"))
+    held = (
+        slots.filter(F.col("matricula").isNotNull() & F.col("cambio").isNotNull())
+        .select("cambio", "matricula", (F.year("dia") * 12 + F.month("dia") - 1).alias("mi"))
+        .filter(F.col("mi").between(lo, hi))
+        .groupBy("cambio", "matricula", "mi")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_member = grid.join(held, ["cambio", "matricula", "mi"], "left").select(
+        "cambio", "mi", F.coalesce(F.col("n"), F.lit(0)).alias("n")
+    )
+    return per_member.groupBy("cambio", "mi").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.count_if(F.col("n") > 0).alias("engaged"),
+        F.sum("n").cast("long").alias("slots"),
+        F.min("n").cast("long").alias("min_slots"),
+        F.max("n").cast("long").alias("max_slots"),
+    ).select(
+        "cambio", (F.floor(F.col("mi") / 12)).cast("int").alias("ano"), (F.col("mi") % 12 + 1).cast("int").alias("mes"),
+        "members", "engaged", "slots", "min_slots", "max_slots",
+    )

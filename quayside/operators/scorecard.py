@@ -221,7 +221,7 @@ def safety_course_pct(trabalhador, curso, curso_turma, curso_turma_alunos, year:
                       rules: PoolRules = RULES) -> DataFrame:
     """100 * enrolments in safety classes starting from the month on / number of those classes."""
     index = month_index(year, month)
-    classes = _safety_class_spans(_Lookups(curso, curso_turma), index, index, rules)
+    classes = _safety_class_spans(curso, curso_turma, index, index, rules)
     total = classes.select(F.explode("span").alias("mi")).groupBy("mi").agg(F.count(F.lit(1)).alias("classes"))
     enrolled = (
         curso_turma_alunos.join(classes.select("curso_turma"), "curso_turma", "inner")
@@ -240,12 +240,6 @@ def safety_course_pct(trabalhador, curso, curso_turma, curso_turma_alunos, year:
     )
 
 
-class _Lookups:
-    def __init__(self, curso: DataFrame, curso_turma: DataFrame):
-        self.curso = curso
-        self.curso_turma = curso_turma
-
-
 # --- fused report over a range of months ---------------------------------------------------
 
 
@@ -326,7 +320,7 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
         "matricula", F.explode(_months(first, last)).alias("mi"), F.lit(1).alias("listamulti")
     )
 
-    classes = _safety_class_spans(tables, first, last, rules)
+    classes = _safety_class_spans(tables.curso, tables.curso_turma, first, last, rules)
     enrolment_facts = tables.curso_turma_alunos.join(classes, "curso_turma", "inner").select(
         "matricula", F.explode("span").alias("mi"), F.lit(1).alias("e")
     )
@@ -338,11 +332,12 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
     return facts.groupBy("matricula", "mi").agg(*sums)
 
 
-def _safety_class_spans(tables, first: int, last: int, rules: PoolRules) -> DataFrame:
+def _safety_class_spans(curso: DataFrame, curso_turma: DataFrame, first: int, last: int,
+                        rules: PoolRules) -> DataFrame:
     """Safety classes with the months (in range) whose report counts them: those up to the class's month."""
     hi = F.least(col_month_index(F.col("inicio")), F.lit(last))
     return (
-        safety_classes(tables.curso, tables.curso_turma, rules)
+        safety_classes(curso, curso_turma, rules)
         .select("curso_turma", F.when(F.lit(first) <= hi, F.sequence(F.lit(first), hi)).alias("span"))
         .filter(F.col("span").isNotNull())
     )
@@ -365,7 +360,7 @@ def scorecard_months(tables, first: int, last: int, as_of: dt.date, rules: PoolR
         "matricula", "nome", "categoria", F.explode(wanted).alias("mi")
     )
     class_totals = (
-        _safety_class_spans(tables, first, last, rules)
+        _safety_class_spans(tables.curso, tables.curso_turma, first, last, rules)
         .select(F.explode("span").alias("mi"))
         .groupBy("mi")
         .agg(F.count(F.lit(1)).alias("classes"))

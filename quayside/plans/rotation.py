@@ -15,6 +15,8 @@ from quayside.config import (
     DEFAULT_RANGE_FIRST,
     DEFAULT_RANGE_LAST,
     DEFAULT_SHIFT,
+    DEFAULT_SPAN_FIRST,
+    DEFAULT_SPAN_LAST,
     DEFAULT_VACANCIES,
 )
 from quayside.operators import rotation as rot
@@ -90,3 +92,11 @@ def turn_pointer_replay(spark: SparkSession, root: str, categories: Iterable[int
     t = PoolTables(spark, root)
     demand = rot.demand_calendar(rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories))
     return rot.turn_pointer_replay(t.agulhado, t.cambios, demand)
+
+
+def rotation_fairness(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,
+                      last: tuple[int, int] = DEFAULT_SPAN_LAST, categories: Iterable[int] | None = None) -> DataFrame:
+    """Per list and month: members, members engaged, slots held, and the least and most any member held."""
+    t = PoolTables(spark, root)
+    slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories)
+    return rot.rotation_fairness(slots, t.cambios, first, last)

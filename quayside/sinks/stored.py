@@ -24,7 +24,6 @@ One writer per table at a time is assumed.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -222,8 +221,3 @@ class StoredTable:
         stored = self.read_parts(touched)
         return self.replace_parts(combine(stored, batch_rows), touched, batch)
 
-
-def describe(table: StoredTable) -> str:
-    """A one-line summary of the log, for job reports."""
-    entries = table.entries()
-    return json.dumps({"commits": len(entries), "high_water": table.high_water(entries)})

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import assert_matches, duck_rows
 from quayside.plans import analytics, reference_sql, scorecard

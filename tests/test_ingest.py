@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from oracle import assert_matches
 from quayside import schemas
 from quayside.plans import ingest, reference_sql
-from quayside.sources import PoolTables
 from quayside.sources import ingest as ing
 from quayside.sources.tables import SchemaMismatch, check_schema
 
