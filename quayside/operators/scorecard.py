@@ -280,7 +280,7 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
     )
 
     # Current occurrences, expanded over the months they count in.
-    current = current_occurrences(tables.ocorrencia, _OCC_COLUMNS).filter(F.col("matricula").isNotNull())
+    current = tables.current_occurrences(_OCC_COLUMNS).filter(F.col("matricula").isNotNull())
     current = current.withColumn("span", occurrence_month_span(F.col("inicio"), F.col("termino"), first, last))
     current = current.filter(F.col("span").isNotNull())
     kinds = tables.grupo.select("grupo", "punicao", "epi", "aso")

@@ -11,15 +11,27 @@ from quayside.operators import scorecard as sc
 from quayside.operators.occurrences import current_occurrences, occurrences_in_period as _in_period
 from quayside.session import work_folder
 from quayside.sinks import scorecards
+from quayside.streaming import upserts as streams
 from quayside.sources import PoolTables
 
 Y, M = DEFAULT_REPORT_YEAR, DEFAULT_REPORT_MONTH
 
 
+def _tables(spark: SparkSession, root: str, current_table: str | None) -> PoolTables:
+    if current_table is None:
+        return PoolTables(spark, root)
+    return PoolTables(spark, root, current_ocorrencia=streams.occurrence_table(spark, current_table).read())
+
+
 def worker_scorecard(spark: SparkSession, root: str, year: int = Y, month: int = M,
-                     as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Monthly scorecard of every active worker."""
-    return sc.worker_scorecard(PoolTables(spark, root), year, month, as_of)
+                     as_of: dt.date = DEFAULT_AS_OF, current_table: str | None = None) -> DataFrame:
+    """Monthly scorecard of every active worker.
+
+    ``current_table`` names a maintained current-occurrence table (kept by
+    the occurrence stream or upsert); with it the occurrence log is not
+    reduced again.
+    """
+    return sc.worker_scorecard(_tables(spark, root, current_table), year, month, as_of)
 
 
 def scorecard_category_summary(spark: SparkSession, root: str, year: int = Y, month: int = M,
@@ -96,7 +108,7 @@ def safety_course_pct(spark: SparkSession, root: str, year: int = Y, month: int
 
 def scorecard_all_months(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,
                          last: tuple[int, int] = DEFAULT_SPAN_LAST, as_of: dt.date = DEFAULT_AS_OF,
-                         folder: str | None = None) -> DataFrame:
+                         folder: str | None = None, current_table: str | None = None) -> DataFrame:
     """Backfill the stored monthly scorecards for a range of months and return the stored table.
 
     The table lives in ``folder`` (by default ``scorecards`` under the
@@ -104,5 +116,5 @@ def scorecard_all_months(spark: SparkSession, root: str, first: tuple[int, int]
     rerun replaces exactly the months of its range.
     """
     table = scorecards.scorecard_table(spark, work_folder(spark, folder, "scorecards"))
-    scorecards.backfill(table, PoolTables(spark, root), first, last, as_of)
+    scorecards.backfill(table, _tables(spark, root, current_table), first, last, as_of)
     return table.read()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quayside import schemas
+from quayside.operators.occurrences import OCCURRENCE_COLUMNS, current_occurrences
 
 
 class SchemaMismatch(ValueError):
@@ -71,6 +72,20 @@ class PoolTables:
             self._frames[name] = frame
         return frame
 
+    def current_occurrences(self, columns: tuple[str, ...]) -> DataFrame:
+        """The current version of every occurrence, with ``columns`` (plus id and ``registrado``).
+
+        When the tables were given a maintained current-occurrence table as
+        ``current_ocorrencia`` (for example the table kept by the occurrence
+        stream), it is read as it is; otherwise the occurrence log is reduced,
+        a full shuffle of the log.
+        """
+        stored = self._frames.get("current_ocorrencia")
+        if stored is None:
+            return current_occurrences(self.ocorrencia, columns)
+        keep = [c for c in OCCURRENCE_COLUMNS if c in ("ocorrencia", "registrado") or c in columns]
+        return stored.select(*keep)
+
     def replace(self, **frames: DataFrame) -> "PoolTables":
         merged = dict(self._frames)
         merged.update(frames)

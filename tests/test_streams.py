@@ -68,3 +68,13 @@ def test_demand_stream_in_batches(spark, sf001, scratch):
     table = upserts.request_stream_demand(spark, source, t.requisicao, t.funcao, f"{scratch}/demand",
                                           f"{scratch}/ckpt", max_files=1)
     _same(table.read(), rotation.shift_demand_calendar(spark, sf001))
+
+
+def test_scorecard_reads_a_maintained_current_table(spark, sf001, scratch):
+    from quayside.plans import scorecard
+    streams.occurrence_current_state(spark, sf001, scratch)
+    table_path = next(iter(__import__("glob").glob(f"{scratch}/occurrence_current_state/*")))
+    with_table = scorecard.worker_scorecard(spark, sf001, current_table=table_path)
+    _same(with_table, scorecard.worker_scorecard(spark, sf001))
+    plan = with_table._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" not in plan
