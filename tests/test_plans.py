@@ -77,3 +77,17 @@ def test_ingested_tables_prune_month_partitions(spark, sf001, scratch):
 def test_occurrence_versions_reduce_with_a_hash_aggregate(spark, sf001):
     plan = _plan(scorecard.worker_scorecard(spark, sf001))
     assert "SortAggregate" not in plan and "max_by" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from quayside.plans import analytics as an
+    jobs = (scorecard.worker_scorecard, attendance.attendance_grid, an.open_occurrences_as_of,
+            an.hours_by_worker_month)
+    before = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Fortaleza")
+        after = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
