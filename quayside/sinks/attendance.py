@@ -68,6 +68,12 @@ class RunReport:
     def stored(self) -> int:
         return self.last_key - self.first_key + 1
 
+    def summary(self) -> str:
+        """One line: rows stored against the fixed estimate (a one-row aggregate is read)."""
+        estimate = self.estimate.first()["n"]
+        return (f"attendance {self.year}-{self.month:02d}: stored {self.stored} rows "
+                f"(keys {self.first_key}..{self.last_key}), estimate {estimate}")
+
 
 def monthly_attendance_run(trabalhador: DataFrame, table: StoredTable, log: StoredTable,
                            year: int, month: int) -> RunReport:
