@@ -199,13 +199,15 @@ class StoredTable:
             return False
         columns = [f.name for f in self.schema.fields]
         segment = self._segment()
-        self._ensure_checkpoint_folder()
-        tagged = self.partition(df.select(*columns)).checkpoint(eager=True)
-        # A partition that receives no rows gets no folder, so the log records which ones did.
-        filled = sorted(r[PART] for r in tagged.select(PART).distinct().collect())
+        tagged = self.partition(df.select(*columns))
+        tagged.select(*columns, PART).write.mode("errorifexists").partitionBy(PART).parquet(segment)
+        # A partition that receives no rows gets no folder, so the log records which ones did.  The
+        # values come from the written folder names, so no rows are read back.
+        written = T.StructType(self.schema.fields + [T.StructField(PART, T.LongType())])
+        filled = sorted(r[PART] for r in self.spark.read.schema(written).parquet(segment)
+                        .select(PART).distinct().collect())
         if set(filled) - set(parts):
             raise ValueError("rows fall outside the partitions being replaced")
-        tagged.select(*columns, PART).write.mode("errorifexists").partitionBy(PART).parquet(segment)
         self._commit(entries, action="replace", segment=segment, parts=parts, filled=filled, batch=batch)
         return True
 
