@@ -265,7 +265,7 @@ def shift_call_list(demand: DataFrame, agulhado: DataFrame, cambios: DataFrame,
     """
     if last < first:
         raise ValueError("the last day precedes the first")
-    in_range = F.col("dia").between(F.lit(first), F.lit(last))
+    in_range = F.col("dia").between(F.lit(first), F.lit(last)) & F.col("periodo").between(1, rules.roll_calls_per_day)
     pointers = (
         round_pointers(agulhado, rules)
         .filter(F.col("data").between(F.lit(first), F.lit(last)))

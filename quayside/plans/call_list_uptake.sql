@@ -7,7 +7,7 @@ WITH slots AS (
     WHERE rf.visualizaquadro = 1 AND r.cancelado = 0 AND f.categoria IN (24, 28, 43)
 ), demand AS (
     SELECT dia, periodo, cambio, count(*) AS vagas FROM slots
-    WHERE dia BETWEEN DATE '2015-10-01' AND DATE '2015-10-31' AND cambio IS NOT NULL AND periodo IS NOT NULL
+    WHERE dia BETWEEN DATE '2015-10-01' AND DATE '2015-10-31' AND cambio IS NOT NULL AND periodo BETWEEN 1 AND 4
     GROUP BY dia, periodo, cambio
 ), calls AS (
     SELECT DISTINCT d.dia, d.periodo, d.cambio, d.vagas, a.numero AS k

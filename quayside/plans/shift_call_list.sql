@@ -6,6 +6,7 @@ WITH demand AS (
     JOIN funcao f ON f.funcao = rf.funcao
     WHERE rf.visualizaquadro = 1 AND r.cancelado = 0 AND f.categoria IN (24, 28, 43)
       AND r.dia BETWEEN DATE '2015-10-01' AND DATE '2015-10-31' AND f.cambio IS NOT NULL
+      AND r.periodo BETWEEN 1 AND 4
     GROUP BY r.dia, r.periodo, f.cambio
 ), calls AS (
     SELECT DISTINCT d.dia, d.periodo, d.cambio, d.vagas, a.numero AS k
