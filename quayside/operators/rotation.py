@@ -47,6 +47,11 @@ def rotating_functions(funcao: DataFrame, categories: Iterable[int] | None = Non
     return funcao.filter(F.col("categoria").isin(*_categories(categories, rules))).select("funcao", "cambio")
 
 
+def listed_functions(funcao: DataFrame) -> DataFrame:
+    """Functions on a rotation list, whatever their category."""
+    return funcao.filter(F.col("cambio").isNotNull()).select("funcao", "cambio")
+
+
 def live_requests(requisicao: DataFrame) -> DataFrame:
     """Uncancelled requests that belong to a shift (non-NULL ``periodo``)."""
     return requisicao.filter((F.col("cancelado") == 0) & F.col("periodo").isNotNull()).select(
@@ -56,14 +61,17 @@ def live_requests(requisicao: DataFrame) -> DataFrame:
 
 def calendar_slots(requisicao: DataFrame, reqfuncao: DataFrame, funcao: DataFrame,
                    categories: Iterable[int] | None = None, rules: PoolRules = RULES,
-                   first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+                   first: dt.date | None = None, last: dt.date | None = None,
+                   every_category: bool = False) -> DataFrame:
     """Visible slots on live requests of the given categories, with day, shift and list.
 
     Columns: ``dia, periodo, requisicao, cfuncao, funcao, matricula, cambio``.
     Every stored copy of a slot is kept.  ``first`` and ``last`` limit the
-    request days (and prune month partitions of the request table).  The
-    functions table is a small lookup; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    request days (and prune month partitions of the request table).  With
+    ``every_category`` the slots are those of every function on a rotation
+    list, whatever its category.  The functions table is a small lookup;
+    Spark broadcasts it when its measured size is under the broadcast
+    threshold and shuffles otherwise.
     """
     if first is not None:
         reqfuncao = prune_to_months(reqfuncao, "dia_mes", first, last)
@@ -75,7 +83,8 @@ def calendar_slots(requisicao: DataFrame, reqfuncao: DataFrame, funcao: DataFram
                                  F.col("dia").between(F.lit(first), F.lit(last))))
     return (
         slots.join(requests, "requisicao", "inner")
-        .join(rotating_functions(funcao, categories, rules), "funcao", "inner")
+        .join(listed_functions(funcao) if every_category else rotating_functions(funcao, categories, rules),
+              "funcao", "inner")
         .select("dia", "periodo", "requisicao", "cfuncao", "funcao", "matricula", "cambio")
     )
 
@@ -282,7 +291,11 @@ def shift_call_list(demand: DataFrame, agulhado: DataFrame, cambios: DataFrame,
 
 
 def call_list_uptake(call_list: DataFrame, slots: DataFrame) -> DataFrame:
-    """Marks each called worker with ``engaged = 1`` when the worker took a slot of that list in that shift."""
+    """Marks each called worker with ``engaged = 1`` when the worker took a slot of that list in that shift.
+
+    ``slots`` are the visible slots on live requests of every function on a
+    list (:func:`calendar_slots` with ``every_category``).
+    """
     taken = (
         slots.filter(F.col("matricula").isNotNull())
         .select("dia", "periodo", "cambio", "matricula")

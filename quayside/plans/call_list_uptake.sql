@@ -1,4 +1,5 @@
--- For every worker on an October 2015 call list: did that worker take a visible slot of the list in that shift.
+-- For every worker on an October 2015 call list: did that worker take a visible slot of any function
+-- of that list, whatever its category, in that shift.
 WITH slots AS (
     SELECT r.dia, r.periodo, f.cambio, rf.matricula
     FROM reqfuncao rf
@@ -19,8 +20,12 @@ WITH slots AS (
     FROM calls k JOIN cambios c ON c.cambio = k.cambio AND c.chamada = 1 AND c.numero >= k.k
 )
 SELECT q.dia, q.periodo, q.cambio, q.vaga, q.matricula,
-       CAST(EXISTS (SELECT 1 FROM slots s
-                    WHERE s.dia = q.dia AND s.periodo = q.periodo AND s.cambio = q.cambio
-                      AND s.matricula = q.matricula) AS INT) AS engaged
+       CAST(EXISTS (SELECT 1
+                    FROM reqfuncao rf
+                    JOIN requisicao r ON r.requisicao = rf.requisicao
+                    JOIN funcao f ON f.funcao = rf.funcao
+                    WHERE rf.visualizaquadro = 1 AND r.cancelado = 0
+                      AND r.dia = q.dia AND r.periodo = q.periodo AND f.cambio = q.cambio
+                      AND rf.matricula = q.matricula) AS INT) AS engaged
 FROM queue q
 WHERE q.vaga <= q.vagas

@@ -84,7 +84,8 @@ def call_list_uptake(spark: SparkSession, root: str, first: dt.date = DEFAULT_RA
     t = PoolTables(spark, root)
     slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories, first=first, last=last)
     calls = rot.shift_call_list(rot.demand_calendar(slots), t.agulhado, t.cambios, first, last)
-    return rot.call_list_uptake(calls, slots)
+    taken = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, first=first, last=last, every_category=True)
+    return rot.call_list_uptake(calls, taken)
 
 
 def turn_pointer_replay(spark: SparkSession, root: str, categories: Iterable[int] | None = None) -> DataFrame:
