@@ -10,10 +10,11 @@ Scale notes.  Lists grow with the pool, so nothing here sorts a whole list
 in one task or joins every pointer to every member of its list:
 
 * :func:`ranked_list` gives every place its rank in its list in one pass.
-  Places are cut into blocks of ``block`` consecutive queue numbers; each
-  block is ranked on its own (bounded work per task), and the block's
-  offset is the running total of the smaller block counts, computed over
-  the tiny table of block sizes.
+  Stored copies of a place are collapsed first, so a place repeated many
+  times is one row.  Places are cut into blocks of ``block`` consecutive
+  queue numbers; each block is ranked on its own (bounded work per task),
+  and the block's offset is the running total of the smaller block
+  counts, computed over the tiny table of block sizes.
 * A call that starts at queue number ``k`` starts after rank
   ``s = places with numero < k`` (:func:`start_offsets`), so vacancy ``i``
   is rank ``s + i``: the call list is an equi-join on ``(cambio, rank)``
@@ -151,22 +152,38 @@ def list_places(cambios: DataFrame, rules: PoolRules = RULES) -> DataFrame:
     return cambios.filter(F.col("chamada") == rules.rotation_call_round).select("cambio", "numero", "matricula")
 
 
+def _collapsed_blocks(places: DataFrame, block: int) -> DataFrame:
+    """Distinct places with their number of stored copies ``c`` and their block ``blk``."""
+    return (
+        places.groupBy("cambio", "numero", "matricula")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("blk", F.floor(F.col("numero") / block))
+    )
+
+
 def ranked_list(places: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Every place with its 1-based rank ``r`` in its list, by numero then matricula.
 
-    Identical rows take consecutive ranks.  Columns: ``cambio, numero, matricula, r``.
+    Identical rows take consecutive ranks.  Copies are collapsed before
+    ranking (a place stored many times is one row in the window) and
+    expanded back into their consecutive ranks afterwards.  Columns:
+    ``cambio, numero, matricula, r``.
     """
-    blocked = places.withColumn("blk", F.floor(F.col("numero") / block))
-    sizes = blocked.groupBy("cambio", "blk").agg(F.count(F.lit(1)).alias("size"))
+    blocked = _collapsed_blocks(places, block)
+    sizes = blocked.groupBy("cambio", "blk").agg(F.sum("c").alias("size"))
     running = Window.partitionBy("cambio").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "cambio", "blk", F.coalesce(F.sum("size").over(running), F.lit(0)).alias("offset")
     )
-    within = Window.partitionBy("cambio", "blk").orderBy("numero", "matricula")
+    before = Window.partitionBy("cambio", "blk").orderBy("numero", "matricula").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    first = F.col("offset") + F.coalesce(F.col("earlier"), F.lit(0)) + 1
     return (
-        blocked.withColumn("rb", F.row_number().over(within))
+        blocked.withColumn("earlier", F.sum("c").over(before))
         .join(offsets, ["cambio", "blk"], "inner")
-        .select("cambio", "numero", "matricula", (F.col("offset") + F.col("rb")).alias("r"))
+        .select("cambio", "numero", "matricula",
+                F.explode(F.sequence(first, first + F.col("c") - 1)).alias("r"))
     )
 
 
@@ -184,8 +201,8 @@ def start_offsets(starts: DataFrame, places: DataFrame, block: int = DEFAULT_BLO
     starts = starts.select("cambio", F.col("numero").alias("k")).distinct().withColumn(
         "blk", F.floor(F.col("k") / block)
     )
-    blocked = places.select("cambio", "numero", F.floor(F.col("numero") / block).alias("blk"))
-    sizes = blocked.groupBy("cambio", "blk").agg(F.count(F.lit(1)).alias("size"))
+    blocked = _collapsed_blocks(places, block)
+    sizes = blocked.groupBy("cambio", "blk").agg(F.sum("c").alias("size"))
     before_block = (
         starts.join(sizes.withColumnRenamed("blk", "b"), "cambio", "inner")
         .filter(F.col("b") < F.col("blk"))
@@ -196,7 +213,7 @@ def start_offsets(starts: DataFrame, places: DataFrame, block: int = DEFAULT_BLO
         starts.join(blocked, ["cambio", "blk"], "inner")
         .filter(F.col("numero") < F.col("k"))
         .groupBy("cambio", "k")
-        .agg(F.count(F.lit(1)).alias("inside"))
+        .agg(F.sum("c").alias("inside"))
     )
     return (
         starts.join(before_block, ["cambio", "k"], "left")

@@ -54,3 +54,15 @@ def test_call_list_laws(spark, sf001):
     bad = per_call.join(demand, ["dia", "periodo", "cambio"]).filter(
         (F.col("m") > F.col("vagas")) | (F.col("top") != F.col("m")) | (F.col("low") != 1))
     assert bad.count() == 0
+
+
+def test_a_place_stored_many_times_takes_consecutive_ranks(spark):
+    rows = [(1, 5, 50)] * 40 + [(1, 3, 30), (1, 9, 90), (1, 5, 10)]
+    places = spark.createDataFrame(rows, "cambio int, numero int, matricula long")
+    ranked = sorted((r.r, r.numero, r.matricula) for r in rot.ranked_list(places, block=4).collect())
+    assert [r for r, _, _ in ranked] == list(range(1, 44))
+    assert ranked[:3] == [(1, 3, 30), (2, 5, 10), (3, 5, 50)]
+    assert ranked[-1] == (43, 9, 90) and all(m == 50 for _, _, m in ranked[2:42])
+    calls = spark.createDataFrame([(1, 5, 3), (1, 6, 2)], "cambio int, numero int, vagas long")
+    got = sorted((r.numero, r.vaga, r.place_matricula) for r in rot.called_places(calls, places, block=4).collect())
+    assert got == [(5, 1, 10), (5, 2, 50), (5, 3, 50), (6, 1, 90)]
