@@ -14,6 +14,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The plain-SQL statement of job ``name`` at its default parameters."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

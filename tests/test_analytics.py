@@ -3,7 +3,7 @@ import math
 import pytest
 
 from oracle import assert_matches, duck_rows
-from quayside.plans import analytics, reference_sql, scorecard
+from quayside.plans import analytics, plain_sql, scorecard
 
 EXACT_JOBS = [
     "hours_by_worker_month", "function_demand_by_month", "late_settled_slots", "occurrences_by_group_month",
@@ -14,16 +14,16 @@ EXACT_JOBS = [
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_plain_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
-    assert_matches(getattr(analytics, name)(spark, root), root, reference_sql(name))
+    assert_matches(getattr(analytics, name)(spark, root), root, plain_sql(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_category_summary(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     assert_matches(scorecard.scorecard_category_summary(spark, root), root,
-                   reference_sql("scorecard_category_summary"))
+                   plain_sql("scorecard_category_summary"))
 
 
 def test_engaged_workers_within_five_percent(spark, sf001):

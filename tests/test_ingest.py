@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from quayside import schemas
-from quayside.plans import ingest, reference_sql
+from quayside.plans import ingest, plain_sql
 from quayside.sources import ingest as ing
 from quayside.sources.tables import SchemaMismatch, check_schema
 
@@ -15,9 +15,9 @@ INGEST_JOBS = [
 
 @pytest.mark.parametrize("name", INGEST_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, scratch, name, folder):
+def test_matches_plain_sql(spark, data_root, scratch, name, folder):
     root = f"{data_root}/{folder}"
-    assert_matches(getattr(ingest, name)(spark, root, scratch), root, reference_sql(name))
+    assert_matches(getattr(ingest, name)(spark, root, scratch), root, plain_sql(name))
 
 
 def test_type_mismatch_fails(spark):

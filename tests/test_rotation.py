@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from quayside.operators import rotation as rot
-from quayside.plans import reference_sql
+from quayside.plans import plain_sql
 from quayside.plans import rotation
 
 ROTATION_JOBS = [
@@ -16,9 +16,9 @@ ROTATION_JOBS = [
 
 @pytest.mark.parametrize("name", ROTATION_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_plain_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
-    assert_matches(getattr(rotation, name)(spark, root), root, reference_sql(name))
+    assert_matches(getattr(rotation, name)(spark, root), root, plain_sql(name))
 
 
 def test_ranking_does_not_depend_on_block_size(spark):

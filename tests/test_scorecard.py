@@ -1,7 +1,7 @@
 import pytest
 
 from oracle import assert_matches
-from quayside.plans import reference_sql
+from quayside.plans import plain_sql
 from quayside.plans import scorecard
 
 SCORECARD_JOBS = [
@@ -14,16 +14,16 @@ SCORECARD_JOBS = [
 
 @pytest.mark.parametrize("name", SCORECARD_JOBS)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_plain_sql(spark, data_root, name, folder):
     root = f"{data_root}/{folder}"
-    assert_matches(getattr(scorecard, name)(spark, root), root, reference_sql(name))
+    assert_matches(getattr(scorecard, name)(spark, root), root, plain_sql(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_all_months_matches_reference_sql(spark, data_root, scratch, folder):
+def test_all_months_matches_plain_sql(spark, data_root, scratch, folder):
     root = f"{data_root}/{folder}"
     out = scorecard.scorecard_all_months(spark, root, folder=scratch)
-    assert_matches(out, root, reference_sql("scorecard_all_months"))
+    assert_matches(out, root, plain_sql("scorecard_all_months"))
 
 
 def test_rerunning_one_month_leaves_the_others(spark, sf001, scratch):

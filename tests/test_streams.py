@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from quayside import schemas
-from quayside.plans import analytics, reference_sql, rotation, streams
+from quayside.plans import analytics, plain_sql, rotation, streams
 from quayside.sources import PoolTables
 from quayside.streaming import upserts
 
@@ -20,14 +20,14 @@ def _shuffled_files(spark, df, folder, parts=5):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_stream_jobs_match_reference_sql(spark, data_root, scratch, folder):
+def test_stream_jobs_match_plain_sql(spark, data_root, scratch, folder):
     root = f"{data_root}/{folder}"
-    assert_matches(streams.slot_stream_hours(spark, root, scratch), root, reference_sql("hours_by_worker_month"))
-    assert_matches(streams.request_stream_demand(spark, root, scratch), root, reference_sql("shift_demand_calendar"))
+    assert_matches(streams.slot_stream_hours(spark, root, scratch), root, plain_sql("hours_by_worker_month"))
+    assert_matches(streams.request_stream_demand(spark, root, scratch), root, plain_sql("shift_demand_calendar"))
     assert_matches(streams.occurrence_stream_upsert(spark, root, scratch), root,
-                   reference_sql("occurrence_current_state"))
+                   plain_sql("occurrence_current_state"))
     assert_matches(streams.occurrence_current_state(spark, root, scratch), root,
-                   reference_sql("occurrence_current_state"))
+                   plain_sql("occurrence_current_state"))
 
 
 def test_hours_stream_resumes_after_a_stop(spark, sf001, scratch):
