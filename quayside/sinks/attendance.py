@@ -36,11 +36,15 @@ def run_log_table(spark: SparkSession, path: str) -> StoredTable:
     return table
 
 
-def store_attendance(table: StoredTable, rows: DataFrame) -> tuple[int, int]:
-    """Append attendance rows (six columns) with generated keys; returns the key range."""
+def store_attendance(table: StoredTable, rows: DataFrame, stable_partitions: bool = False) -> tuple[int, int]:
+    """Append attendance rows (six columns) with generated keys; returns the key range.
+
+    ``stable_partitions`` says the rows come from a plan without a shuffle
+    (see :meth:`StoredTable.append`), as the attendance grid does.
+    """
     columns = [f.name for f in schemas.ATTENDANCE_ROW.fields]
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ATTENDANCE_ROW.fields])
-    return table.append(typed.select(*columns), key=KEY)
+    return table.append(typed.select(*columns), key=KEY, stable_partitions=stable_partitions)
 
 
 def clear_attendance(table: StoredTable) -> None:
@@ -86,5 +90,6 @@ def monthly_attendance_run(trabalhador: DataFrame, table: StoredTable, log: Stor
     last = dt.date(year, month, calendar.monthrange(year, month)[1])
     clear_attendance(table)
     log_run(log, year, month)
-    lo, hi = store_attendance(table, attendance_grid(trabalhador, first, last))
+    # The grid is a scan, a filter and two explodes: its partitions are fixed by the worker files.
+    lo, hi = store_attendance(table, attendance_grid(trabalhador, first, last), stable_partitions=True)
     return RunReport(year, month, lo, hi, attendance_size_estimate(trabalhador))
