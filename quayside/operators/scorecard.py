@@ -252,25 +252,21 @@ def _range_bounds(first: int, last: int) -> tuple[Column, Column]:
     return ts_ntz(month_first_day(y0, m0)), ts_ntz(month_last_day(y1, m1))
 
 
-def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRules = RULES) -> DataFrame:
-    """Summed fact counts per ``(matricula, mi)`` for month indices ``first..last``.
+def slot_facts(tables, first: int, last: int, rules: PoolRules = RULES) -> DataFrame:
+    """Slots settled in month indices ``first..last``: ``matricula, mi, engajamento, horatrabalhadas``.
 
-    ``mi`` is ``year * 12 + month - 1``.  Columns: the count indicators,
-    plus ``q`` (qualifications) and ``e`` (safety enrolments) for the two
-    percentages.  Workers without facts have no row.
+    Every settled slot gives six hours; visible slots on uncancelled
+    requests also give one engagement.
     """
     lo_ts, hi_ts = _range_bounds(first, last)
-    mi = F.col("mi")
-
-    # Slots settled in the range: hours for all, engagements for visible slots on live requests.
     live = _live_requests(tables.requisicao).withColumn("live", F.lit(1))
     (y0, m0), (y1, m1) = month_of_index(first), month_of_index(last)
     slot_table = prune_to_months(tables.reqfuncao, "calculado_mes", month_first_day(y0, m0), month_last_day(y1, m1))
-    slots = (
+    return (
         slot_table.filter(F.col("calculado").between(lo_ts, hi_ts) & F.col("matricula").isNotNull())
         .select("matricula", "requisicao", "visualizaquadro",
                 settled_month_index(F.col("calculado")).alias("mi"))
-        .filter(mi.isNotNull())
+        .filter(F.col("mi").isNotNull())
         .join(live, "requisicao", "left")
         .select(
             "matricula", "mi",
@@ -279,10 +275,48 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
         )
     )
 
-    # Current occurrences, expanded over the months they count in.
+
+def linked_slot_facts(current: DataFrame, reqfuncao: DataFrame, rules: PoolRules = RULES) -> DataFrame:
+    """No-shows and accidents: one row per stored copy of the slot a current occurrence names.
+
+    ``current`` carries ``span``, the months the occurrence counts in.  The
+    linked occurrences are joined to the slot keys directly, so the slot
+    table is never aggregated.  Columns: ``matricula, mi, faltaengajado,
+    acidentestrabalho``.
+    """
+    return (
+        current.filter(F.col("grupo").isin(rules.no_show_group, rules.accident_group))
+        .select("matricula", "grupo", "cfuncao", "span")
+        .join(reqfuncao.select("cfuncao"), "cfuncao", "inner")
+        .select(
+            "matricula",
+            F.explode("span").alias("mi"),
+            F.when(F.col("grupo") == rules.no_show_group, 1).otherwise(0).alias("faltaengajado"),
+            F.when(F.col("grupo") == rules.accident_group, 1).otherwise(0).alias("acidentestrabalho"),
+        )
+    )
+
+
+def current_spans(tables, first: int, last: int) -> DataFrame:
+    """Current occurrences of known workers with ``span``: the months in ``first..last`` they count in."""
     current = tables.current_occurrences(_OCC_COLUMNS).filter(F.col("matricula").isNotNull())
     current = current.withColumn("span", occurrence_month_span(F.col("inicio"), F.col("termino"), first, last))
-    current = current.filter(F.col("span").isNotNull())
+    return current.filter(F.col("span").isNotNull())
+
+
+def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRules = RULES) -> DataFrame:
+    """Summed fact counts per ``(matricula, mi)`` for month indices ``first..last``.
+
+    ``mi`` is ``year * 12 + month - 1``.  Columns: the count indicators,
+    plus ``q`` (qualifications) and ``e`` (safety enrolments) for the two
+    percentages.  Workers without facts have no row.
+    """
+    lo_ts, hi_ts = _range_bounds(first, last)
+    mi = F.col("mi")
+    slots = slot_facts(tables, first, last, rules)
+
+    # Current occurrences, expanded over the months they count in.
+    current = current_spans(tables, first, last)
     kinds = tables.grupo.select("grupo", "punicao", "epi", "aso")
     days = day_difference(F.col("inicio"), F.coalesce(F.col("termino"), ts_ntz(as_of)))
     occurrence_facts = current.join(kinds, "grupo", "left").select(
@@ -294,19 +328,7 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
         F.when(F.col("grupo") == rules.social_security_group, 1).otherwise(0).alias("afastamentoinss"),
     )
 
-    # No-shows and accidents: one pair per stored copy of the named slot.  The linked
-    # occurrences are joined to the slot keys directly, so the slot table is never aggregated.
-    linked_facts = (
-        current.filter(F.col("grupo").isin(rules.no_show_group, rules.accident_group))
-        .select("matricula", "grupo", "cfuncao", "span")
-        .join(tables.reqfuncao.select("cfuncao"), "cfuncao", "inner")
-        .select(
-            "matricula",
-            F.explode("span").alias("mi"),
-            F.when(F.col("grupo") == rules.no_show_group, 1).otherwise(0).alias("faltaengajado"),
-            F.when(F.col("grupo") == rules.accident_group, 1).otherwise(0).alias("acidentestrabalho"),
-        )
-    )
+    linked_facts = linked_slot_facts(current, tables.reqfuncao, rules)
 
     qualification_facts = (
         tables.habilitacao.filter(
@@ -427,6 +449,33 @@ def months_touched(before_ocorrencia: DataFrame, after, late_slots: DataFrame, l
     )
 
 
+def no_show_rates(tables, first: int, last: int, rules: PoolRules = RULES) -> DataFrame:
+    """Active workers' months with a no-show: engagements, no-shows and no-shows per 100 engagements.
+
+    Engagements and no-shows follow the scorecard's rules for each month.
+    ``taxa`` is truncated to four decimals and NULL when the worker had no
+    engagement that month.  Columns: ``ano, mes, matricula, engajamento,
+    faltaengajado, taxa``.
+    """
+    if last < first:
+        raise ValueError("the last month precedes the first")
+    engaged = slot_facts(tables, first, last, rules).select("matricula", "mi", "engajamento")
+    missed = linked_slot_facts(current_spans(tables, first, last), tables.reqfuncao, rules).select(
+        "matricula", "mi", "faltaengajado")
+    sums = (
+        engaged.unionByName(missed, allowMissingColumns=True)
+        .groupBy("matricula", "mi")
+        .agg(F.coalesce(F.sum("engajamento"), F.lit(0)).cast("long").alias("engajamento"),
+             F.coalesce(F.sum("faltaengajado"), F.lit(0)).cast("long").alias("faltaengajado"))
+        .filter(F.col("faltaengajado") > 0)
+    )
+    return sums.join(active_workers(tables.trabalhador).select("matricula"), "matricula", "left_semi").select(
+        index_year(F.col("mi")).alias("ano"), index_month(F.col("mi")).alias("mes"), "matricula",
+        "engajamento", "faltaengajado",
+        truncated_percentage(F.col("faltaengajado"), F.col("engajamento")).alias("taxa"),
+    )
+
+
 def category_summary(scorecard: DataFrame) -> DataFrame:
     """Scorecard totals per worker category (NULL category is its own group)."""
     return scorecard.groupBy("categoria").agg(

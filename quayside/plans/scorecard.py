@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULT_AS_OF, DEFAULT_REPORT_MONTH, DEFAULT_REPORT_YEAR, DEFAULT_SPAN_FIRST, DEFAULT_SPAN_LAST
+from quayside.functions.expressions import month_index
 from quayside.operators import scorecard as sc
 from quayside.operators.occurrences import current_occurrences, occurrences_in_period as _in_period
 from quayside.session import work_folder
@@ -118,3 +119,9 @@ def scorecard_all_months(spark: SparkSession, root: str, first: tuple[int, int]
     table = scorecards.scorecard_table(spark, work_folder(spark, folder, "scorecards"))
     scorecards.backfill(table, _tables(spark, root, current_table), first, last, as_of)
     return table.read()
+
+
+def no_show_rate_by_worker_month(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,
+                                 last: tuple[int, int] = DEFAULT_SPAN_LAST) -> DataFrame:
+    """Active workers' months with a no-show: engagements, no-shows and no-shows per 100 engagements."""
+    return sc.no_show_rates(PoolTables(spark, root), month_index(*first), month_index(*last))

@@ -7,10 +7,10 @@ from quayside.plans import analytics, attendance, rotation, scorecard
 JOBS = {
     **{n: getattr(scorecard, n) for n in (
         "worker_scorecard", "engagement_count", "no_show_count", "qualification_pct", "safety_course_pct",
-        "scorecard_category_summary")},
+        "scorecard_category_summary", "no_show_rate_by_worker_month")},
     **{n: getattr(rotation, n) for n in (
         "shift_demand", "turn_pointer", "queue_positions", "vacancy_eligibility", "shift_demand_calendar",
-        "turn_pointer_calendar", "shift_call_list", "call_list_uptake", "turn_pointer_replay")},
+        "turn_pointer_calendar", "shift_call_list", "call_list_uptake", "turn_pointer_replay", "rotation_fairness")},
     **{n: getattr(analytics, n) for n in (
         "hours_by_worker_month", "function_demand_by_month", "late_settled_slots", "occurrences_by_group_month",
         "engaged_workers_approx", "hours_quantiles_approx", "safety_class_roster", "open_occurrences_as_of",
