@@ -196,18 +196,26 @@ def start_offsets(starts: DataFrame, places: DataFrame, block: int = DEFAULT_BLO
 
     The first place at or after the start has rank ``s + 1``.  Only the
     start's own block is scanned place by place; earlier blocks enter
-    through their summed sizes.
+    through a running sum of block sizes, in a window over one list's
+    blocks and starts (bounded by the list's number range and the
+    calendar, not by the pool).
     """
     starts = starts.select("cambio", F.col("numero").alias("k")).distinct().withColumn(
         "blk", F.floor(F.col("k") / block)
     )
     blocked = _collapsed_blocks(places, block)
     sizes = blocked.groupBy("cambio", "blk").agg(F.sum("c").alias("size"))
+    # Places in earlier blocks: a running sum over the list's block sizes with the starts slotted in
+    # ahead of their own block, so no start is paired with every block of its list.
+    markers = starts.select("cambio", "blk", "k", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("size"))
+    blocks = sizes.select("cambio", "blk", F.lit(None).cast("int").alias("k"), F.lit(1).alias("kind"),
+                          F.col("size").cast("long").alias("size"))
+    running = Window.partitionBy("cambio").orderBy("blk", "kind").rowsBetween(Window.unboundedPreceding, 0)
     before_block = (
-        starts.join(sizes.withColumnRenamed("blk", "b"), "cambio", "inner")
-        .filter(F.col("b") < F.col("blk"))
-        .groupBy("cambio", "k")
-        .agg(F.sum("size").alias("before"))
+        markers.unionByName(blocks)
+        .withColumn("before", F.sum("size").over(running))
+        .filter(F.col("kind") == 0)
+        .select("cambio", "k", "before")
     )
     inside_block = (
         starts.join(blocked, ["cambio", "blk"], "inner")
