@@ -60,24 +60,33 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition = partition
+        # The log as this object last read or wrote it; with one writer per table it stays current.
+        self._log: list | None = None
 
     # --- log ---------------------------------------------------------------------------------
 
     def entries(self) -> list:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log/*")
-            return sorted(log.collect(), key=lambda r: r.seq)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return []
-            raise
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log/*")
+                self._log = sorted(log.collect(), key=lambda r: r.seq)
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                    raise
+                self._log = []
+        return list(self._log)
+
+    def refresh(self) -> None:
+        """Forget the log read so far, to see commits made by other writers."""
+        self._log = None
 
     def _commit(self, entries: list, **fields) -> None:
         seq = (entries[-1].seq + 1) if entries else 1
         row = {name: None for name in LOG_SCHEMA.fieldNames()}
         row.update(fields, seq=seq)
-        entry = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-        entry.write.mode("errorifexists").json(f"{self.path}/_log/{seq:012d}-{uuid.uuid4().hex}")
+        entry = self.spark.createDataFrame([row], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_log/{seq:012d}-{uuid.uuid4().hex}")
+        self._log = entries + entry.collect()
 
     def exists(self) -> bool:
         return bool(self.entries())
