@@ -142,3 +142,31 @@ def test_grid_and_estimate(spark):
     workers = _df(spark, [(1, "a", 24, 1, 0), (2, "b", 24, 1, 0), (3, "c", 24, None, 0)], schemas.TRABALHADOR)
     assert _value(att.attendance_size_estimate(workers), "n") == 240
     assert att.attendance_grid(workers, D(2015, 10, 1), D(2015, 10, 31)).count() == 248
+
+
+def test_listing_puts_null_days_first(spark):
+    rows = _df(spark, [(1, 5, 1, T(2015, 10, 1), None, None, None), (2, 5, 1, None, None, None, None),
+                       (3, 4, 2, T(2015, 10, 1), None, None, None)], schemas.ASSIDUIDADE)
+    assert [r.assiduidade for r in att.attendance_listing(rows).collect()] == [2, 3, 1]
+
+
+def test_run_log_keeps_repeated_months(spark, scratch):
+    from quayside.sinks import attendance as sink
+    log = sink.run_log_table(spark, f"{scratch}/log")
+    sink.log_run(log, 2015, 5)
+    sink.log_run(log, 2015, 5)
+    assert [tuple(r) for r in log.read().collect()] == [(5, 2015), (5, 2015)]
+
+
+def test_payroll_conversions(spark):
+    from quayside.sinks.payroll import indicator_values
+    card = _df(spark, [(1, "a", 24, 3, 0, 0, 2, Decimal("66.6666"), 1, 0, 18, 0, 1, Decimal("66.6666"), "?"),
+                       (2, "b", 24, 0, 0, 0, 0, None, 0, 0, 0, 0, 0, Decimal("33.3333"), "?")],
+               "matricula long, nome string, categoria int, engajamento long, punicoes long, punicoesepi long, "
+               "punicoesaso long, capacitacao decimal(19,4), listamulti long, faltaengajado long, "
+               "horatrabalhadas long, acidentestrabalho long, afastamentoinss long, "
+               "cursossegtrabalho decimal(19,4), questionario string")
+    got = {r.matricula: r for r in indicator_values(card).collect()}
+    assert got[1].cursosegtrabalho == 67 and got[2].cursosegtrabalho == 33
+    assert got[1].questionario == 0 and got[1].capacitacao == Decimal("66.6666") and got[2].capacitacao is None
+    assert got[1].punicoesdiasaso == 2 and got[1].hrtrabalhadas == 18 and got[1].diasafastadoinss == 1
