@@ -24,6 +24,7 @@ MODULES = (scorecard, rotation, attendance, analytics, ingest, streams)
 
 
 def jobs() -> dict:
+    """Every plan function taking ``(spark, root)``, by name."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -34,6 +35,7 @@ def jobs() -> dict:
 
 
 def parse_value(text: str):
+    """A command-line value as a date, a (year, month), a whole number or text."""
     if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
         return dt.date.fromisoformat(text)
     if re.fullmatch(r"\d{4}-\d{2}", text):
@@ -45,6 +47,7 @@ def parse_value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job; returns the process exit code."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="quayside", description="Run one quayside job.")
     parser.add_argument("job", choices=sorted(available))

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 
 def month_first_day(year: int, month: int) -> dt.date:
+    """The first day of a month."""
     return dt.date(year, month, 1)
 
 
 def month_last_day(year: int, month: int) -> dt.date:
+    """The last day of a month."""
     return dt.date(year, month, calendar.monthrange(year, month)[1])
 
 
@@ -38,6 +40,7 @@ def month_index(year: int, month: int) -> int:
 
 
 def month_of_index(index: int) -> tuple[int, int]:
+    """``(year, month)`` of a month index."""
     return index // 12, index % 12 + 1
 
 
@@ -47,10 +50,12 @@ def col_month_index(c: Column) -> Column:
 
 
 def index_year(c: Column) -> Column:
+    """Year of a month-index column."""
     return F.floor(c / 12).cast("int")
 
 
 def index_month(c: Column) -> Column:
+    """Month (1-12) of a month-index column."""
     return (c % 12 + 1).cast("int")
 
 

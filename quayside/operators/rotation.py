@@ -188,6 +188,7 @@ def ranked_list(places: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
 
 
 def list_lengths(places: DataFrame) -> DataFrame:
+    """Places per list."""
     return places.groupBy("cambio").agg(F.count(F.lit(1)).alias("length"))
 
 

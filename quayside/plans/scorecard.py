@@ -52,57 +52,68 @@ def occurrences_in_period(spark: SparkSession, root: str, year: int = Y, month:
 
 
 def engagement_count(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Engagements per active worker: visible slots on uncancelled requests settled in the month."""
     t = PoolTables(spark, root)
     return sc.engagement_count(t.trabalhador, t.reqfuncao, t.requisicao, year, month)
 
 
 def sanction_count(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Sanctions per active worker: current occurrences of the month whose kind is a sanction."""
     t = PoolTables(spark, root)
     return sc.sanction_count(t.trabalhador, t.ocorrencia, t.grupo, year, month)
 
 
 def equipment_sanction_count(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Protective-equipment breaches per active worker in the month."""
     t = PoolTables(spark, root)
     return sc.equipment_sanction_count(t.trabalhador, t.ocorrencia, t.grupo, year, month)
 
 
 def medical_block_days(spark: SparkSession, root: str, year: int = Y, month: int = M,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Medical-certificate block days per active worker; open blocks run to ``as_of``."""
     t = PoolTables(spark, root)
     return sc.medical_block_days(t.trabalhador, t.ocorrencia, t.grupo, year, month, as_of)
 
 
 def qualification_pct(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Qualifications of the month (rounds 1 and 3) per function of the worker's category, in percent."""
     t = PoolTables(spark, root)
     return sc.qualification_pct(t.trabalhador, t.habilitacao, t.funcao, year, month)
 
 
 def multifunction_list_count(spark: SparkSession, root: str) -> DataFrame:
+    """List places in extra-function call rounds per active worker, whatever the month."""
     t = PoolTables(spark, root)
     return sc.multifunction_list_count(t.trabalhador, t.cambios)
 
 
 def no_show_count(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """No-shows per active worker: the month's no-show occurrences paired with their slots."""
     t = PoolTables(spark, root)
     return sc.no_show_count(t.trabalhador, t.ocorrencia, t.reqfuncao, year, month)
 
 
 def hours_worked(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Hours per active worker: six for every slot settled in the month, hidden and cancelled included."""
     t = PoolTables(spark, root)
     return sc.hours_worked(t.trabalhador, t.reqfuncao, year, month)
 
 
 def accident_count(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Work accidents per active worker: the month's accident occurrences paired with their slots."""
     t = PoolTables(spark, root)
     return sc.accident_count(t.trabalhador, t.ocorrencia, t.reqfuncao, year, month)
 
 
 def social_security_leave_count(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Social-security leaves per active worker in the month, counted as occurrences."""
     t = PoolTables(spark, root)
     return sc.social_security_leave_count(t.trabalhador, t.ocorrencia, year, month)
 
 
 def safety_course_pct(spark: SparkSession, root: str, year: int = Y, month: int = M) -> DataFrame:
+    """Enrolments in safety classes starting from the month on, per such class, in percent."""
     t = PoolTables(spark, root)
     return sc.safety_course_pct(t.trabalhador, t.curso, t.curso_turma, t.curso_turma_alunos, year, month)
 

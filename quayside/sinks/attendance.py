@@ -53,6 +53,7 @@ def clear_attendance(table: StoredTable) -> None:
 
 
 def log_run(log: StoredTable, year: int, month: int) -> None:
+    """Append one ``(mes, ano)`` row to the run log."""
     spark = log.spark
     row = spark.createDataFrame([(month, year)], schemas.RODA_ASSIDUIDADE)
     log.append(row)

@@ -23,6 +23,7 @@ def _month_partition(df: DataFrame) -> DataFrame:
 
 
 def scorecard_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored monthly scorecards at ``path``, one partition per month."""
     table = StoredTable(spark, path, schemas.SCORECARD_MONTHLY, partition=_month_partition)
     table.create()
     return table

@@ -127,6 +127,7 @@ def classify_lookup(df: DataFrame, table: str) -> DataFrame:
 
 
 def classify_workers(trabalhador: DataFrame) -> DataFrame:
+    """Worker rules: number present and unique; status flags 0, 1 or NULL."""
     checked = repeated_key(trabalhador, "matricula")
     return checked.withColumn("reason", first_reason(
         (F.col("matricula").isNull(), "matricula is null"),
@@ -137,6 +138,7 @@ def classify_workers(trabalhador: DataFrame) -> DataFrame:
 
 
 def classify_requests(requisicao: DataFrame) -> DataFrame:
+    """Request rules: id and day present, id unique, shift 1-4 or NULL, cancel code 0, 1 or NULL."""
     checked = repeated_key(requisicao, "requisicao")
     return checked.withColumn("reason", first_reason(
         (F.col("requisicao").isNull(), "requisicao is null"),
@@ -179,6 +181,7 @@ def _unknown_worker(df: DataFrame, trabalhador: DataFrame) -> DataFrame:
 
 
 def classify_qualifications(habilitacao: DataFrame, trabalhador: DataFrame) -> DataFrame:
+    """Qualification rules: worker on file; call round at least 1 or NULL."""
     checked = _unknown_worker(habilitacao, trabalhador)
     return checked.withColumn("reason", first_reason(
         (F.col("unknown_worker"), "matricula not on file"),
@@ -187,6 +190,7 @@ def classify_qualifications(habilitacao: DataFrame, trabalhador: DataFrame) -> D
 
 
 def classify_list_places(cambios: DataFrame, funcao: DataFrame, trabalhador: DataFrame) -> DataFrame:
+    """List-place rules: list used by some function; worker on file."""
     lists = funcao.select("cambio").filter(F.col("cambio").isNotNull()).distinct().withColumn("_list", F.lit(True))
     checked = _unknown_worker(cambios.join(lists, "cambio", "left"), trabalhador)
     return checked.withColumn("reason", first_reason(
@@ -196,6 +200,7 @@ def classify_list_places(cambios: DataFrame, funcao: DataFrame, trabalhador: Dat
 
 
 def classify_pointers(agulhado: DataFrame) -> DataFrame:
+    """One copy per list, round and roll call; roll call 1-4."""
     pointers = agulhado.dropDuplicates(["data", "parede", "cambio", "chamada"])
     return pointers.withColumn("reason", first_reason(
         (~F.coalesce(F.col("parede").isin(1, 2, 3, 4), F.lit(False)), "parede is not 1-4"),
@@ -203,6 +208,7 @@ def classify_pointers(agulhado: DataFrame) -> DataFrame:
 
 
 def classify_enrolments(curso_turma_alunos: DataFrame, curso_turma: DataFrame, trabalhador: DataFrame) -> DataFrame:
+    """Enrolment rules: class on file; worker on file."""
     classes = curso_turma.select("curso_turma").distinct().withColumn("_class", F.lit(True))
     checked = _unknown_worker(curso_turma_alunos.join(classes, "curso_turma", "left"), trabalhador)
     return checked.withColumn("reason", first_reason(
@@ -240,36 +246,44 @@ def ingest_lookups(tables: PoolTables, dest: str | None = None) -> DataFrame:
 
 
 def ingest_workers(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load the worker register; returns the loaded rows as stored."""
     return _ingest(tables, "trabalhador", classify_workers(tables.trabalhador), dest).loaded
 
 
 def ingest_requests(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load labour requests; returns the loaded rows as stored."""
     return _ingest(tables, "requisicao", classify_requests(tables.requisicao), dest).loaded
 
 
 def ingest_slots(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load job slots, one copy per slot, orphans quarantined; returns the loaded rows."""
     classified = classify_slots(tables.reqfuncao, tables.requisicao, tables.funcao)
     return _ingest(tables, "reqfuncao", classified, dest).loaded
 
 
 def ingest_occurrences(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load the occurrence version history; returns the loaded versions."""
     return _ingest(tables, "ocorrencia", classify_occurrences(tables.ocorrencia), dest).loaded
 
 
 def ingest_qualifications(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load qualification records; returns the loaded rows."""
     classified = classify_qualifications(tables.habilitacao, tables.trabalhador)
     return _ingest(tables, "habilitacao", classified, dest).loaded
 
 
 def ingest_rotation_lists(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load rotation list places; returns the loaded rows."""
     classified = classify_list_places(tables.cambios, tables.funcao, tables.trabalhador)
     return _ingest(tables, "cambios", classified, dest).loaded
 
 
 def ingest_turn_pointers(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load turn pointers, one per list, round and roll call; returns the loaded rows."""
     return _ingest(tables, "agulhado", classify_pointers(tables.agulhado), dest).loaded
 
 
 def ingest_enrolments(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load class enrolments; returns the loaded rows."""
     classified = classify_enrolments(tables.curso_turma_alunos, tables.curso_turma, tables.trabalhador)
     return _ingest(tables, "curso_turma_alunos", classified, dest).loaded

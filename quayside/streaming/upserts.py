@@ -91,6 +91,7 @@ def _month_part(year: str, month: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def hours_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored hours table at ``path``, partitioned by month."""
     table = StoredTable(spark, path, HOURS, partition=_month_part("ano", "mes"))
     table.create()
     return table
@@ -118,6 +119,7 @@ def slot_stream_hours(spark: SparkSession, source: str, table_path: str, checkpo
 
 
 def demand_table(spark: SparkSession, path: str) -> StoredTable:
+    """The stored vacancies table at ``path``, partitioned by the month of the day."""
     def tag(df: DataFrame) -> DataFrame:
         return df.withColumn(PART, col_month_index(F.col("dia")).cast("long"))
     table = StoredTable(spark, path, DEMAND, partition=tag)
@@ -150,6 +152,7 @@ def request_stream_demand(spark: SparkSession, source: str, requisicao: DataFram
 
 
 def occurrence_table(spark: SparkSession, path: str, buckets: int = OCCURRENCE_BUCKETS) -> StoredTable:
+    """The stored current-occurrence table at ``path``, partitioned by hash bucket of the id."""
     def tag(df: DataFrame) -> DataFrame:
         return df.withColumn(PART, F.pmod(F.xxhash64("ocorrencia"), F.lit(buckets)).cast("long"))
     table = StoredTable(spark, path, schemas.OCORRENCIA, partition=tag)
