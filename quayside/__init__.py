@@ -12,6 +12,9 @@ Layout:
 * ``quayside.sinks``      table writes: attendance table, run log, payroll columns
 * ``quayside.plans``      runnable jobs over a folder of tables, ``job(spark, root)``
 * ``quayside.streaming``  Structured Streaming versions of the incremental jobs
+* ``quayside.session``    where jobs keep what they write (``spark.checkpoint.dir`` by default)
+
+``python -m quayside <job> <folder>`` runs any job from the command line.
 """
 
 __version__ = "0.1.0"
