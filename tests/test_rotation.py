@@ -7,6 +7,7 @@ from oracle import assert_matches
 from quayside.operators import rotation as rot
 from quayside.plans import plain_sql
 from quayside.plans import rotation
+from quayside.sources import PoolTables
 
 ROTATION_JOBS = [
     "shift_slots", "shift_demand", "turn_pointer", "queue_positions", "vacancy_eligibility",
@@ -66,3 +67,20 @@ def test_a_place_stored_many_times_takes_consecutive_ranks(spark):
     calls = spark.createDataFrame([(1, 5, 3), (1, 6, 2)], "cambio int, numero int, vagas long")
     got = sorted((r.numero, r.vaga, r.place_matricula) for r in rot.called_places(calls, places, block=4).collect())
     assert got == [(5, 1, 10), (5, 2, 50), (5, 3, 50), (6, 1, 90)]
+
+
+def test_eligibility_and_queue_laws(spark, sf001):
+    elig = rotation.vacancy_eligibility(spark, sf001)
+    places = rot.list_places(PoolTables(spark, sf001).cambios)
+    per_start = {(r.cambio, r.numero): r.total for r in
+                 elig.groupBy("cambio", "numero").agg(F.sum("n").alias("total")).collect()}
+    lengths = {}
+    for p in places.collect():
+        for (c, k) in per_start:
+            if p.cambio == c and p.numero >= k:
+                lengths[(c, k)] = lengths.get((c, k), 0) + 1
+    assert per_start and all(t == min(5, lengths.get(key, 0)) for key, t in per_start.items())
+    assert elig.filter("n < 0").count() == 0
+    queue = [(r.vaga, r.numero) for r in rotation.queue_positions(spark, sf001, 1, 0).orderBy("vaga").collect()]
+    assert [v for v, _ in queue] == list(range(1, len(queue) + 1))
+    assert all(a[1] <= b[1] for a, b in zip(queue, queue[1:]))
