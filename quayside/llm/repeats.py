@@ -159,10 +159,13 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=names)
 
     found = written(texts.mapInArrow(cut, SEGMENTS), "segments")
-    several = found.groupBy("bucket").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-    shared = written(
-        found.join(several.where("n > 1").select("bucket", (F.col("a") != F.col("b")).alias("mixed")), "bucket"), "shared-segments"
+    # Written, so that both sides of the next join are shuffled and Spark can split a bucket that holds many segments.
+    several = written(
+        found.groupBy("bucket").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
+        .where("n > 1").select("bucket", (F.col("a") != F.col("b")).alias("mixed")),
+        "shared-buckets",
     )
+    shared = written(found.join(several, "bucket"), "shared-segments")
     contents = written(
         shared.where("mixed").groupBy("bucket", "content").agg(
             F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "anchor", "windows")).alias("one")
