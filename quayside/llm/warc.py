@@ -69,21 +69,20 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
         for batch in batches:
             payloads = [(t.as_py() or "").encode() for t in batch["html"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], pa.array(map(payload_digest, payloads)), pa.array(map(len, payloads), pa.int64())],
-                names=["page_id", "digest", "bytes"],
+                [batch["page_id"], pa.array(map(payload_digest, payloads))], names=["page_id", "digest"]
             )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, done = None, []
         for batch in batches:
-            for page, url, html, digest, first in zip(*(batch[k].to_pylist() for k in range(5))):
+            for page, url, html, first in zip(*(batch[k].to_pylist() for k in range(4))):
                 if out is None:
                     path, size, count = child(folder, f"{uuid.uuid4().hex}.warc"), 0, 0
                     files, inner = filesystem(path)
                     out = files.open_output_stream(inner)
                 payload = (html or "").encode()
-                refers = first if first != page and len(payload) >= least_bytes else None
-                size += out.write(record(page, url, payload, digest, refers, date))
+                refers = first if first is not None and len(payload) >= least_bytes else None
+                size += out.write(record(page, url, payload, payload_digest(payload), refers, date))
                 count += 1
                 if size >= _FILE_BYTES:
                     out.close()
@@ -98,12 +97,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
     pages = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), "url", "html")
-    found = written(
-        pages.select("page_id", "html").mapInArrow(digests, "page_id long, digest string, bytes long").distinct(), "digests"
-    )
-    first = written(found.groupBy("digest").agg(F.min("page_id").alias("first")), "first-pages")
-    plan = found.join(first, "digest").select("page_id", "digest", "first")
-    return written(pages.join(plan, "page_id").select("page_id", "url", "html", "digest", "first").mapInArrow(write, FILES), "archives")
+    found = written(pages.select("page_id", "html").mapInArrow(digests, "page_id long, digest string").distinct(), "digests")
+    shared = found.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Only pages that repeat an earlier payload are listed.  While the list is short, Spark sends it to the pages.
+    revisits = written(found.join(shared, "digest").where("page_id != first").select("page_id", "first"), "revisits")
+    return written(pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "first").mapInArrow(write, FILES), "archives")
 
 
 def _next_record(file, offset: int, header: bytes | None = None) -> tuple[int, int] | None:
@@ -157,8 +155,8 @@ def read_archives(files: DataFrame, block_bytes: int = 1 << 24) -> DataFrame:
     reached = written(files.where("bytes > 0").select("path", F.lit(0).cast("long").alias("at")), "entries")
     while jumps.limit(1).count():  # after k rounds, entries within 2^k blocks of the start are known
         ahead = jumps.select("path", F.col("at").alias("to"), F.col("to").alias("further"))
-        reached = written(reached.union(reached.join(jumps, ["path", "at"]).select("path", F.col("to").alias("at"))), "entries")
-        jumps = written(jumps.join(ahead, ["path", "to"]).select("path", "at", F.col("further").alias("to")), "jumps")
+        reached = written(reached.union(reached.join(jumps.hint("merge"), ["path", "at"]).select("path", F.col("to").alias("at"))), "entries")
+        jumps = written(jumps.join(ahead.hint("merge"), ["path", "to"]).select("path", "at", F.col("further").alias("to")), "jumps")
     ends = reached.groupBy("path").agg(F.max("at").alias("at")).join(files, "path").where("at != bytes")
     if broken := ends.select("path").limit(3).collect():
         raise DamagedArchive(f"records don't lead to the end of {', '.join(r.path for r in broken)}")
