@@ -24,7 +24,7 @@ from quayside.llm.storage import child, filesystem, written
 from quayside.llm.tokens import vocabulary_file, word_encoder
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
-_TEXTS = 256
+_TEXTS = 1024
 #: Bytes of token ids after which a frame ends, and of compressed frames after which a file ends.
 FRAME_BYTES, FILE_BYTES = 1 << 20, 1 << 28
 
@@ -44,7 +44,7 @@ class FrameWriter:
 
         files, inner = filesystem(path)
         self.path, self.out = path, files.open_output_stream(inner, compression=None)
-        self.compress = zstandard.ZstdCompressor(level=1).compress
+        self.compress = zstandard.ZstdCompressor(level=-3).compress
         self.frame_bytes, self.sizes = frame_bytes, []
         self.docs: list[int] = []
         self.ids: list[bytes] = []

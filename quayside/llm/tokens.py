@@ -30,7 +30,7 @@ class WordEncoder:
     ids kept until there are ``most_words`` of them.  The ids equal those of whole texts.
     """
 
-    def __init__(self, path: str, most_words: int = 800_000):
+    def __init__(self, path: str, most_words: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already fill the cores
         import regex
         from tokenizers import Tokenizer
