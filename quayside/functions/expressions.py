@@ -103,9 +103,9 @@ def truncated_percentage(numerator: Column, denominator: Column) -> Column:
 
     Integer arithmetic keeps the truncation exact: 2 of 3 gives 66.6666.
     """
-    safe = F.when(denominator != 0, denominator)
-    scaled = (numerator.cast("long") * F.lit(1_000_000)).cast("decimal(38,0)")
-    ten_thousandths = F.floor(scaled / safe.cast("decimal(38,0)"))
+    safe = F.when(denominator != 0, denominator.cast("long"))
+    scaled = numerator.cast("long") * F.lit(1_000_000)
+    ten_thousandths = ((scaled - scaled % safe) / safe).cast("long")  # divides without a rest
     return (ten_thousandths.cast("decimal(30,0)") * F.lit(Decimal("0.0001"))).cast("decimal(19,4)")
 
 

@@ -49,7 +49,7 @@ def occurrences_in_period(current: DataFrame, year: int, month: int) -> DataFram
 
 def open_occurrences_as_of(current: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Occurrences in force at ``as_of``, with the calendar days each has run."""
-    moment = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    moment = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     return current.filter(
         (F.col("inicio") <= moment) & (F.col("termino").isNull() | (F.col("termino") > moment))
     ).select(

@@ -15,4 +15,4 @@ from quayside.sources import PoolTables
 def month_close(tables: PoolTables, payroll_rows: DataFrame, year: int, month: int, dest: str,
                 as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Compute the month's scorecard and write the payroll with its twelve indicators to ``dest``."""
-    return payroll.attach_indicators(payroll_rows, sc.worker_scorecard(tables, year, month, as_of), dest)
+    return payroll.attach_indicators(payroll_rows, sc.worker_scorecard(tables, year, month, as_of), year, month, dest)

@@ -10,7 +10,7 @@ from quayside.config import DEFAULT_AS_OF, DEFAULT_REPORT_MONTH, DEFAULT_REPORT_
 from quayside.functions.expressions import month_index
 from quayside.operators import scorecard as sc
 from quayside.operators.occurrences import current_occurrences, occurrences_in_period as _in_period
-from quayside.session import work_folder
+from quayside.session import source_folder
 from quayside.sinks import scorecards
 from quayside.streaming import upserts as streams
 from quayside.sources import PoolTables
@@ -121,15 +121,16 @@ def safety_course_pct(spark: SparkSession, root: str, year: int = Y, month: int
 def scorecard_all_months(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,
                          last: tuple[int, int] = DEFAULT_SPAN_LAST, as_of: dt.date = DEFAULT_AS_OF,
                          folder: str | None = None, current_table: str | None = None) -> DataFrame:
-    """Backfill the stored monthly scorecards for a range of months and return the stored table.
+    """Backfill the stored monthly scorecards for a range of months and return those months.
 
-    The table lives in ``folder`` (by default ``scorecards`` under the
-    session's checkpoint folder); each month is its own partition, and a
-    rerun replaces exactly the months of its range.
+    The table lives in a folder for this source inside ``folder`` (by
+    default the session's checkpoint folder).  Each month is its own
+    partition, a rerun replaces exactly the months of its range, and only
+    these months are returned.
     """
-    table = scorecards.scorecard_table(spark, work_folder(spark, folder, "scorecards"))
+    table = scorecards.scorecard_table(spark, source_folder(spark, folder, "scorecards", root))
     scorecards.backfill(table, _tables(spark, root, current_table), first, last, as_of)
-    return table.read()
+    return table.read_parts(range(month_index(*first), month_index(*last) + 1))
 
 
 def no_show_rate_by_worker_month(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,

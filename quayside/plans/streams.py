@@ -9,27 +9,21 @@ another source gets its own table.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.session import work_folder
+from quayside.session import source_folder
 from quayside.sources import PoolTables
 from quayside.sources.tables import table_path
 from quayside.streaming import upserts
 
 
-def _job_folder(spark: SparkSession, folder: str | None, job: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return work_folder(spark, folder, job, tag)
-
-
 def slot_stream_hours(spark: SparkSession, root: str, folder: str | None = None,
                       max_files: int | None = None) -> DataFrame:
     """Running slots and hours per worker and month, fed by the slot table read as a stream."""
     source = table_path(root, "reqfuncao")
-    base = _job_folder(spark, folder, "slot_stream_hours", source)
+    base = source_folder(spark, folder, "slot_stream_hours", source)
     table = upserts.slot_stream_hours(spark, source, f"{base}/table", f"{base}/checkpoint", max_files)
     return table.read()
 
@@ -39,7 +33,7 @@ def request_stream_demand(spark: SparkSession, root: str, folder: str | None = N
     """Live vacancies per day, shift and list, fed by the slot table read as a stream."""
     t = PoolTables(spark, root)
     source = table_path(root, "reqfuncao")
-    base = _job_folder(spark, folder, "request_stream_demand", source)
+    base = source_folder(spark, folder, "request_stream_demand", source)
     table = upserts.request_stream_demand(spark, source, t.requisicao, t.funcao, f"{base}/table",
                                           f"{base}/checkpoint", categories, max_files)
     return table.read()
@@ -49,7 +43,7 @@ def occurrence_stream_upsert(spark: SparkSession, root: str, folder: str | None
                              max_files: int | None = None) -> DataFrame:
     """The current-occurrence table, fed by the occurrence log read as a stream."""
     source = table_path(root, "ocorrencia")
-    base = _job_folder(spark, folder, "occurrence_stream_upsert", source)
+    base = source_folder(spark, folder, "occurrence_stream_upsert", source)
     table = upserts.occurrence_stream_upsert(spark, source, f"{base}/table", f"{base}/checkpoint", max_files)
     return table.read()
 
@@ -57,6 +51,6 @@ def occurrence_stream_upsert(spark: SparkSession, root: str, folder: str | None
 def occurrence_current_state(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Upsert the occurrence log into the current-occurrence table and return the table."""
     source = table_path(root, "ocorrencia")
-    table = upserts.occurrence_table(spark, _job_folder(spark, folder, "occurrence_current_state", source))
+    table = upserts.occurrence_table(spark, source_folder(spark, folder, "occurrence_current_state", source))
     upserts.upsert_occurrences(table, PoolTables(spark, root).ocorrencia)
     return table.read()

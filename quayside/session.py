@@ -11,6 +11,7 @@ folder is an error.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,3 +42,9 @@ def work_folder(spark: SparkSession, folder: str | None = None, *parts: str) ->
     for part in parts:
         path = f"{path}/{part.strip('/')}"
     return path
+
+
+def source_folder(spark: SparkSession, folder: str | None, job: str, source: str) -> str:
+    """The folder of a job's results for one source, so that sources never share a table."""
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_folder(spark, folder, job, tag)

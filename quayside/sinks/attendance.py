@@ -14,12 +14,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside import schemas
 from quayside.operators.attendance import attendance_grid, attendance_size_estimate
 from quayside.sinks.stored import StoredTable
 
 KEY = "assiduidade"
+REPORT = T.StructType(
+    [T.StructField(name, kind) for name, kind in
+     (("ano", T.IntegerType()), ("mes", T.IntegerType()), ("stored", T.LongType()), ("expected", T.LongType()))]
+)
 
 
 def attendance_table(spark: SparkSession, path: str) -> StoredTable:
@@ -36,15 +41,11 @@ def run_log_table(spark: SparkSession, path: str) -> StoredTable:
     return table
 
 
-def store_attendance(table: StoredTable, rows: DataFrame, stable_partitions: bool = False) -> tuple[int, int]:
-    """Append attendance rows (six columns) with generated keys; returns the key range.
-
-    ``stable_partitions`` says the rows come from a plan without a shuffle
-    (see :meth:`StoredTable.append`), as the attendance grid does.
-    """
+def store_attendance(table: StoredTable, rows: DataFrame) -> tuple[int, int]:
+    """Append attendance rows (six columns) with generated keys; returns the key range."""
     columns = [f.name for f in schemas.ATTENDANCE_ROW.fields]
     typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ATTENDANCE_ROW.fields])
-    return table.append(typed.select(*columns), key=KEY, stable_partitions=stable_partitions)
+    return table.append(typed.select(*columns), key=KEY)
 
 
 def clear_attendance(table: StoredTable) -> None:
@@ -73,11 +74,16 @@ class RunReport:
     def stored(self) -> int:
         return self.last_key - self.first_key + 1
 
-    def summary(self) -> str:
-        """One line: rows stored against the fixed estimate (a one-row aggregate is read)."""
-        estimate = self.estimate.first()["n"]
-        return (f"attendance {self.year}-{self.month:02d}: stored {self.stored} rows "
-                f"(keys {self.first_key}..{self.last_key}), estimate {estimate}")
+
+def store_report(spark: SparkSession, path: str, report: RunReport) -> None:
+    """Append what a run stored and what was expected to the reports at ``path``."""
+    table = StoredTable(spark, path, REPORT)
+    table.create()
+    row = report.estimate.select(
+        F.lit(report.year).alias("ano"), F.lit(report.month).alias("mes"), F.lit(report.stored).cast("long").alias("stored"),
+        F.col("n").alias("expected"),
+    )
+    table.append(row)
 
 
 def monthly_attendance_run(trabalhador: DataFrame, table: StoredTable, log: StoredTable,
@@ -91,6 +97,5 @@ def monthly_attendance_run(trabalhador: DataFrame, table: StoredTable, log: Stor
     last = dt.date(year, month, calendar.monthrange(year, month)[1])
     clear_attendance(table)
     log_run(log, year, month)
-    # The grid is a scan, a filter and two explodes: its partitions are fixed by the worker files.
-    lo, hi = store_attendance(table, attendance_grid(trabalhador, first, last), stable_partitions=True)
+    lo, hi = store_attendance(table, attendance_grid(trabalhador, first, last))
     return RunReport(year, month, lo, hi, attendance_size_estimate(trabalhador))

@@ -160,17 +160,13 @@ class StoredTable:
         entries = self.entries()
         self._commit(entries, action="clear")
 
-    def append(self, df: DataFrame, key: str | None = None, batch: str | None = None,
-               stable_partitions: bool = False) -> tuple[int, int]:
+    def append(self, df: DataFrame, key: str | None = None, batch: str | None = None) -> tuple[int, int]:
         """Append rows; with ``key``, number them ``h+1 .. h+n`` above every key used before.
 
         Returns the key range given out (``(h+1, h)`` when ``df`` is empty).
         Counting and numbering must see the same partitions in the same
         order, even when a lost executor forces a recompute, so the rows are
-        checkpointed first.  A caller whose rows come from a plan without a
-        shuffle (file scans, filters, projections, explodes), whose
-        partitions and row order are fixed by the input files, passes
-        ``stable_partitions`` and saves that extra write.
+        checkpointed first.
         """
         entries = self.entries()
         if batch is not None and batch in self.applied_batches(entries):
@@ -183,9 +179,8 @@ class StoredTable:
             self._commit(entries, action="append", segment=segment, batch=batch)
             return (0, -1)
         rows = df.select(*[c for c in columns if c != key])
-        if not stable_partitions:
-            self._ensure_checkpoint_folder()
-            rows = rows.checkpoint(eager=True)
+        self._ensure_checkpoint_folder()
+        rows = rows.checkpoint(eager=True)
         counts = rows.groupBy(F.spark_partition_id().alias("p")).count().collect()
         offsets, running = {}, 0
         for r in sorted(counts, key=lambda r: r.p):

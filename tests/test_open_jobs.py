@@ -27,13 +27,16 @@ def test_attendance_status_precedence(spark):
     ], schemas.REQFUNCAO)
     occurrences = spark.createDataFrame([
         (1, 2, 46, 103, T(2015, 10, 2), None, T(2015, 10, 3), None),                   # no-show on slot 103
+        (4, 2, 46, None, T(2015, 10, 1), None, T(2015, 10, 1), None),                  # open no-show: later days are free
+        (5, 5, 9, None, T(2015, 10, 1), None, T(2015, 10, 1), None),                   # open medical block
         (2, 3, 6, None, T(2015, 9, 20), T(2015, 10, 1, 23), T(2015, 9, 20), "x"),      # leave ending on day 1
         (2, 3, 6, None, T(2015, 9, 20), None, T(2015, 9, 19), None),                   # older open version
         (3, 5, None, None, T(2015, 10, 2, 8), None, T(2015, 10, 2), None),             # open, unknown kind
     ], schemas.OCORRENCIA)
     current = current_occurrences(occurrences)
+    kinds = spark.createDataFrame([(46, 1, 0, 0, "no-show"), (6, 0, 0, 0, "leave"), (9, 0, 0, 1, "block")], schemas.GRUPO)
     got = {(r.matricula, r.data.date(), r.parede): (r.situacao, r.requisicao, r.observacao)
-           for r in att.attendance_status(workers, slots, requests, current, D1, D2).collect()}
+           for r in att.attendance_status(workers, slots, requests, current, kinds, D1, D2).collect()}
     assert len(got) == 4 * 2 * 4
     assert got[(1, D1, 1)] == (1, 10, "2 slots")
     assert got[(2, D1, 2)] == (0, None, None)
@@ -41,8 +44,9 @@ def test_attendance_status_precedence(spark):
     assert got[(3, D1, 4)] == (3, None, "ocorrencia 2 grupo 6")
     assert got[(3, D2, 1)] == (0, None, None)
     assert got[(3, D2, 3)] == (0, None, None)
-    assert got[(5, D1, 1)] == (0, None, None)
-    assert got[(5, D2, 4)] == (3, None, "ocorrencia 3 grupo ?")
+    assert got[(2, D2, 4)] == (0, None, None)
+    assert got[(5, D1, 1)] == (3, None, "ocorrencia 5 grupo 9")
+    assert got[(5, D2, 4)] == (3, None, "ocorrencia 5 grupo 9")
 
 
 def _brute_replay(pointers, places, demand):

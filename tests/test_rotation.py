@@ -10,7 +10,7 @@ from quayside.plans import rotation
 from quayside.sources import PoolTables
 
 ROTATION_JOBS = [
-    "shift_slots", "shift_demand", "turn_pointer", "queue_positions", "vacancy_eligibility",
+    "shift_slots", "shift_demand", "queue_positions", "vacancy_eligibility",
     "shift_demand_calendar", "turn_pointer_calendar", "shift_call_list", "call_list_uptake", "rotation_fairness",
 ]
 

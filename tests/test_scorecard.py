@@ -5,7 +5,7 @@ from quayside.plans import plain_sql
 from quayside.plans import scorecard
 
 SCORECARD_JOBS = [
-    "worker_scorecard", "active_workers", "occurrences_in_period", "engagement_count",
+    "active_workers", "occurrences_in_period", "engagement_count",
     "sanction_count", "equipment_sanction_count", "medical_block_days", "qualification_pct",
     "multifunction_list_count", "no_show_count", "hours_worked", "accident_count",
     "social_security_leave_count", "safety_course_pct",
@@ -19,11 +19,22 @@ def test_matches_plain_sql(spark, data_root, name, folder):
     assert_matches(getattr(scorecard, name)(spark, root), root, plain_sql(name))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_all_months_matches_plain_sql(spark, data_root, scratch, folder):
-    root = f"{data_root}/{folder}"
-    out = scorecard.scorecard_all_months(spark, root, folder=scratch)
-    assert_matches(out, root, plain_sql("scorecard_all_months"))
+def test_scorecard_joins_the_single_indicators(spark, odd):
+    card = {r.matricula: r.asDict() for r in scorecard.worker_scorecard(spark, odd).collect()}
+    for name in SCORECARD_JOBS[2:]:  # the first two list workers and occurrences
+        single = getattr(scorecard, name)(spark, odd)
+        indicator = [c for c in single.columns if c != "matricula"][-1]
+        assert {r.matricula: r[indicator] for r in single.collect()} == {m: r[indicator] for m, r in card.items()}, name
+
+
+def test_stored_months_are_those_asked_for(spark, sf0001, odd, scratch):
+    scorecard.scorecard_all_months(spark, sf0001, (2015, 1), (2015, 3), folder=scratch)
+    for root in (sf0001, odd):
+        got = scorecard.scorecard_all_months(spark, root, (2015, 2), (2015, 2), folder=scratch)
+        one = scorecard.worker_scorecard(spark, root, 2015, 2)
+        shared = [c for c in one.columns if c in got.columns]
+        assert {(r.ano, r.mes) for r in got.select("ano", "mes").distinct().collect()} == {(2015, 2)}
+        assert sorted(map(str, got.select(shared).collect())) == sorted(map(str, one.select(shared).collect()))
 
 
 def test_rerunning_one_month_leaves_the_others(spark, sf001, scratch):

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from quayside import schemas
 from quayside.operators import attendance as att
 from quayside.operators import rotation as rot
@@ -170,3 +172,40 @@ def test_payroll_conversions(spark):
     assert got[1].cursosegtrabalho == 67 and got[2].cursosegtrabalho == 33
     assert got[1].questionario == 0 and got[1].capacitacao == Decimal("66.6666") and got[2].capacitacao is None
     assert got[1].punicoesdiasaso == 2 and got[1].hrtrabalhadas == 18 and got[1].diasafastadoinss == 1
+
+
+def test_percentages_truncate_for_large_denominators(spark):
+    from quayside.functions.expressions import truncated_percentage
+    df = spark.createDataFrame([(3, 3_000_001), (2, 3), (1, 0)], "n long, d long")
+    got = [r[0] for r in df.select(truncated_percentage(F.col("n"), F.col("d"))).collect()]
+    assert [None if x is None else str(x) for x in got] == ["0.0000", "66.6666", None]
+
+
+def test_open_occurrences_keep_fractions_of_a_second(spark):
+    from quayside.operators.occurrences import open_occurrences_as_of
+    row = (1, 2, 6, dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 2, 12, 0, 0, 250_000))
+    df = spark.createDataFrame([row], "ocorrencia long, matricula long, grupo long, inicio timestamp_ntz, termino timestamp_ntz")
+    assert open_occurrences_as_of(df, dt.datetime(2015, 1, 2, 12, 0, 0, 500_000)).count() == 0
+    assert open_occurrences_as_of(df, dt.datetime(2015, 1, 2, 12)).count() == 1
+
+
+def test_payroll_keeps_other_months(spark, sf0001, scratch):
+    from quayside.plans import scorecard
+    from quayside.sinks.payroll import attach_indicators
+    card = scorecard.worker_scorecard(spark, sf0001, 2015, 3)
+    worker = card.first()
+    rows = [(worker.matricula, 2015, 2, 77), (worker.matricula, 2015, 3, 77), (-1, 2015, 3, 77)]
+    payroll = spark.createDataFrame(rows, "matricula long, ano int, mes int, engajamento int")
+    got = {(r.matricula, r.mes): r.engajamento for r in attach_indicators(payroll, card, 2015, 3, scratch + "/filled").collect()}
+    assert got == {(worker.matricula, 2): 77, (worker.matricula, 3): worker.engajamento, (-1, 3): None}
+
+
+def test_attendance_keys_do_not_depend_on_file_splits(spark, sf001, scratch):
+    from quayside.plans import attendance
+    keys = []
+    for splits in ("1", "7"):
+        spark.conf.set("spark.sql.files.minPartitionNum", splits)
+        keys += [sorted(r[0] for r in attendance.monthly_attendance_run(spark, sf001, folder=scratch).select("assiduidade").collect())]
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    n = len(keys[0])
+    assert keys == [list(range(1, n + 1)), list(range(n + 1, 2 * n + 1))]
