@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a forward pass that words with a common start share.
 
-White space is turned into marks, and a text falls into marked words that no piece crosses.  The
-distinct words of a batch are sorted, which lines them up as the depth-first order of a trie, and
+White space is turned into marks, and a text falls into marked words and runs of other characters
+that no piece crosses.  The distinct words of a batch are sorted, which lines them up as the depth-first order of a trie, and
 the forward pass goes on from what a word shares with the one before.  Its state at a position is
 the last piece of the best segmentation up to there.
 
@@ -25,14 +25,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-_WORD_START = re.compile(f"(?<=[^{MARK}])(?={MARK})")
 _TEXTS = 256
 
 
+def _words(pieces: Iterable[str]) -> re.Pattern:
+    """Splits marked text into runs of letters and runs of other characters, each after its marks.
+
+    Letters and digits that a piece joins to another character count as other characters.
+    """
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:]) if MARK not in pair}
+    joined: set[str] = set()
+    while more := {
+        c for pair in pairs for c, d in (pair, pair[::-1]) if c.isalnum() and c not in joined and (d in joined or not d.isalnum())
+    }:
+        joined |= more
+    others = re.escape("".join(sorted(joined)))
+    return re.compile(f"{MARK}*(?:[^\\W_{others}]+|[\\W_{others}](?<!{MARK})(?:[\\W_{others}](?<!{MARK}))*)|{MARK}+")
+
+
 class PieceModel:
     """The pieces of a byte-pair model file, with encoding by word and decoding."""
 
-    def __init__(self, path: str, most_words: int = 350_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         self.library = SentencePieceProcessor(model_file=path)
@@ -44,10 +58,12 @@ class PieceModel:
         self.ids = {self.names[i]: i for i in plain}
         self.merge_order = {self.names[i]: self.library.get_score(i) for i in plain}
         self.unknown = self.library.unk_id()
+        self.split = _words(self.ids)
         lengths: dict[str, set[int]] = {}
         for name in self.ids:
-            lengths.setdefault(name[-2:], set()).add(len(name))
-        self.lengths = {tail: sorted(found, reverse=True) for tail, found in lengths.items()}
+            if len(name) > 2:
+                lengths.setdefault(name[-3:], set()).add(len(name))
+        self.lengths = {tail: (*sorted(found, reverse=True), 2) for tail, found in lengths.items()}
         self.surface = [name.replace(MARK, " ").encode() for name in self.names]
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
@@ -70,24 +86,32 @@ class PieceModel:
         return parts
 
     def _stay_apart(self, before: str, piece: str) -> bool:
-        found = self.apart.get((before, piece))
-        if found is None:
-            found = self.apart[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
+        """Whether merging keeps ``piece`` whole and apart from the piece before it; remembered."""
+        found = self.apart[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
         return found
 
     def encode_words(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """The ids of marked words, in sorted order, as little-endian unsigned 32-bit integers."""
         done, last = "", [""]  # last[n] is the last piece of the first n characters
+        ids, lengths, apart = self.ids, self.lengths, self.apart
         for word in sorted(words):
-            same = len(os.path.commonprefix((done, word)))
+            same = 0
+            for a, b in zip(done, word):
+                if a != b:
+                    break
+                same += 1
             del last[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                tail = word[max(0, end - 2) : end]
-                for length in chain(self.lengths.get(tail, ()), (1,)):
-                    piece = word[end - length : end] if length <= end else None
-                    if length == 1 or (piece in self.ids and self._stay_apart(last[end - length], piece)):
+                for length in lengths.get(word[end - 3 : end], (2,)) if end > 2 else (2,):
+                    if length > end or (piece := word[end - length : end]) not in ids:
+                        continue
+                    before = last[end - length]
+                    found = apart.get((before, piece))
+                    if self._stay_apart(before, piece) if found is None else found:
                         last.append(piece)
                         break
+                else:
+                    last.append(word[end - 1])
             done, at, found = word, len(word), []
             while at:
                 piece = last[at]
@@ -105,7 +129,7 @@ class PieceModel:
             self.words = {}
         if len(self.apart) > 2 * self.most_words:
             self.apart = {}
-        split = [_WORD_START.split(self.library.normalize(text)) if text else [] for text in texts]
+        split = [self.split.findall(self.library.normalize(text)) for text in texts]
         new = set(chain.from_iterable(split)) - self.words.keys()
         self.words.update(self.encode_words(new))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
