@@ -11,6 +11,8 @@ removed.  Such strings are found by sorting suffixes, one bucket at a time:
    line up, so that every ``COVER``-th position covers all of them.  Suffixes at these positions
    are ranked first.  Any other suffix is compared by the rank at the next covered position and
    the few bytes around, never by all its bytes, which bounds memory to a block of segments.
+4. A passage that very many texts quote gives a bucket with too many segments for one task.  Its
+   strings are counted by digest instead, with sums in each task before the shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ _BASE, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _POSITION = np.uint64((1 << 24) - 1)
 _CHUNK = 1 << 22
 _BLOCK_ROWS = 16_384
+#: Different segments of a bucket that one task sorts; strings of larger buckets are counted.
+BUCKET_ROWS = 4096
 
 SEGMENTS = "doc_id long, start long, anchor long, windows long, bucket long, content long"
 
@@ -140,7 +144,35 @@ def _sort_buckets(length: int):
     return run
 
 
-def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def _counted_strings(texts: DataFrame, contents: DataFrame, length: int) -> DataFrame:
+    """``doc_id, begin, end`` of the strings that occur more than once in segments of the same bucket."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
+
+        for batch in batches:
+            for doc, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"]):
+                data = text.as_py().encode()
+                for one in wanted.as_py():
+                    begins = range(one["start"], one["start"] + one["windows"])
+                    digests = [xxh3_128_digest(data[at : at + length]) for at in begins]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(digests, pa.binary()), pa.array([doc] * len(begins), pa.int64()), pa.array(begins, pa.int64())],
+                        names=["string", "doc_id", "begin"],
+                    )
+
+    found = written(texts.join(_by_document(contents), "doc_id").mapInArrow(strings, "string binary, doc_id long, begin long"), "strings")
+    several = written(found.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
+    return found.join(several, "string").select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+
+
+def _by_document(contents: DataFrame) -> DataFrame:
+    return contents.select("bucket", "one.*").groupBy("doc_id").agg(
+        F.collect_list(F.struct("bucket", "start", "anchor", "windows")).alias("wanted")
+    )
+
+
+def repeated_ranges(texts: DataFrame, length: int = LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``doc_id, begin, end``: byte ranges that together hold all repeated strings of ``length`` bytes.
 
     ``texts`` has ``doc_id`` and ``text``, neither null.  Ranges may overlap.
@@ -191,19 +223,18 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 names=["bucket", "doc_id", "start", "anchor", "windows", "data"],
             )
 
-    wanted = contents.select("bucket", "one.*").groupBy("doc_id").agg(
-        F.collect_list(F.struct("bucket", "start", "anchor", "windows")).alias("wanted")
-    )
-    unclear = texts.join(wanted, "doc_id").mapInArrow(
+    large = written(contents.groupBy("bucket").count().where(F.col("count") > bucket_rows).select("bucket"), "large-buckets")
+    unclear = texts.join(_by_document(contents.join(large, "bucket", "left_anti")), "doc_id").mapInArrow(
         fetch, "bucket long, doc_id long, start long, anchor long, windows long, data binary"
     )
     sorted_ranges = unclear.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _sort_buckets(length), "doc_id long, begin long, end long"
     )
-    return copied.select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") - 1 + length).alias("end")).union(sorted_ranges)
+    copies = copied.select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") - 1 + length).alias("end"))
+    return copies.union(sorted_ranges).union(_counted_strings(texts, contents.join(large, "bucket", "left_semi"), length))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document with a ``doc_id``.
 
     ``kept`` holds the bytes of the text in UTF-8 that no repeated string of ``length`` bytes
@@ -213,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = written(
-        repeated_ranges(texts, length).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")), "ranges"
+        repeated_ranges(texts, length, bucket_rows).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")), "ranges"
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,8 +23,8 @@ def test_segments_hold_every_start_once(make_text):
         assert starts == list(range(max(0, len(text) - 199)))
 
 
-@pytest.mark.parametrize("length", [200, 120])
-def test_equals_brute_force(spark, make_text, length):
+@pytest.mark.parametrize("length, bucket_rows", [(200, 4096), (120, 4096), (200, 3), (200, 0)])
+def test_equals_brute_force(spark, make_text, length, bucket_rows):
     rng = random.Random(length)
     shared = [make_text(k, rng.randint(15, 90)) for k in range(12)]
     texts = [None, "", "x" * 1500, "The " * 300, "é" * 150, "ab" * 100, "ab" * 99]
@@ -34,6 +34,6 @@ def test_equals_brute_force(spark, make_text, length):
         texts.append(parts[0] + cut[rng.randint(0, 40) : rng.randint(150, 400)] + parts[1] + rng.choice(shared) + parts[2])
     texts += [texts[20], texts[21] + "!", "!" + texts[22], texts[23][:300] + "?" + texts[23][300:]]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)] + [(None, "x" * 500, 1)], "doc_id long, text string, start int")
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs.repartition(3), length).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs.repartition(3), length, bucket_rows).collect()}
     assert got == dict(enumerate(_plain([(t or "").encode() for t in texts], length)))
     assert remove_repeats(docs.limit(0)).count() == 0
