@@ -35,7 +35,9 @@ def jobs() -> dict:
 
 
 def parse_value(text: str):
-    """A command-line value as a date, a (year, month), a whole number or text."""
+    """A command-line value as a date, a (year, month), a whole number, text, or a list of these with commas."""
+    if "," in text:
+        return [parse_value(part) for part in text.split(",") if part]
     if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
         return dt.date.fromisoformat(text)
     if re.fullmatch(r"\d{4}-\d{2}", text):

@@ -243,15 +243,17 @@ def queue_positions(cambios: DataFrame, cambio: int, from_numero: int, rules: Po
     return ranked.select(F.col("r").alias("vaga"), "matricula", "numero")
 
 
-def called_places(calls: DataFrame, places: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def called_places(calls: DataFrame, places: DataFrame, block: int = DEFAULT_BLOCK,
+                  starts: DataFrame | None = None) -> DataFrame:
     """Places within the vacancies of each call.
 
     ``calls`` has ``cambio``, ``numero`` (the start) and ``vagas`` plus any
     key columns; the result adds ``vaga`` (1..) and the called place's
     ``matricula`` and ``numero`` (as ``place_numero``) for every vacancy
-    the queue can fill.
+    the queue can fill.  ``starts`` may name a table of few rows that holds
+    every start, so that ``calls`` is computed once.
     """
-    offsets = start_offsets(calls.select("cambio", "numero"), places, block)
+    offsets = start_offsets((calls if starts is None else starts).select("cambio", "numero"), places, block)
     lengths = list_lengths(places)
     sized = (
         calls.join(offsets, ["cambio", "numero"], "inner")
@@ -310,7 +312,7 @@ def shift_call_list(demand: DataFrame, agulhado: DataFrame, cambios: DataFrame,
     calls = demand.filter(in_range & F.col("cambio").isNotNull()).join(
         pointers, ["dia", "periodo", "cambio"], "inner"
     )
-    return called_places(calls, list_places(cambios, rules)).select(
+    return called_places(calls, list_places(cambios, rules), starts=pointers).select(
         "dia", "periodo", "cambio", "vaga", F.col("place_matricula").alias("matricula"),
         F.col("place_numero").alias("numero"),
     )
@@ -334,22 +336,25 @@ def call_list_uptake(call_list: DataFrame, slots: DataFrame) -> DataFrame:
     )
 
 
-def turn_pointer_replay(agulhado: DataFrame, cambios: DataFrame, demand: DataFrame,
+def turn_pointer_replay(agulhado: DataFrame, cambios: DataFrame, demand: DataFrame, slots: DataFrame,
                         rules: PoolRules = RULES, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Audit stored round-1 pointers by replaying each list roll call by roll call.
 
-    ``demand`` is :func:`demand_calendar` output.  At a roll call a list
-    calls ``fill = min(vagas, places left from the pointer)`` places, so
-    its pointer should move to the place just after the last one called;
-    past the end of the list the next roll call starts again from the
-    first place.  A roll call without demand calls nobody and keeps the
-    pointer on the first place at or after it.
+    ``demand`` is :func:`demand_calendar` output, and ``slots`` the slots
+    taken, as :func:`call_list_uptake` reads them.  At a roll call a list
+    calls ``called = min(vagas, places left from the pointer)`` places.  Its
+    pointer should move to the place just after the last called worker who
+    took a slot of the list in that shift, ``passed`` places on; past the end
+    of the list the next roll call starts again from the first place.  When
+    nobody called took a slot, the pointer stays on the first place at or
+    after it.  Each step starts from the stored pointer, so that one wrong
+    pointer is reported once and not at every later roll call.
 
     For every stored pointer that has an earlier roll call of the same
     list, the result gives the pointer the replay expects there and
     whether the stored one agrees.  Columns: ``data, parede, cambio,
-    numero, matricula, prev_data, prev_parede, called, expected_numero,
-    expected_matricula, consistent`` (1 or 0).
+    numero, matricula, prev_data, prev_parede, called, passed,
+    expected_numero, expected_matricula, consistent`` (1 or 0).
 
     A list's roll calls are ordered with a window over that list only;
     their number is bounded by the calendar (four a day), not by the
@@ -370,6 +375,18 @@ def turn_pointer_replay(agulhado: DataFrame, cambios: DataFrame, demand: DataFra
     vagas = demand.filter(F.col("cambio").isNotNull()).select(
         F.col("dia").alias("prev_data"), F.col("periodo").alias("prev_parede"), "cambio", "vagas"
     )
+    calls = with_prev.select("prev_data", "prev_parede", "cambio", F.col("prev_numero").alias("numero")).join(
+        vagas, ["prev_data", "prev_parede", "cambio"], "inner")
+    taken = slots.filter(F.col("matricula").isNotNull()).select(
+        F.col("dia").alias("prev_data"), F.col("periodo").alias("prev_parede"), "cambio",
+        F.col("matricula").alias("place_matricula"),
+    )
+    passed = (
+        called_places(calls, places, block, with_prev.select("cambio", F.col("prev_numero").alias("numero")))
+        .join(taken, ["prev_data", "prev_parede", "cambio", "place_matricula"], "left_semi")
+        .groupBy("prev_data", "prev_parede", "cambio", F.col("numero").alias("prev_numero"))
+        .agg(F.max("vaga").alias("passed"))
+    )
     stepped = (
         with_prev.join(offsets, ["cambio", "prev_numero"], "left")
         .join(lengths, "cambio", "left")
@@ -378,7 +395,9 @@ def turn_pointer_replay(agulhado: DataFrame, cambios: DataFrame, demand: DataFra
         .withColumn("s", F.coalesce(F.col("s"), F.lit(0)))
         .withColumn("called", F.least(F.coalesce(F.col("vagas"), F.lit(0)), F.col("length") - F.col("s")))
         .withColumn("called", F.greatest(F.col("called"), F.lit(0)))
-        .withColumn("next_r", F.col("s") + F.col("called") + 1)
+        .join(passed, ["prev_data", "prev_parede", "cambio", "prev_numero"], "left")
+        .withColumn("passed", F.coalesce(F.col("passed"), F.lit(0)))
+        .withColumn("next_r", F.col("s") + F.col("passed") + 1)
         .withColumn("r", F.when(F.col("next_r") > F.col("length"), F.lit(1)).otherwise(F.col("next_r")))
     )
     ranked = ranked_list(places, block).select(
@@ -386,7 +405,7 @@ def turn_pointer_replay(agulhado: DataFrame, cambios: DataFrame, demand: DataFra
     )
     return stepped.join(ranked, ["cambio", "r"], "left").select(
         "data", "parede", "cambio", "numero", "matricula", "prev_data", "prev_parede",
-        F.col("called").cast("long").alias("called"),
+        F.col("called").cast("long").alias("called"), F.col("passed").cast("long").alias("passed"),
         "expected_numero", "expected_matricula",
         F.when(
             (F.col("numero") == F.col("expected_numero")) & (F.col("matricula") == F.col("expected_matricula")), 1

@@ -93,7 +93,8 @@ def turn_pointer_replay(spark: SparkSession, root: str, categories: Iterable[int
     """Replay every list's pointer roll call by roll call and compare with the stored pointers."""
     t = PoolTables(spark, root)
     demand = rot.demand_calendar(rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories))
-    return rot.turn_pointer_replay(t.agulhado, t.cambios, demand)
+    taken = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, every_category=True)
+    return rot.turn_pointer_replay(t.agulhado, t.cambios, demand, taken)
 
 
 def rotation_fairness(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,

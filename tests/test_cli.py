@@ -20,3 +20,8 @@ def test_job_writes_its_result(spark, sf0001, scratch):
     out = f"{scratch}/card"
     assert main(["worker_scorecard", sf0001, "--arg", "month=4", "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_lists_of_values():
+    assert parse_value("24,28") == [24, 28]
+    assert parse_value("24,") == [24]

@@ -91,3 +91,7 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_call_list_scans_the_slots_once(spark, sf001):
+    assert _plan(rotation.shift_call_list(spark, sf001)).count("reqfuncao.parquet") == 1
