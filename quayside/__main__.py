@@ -18,9 +18,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from quayside.plans import analytics, attendance, ingest, rotation, scorecard, streams, stretches
+from quayside.plans import analytics, attendance, ingest, payroll, rotation, scorecard, streams, stretches
 
-MODULES = (scorecard, rotation, attendance, analytics, ingest, streams, stretches)
+MODULES = (scorecard, rotation, attendance, analytics, ingest, payroll, streams, stretches)
 
 
 def jobs() -> dict:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.config import RULES, PoolRules
+
 
 def orphan_occurrence_slots(current: DataFrame, reqfuncao: DataFrame) -> DataFrame:
     """Current occurrences naming a slot that does not exist (NULL slot is not an orphan)."""
@@ -68,3 +70,35 @@ def double_bookings(reqfuncao: DataFrame, requisicao: DataFrame) -> DataFrame:
         .agg(F.count_distinct("cfuncao").alias("slots"))
         .filter(F.col("slots") >= 2)
     )
+
+
+def no_show_audit(reqfuncao: DataFrame, requisicao: DataFrame, frequencia: DataFrame, current: DataFrame,
+                  rules: PoolRules = RULES) -> DataFrame:
+    """Engagements whose presence record and no-shows on file disagree.
+
+    These are visible slots on uncancelled requests whose worker was neither present nor
+    recorded as a no-show, or both.  ``current`` holds the current version of every occurrence.
+    Repeated rows of any table change nothing.  Columns: ``cfuncao, matricula, dia, periodo,
+    present, no_shows``.
+    """
+    shift = ["matricula", "dia", "periodo"]
+    requests = requisicao.filter((F.col("cancelado") == 0) & F.col("periodo").isNotNull()).select(
+        "requisicao", "dia", "periodo")
+    seen = frequencia.select("matricula", F.col("data").alias("dia"), F.col("parede").alias("periodo")).distinct()
+    recorded = (
+        current.filter((F.col("grupo") == rules.no_show_group) & F.col("cfuncao").isNotNull())
+        .groupBy("cfuncao", "matricula")
+        .agg(F.count_distinct("ocorrencia").alias("no_shows"))
+    )
+    return (
+        reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull())
+        .select("cfuncao", "requisicao", "matricula")
+        .join(requests, "requisicao", "inner")
+        .join(seen.withColumn("present", F.lit(1)), shift, "left")
+        .select("cfuncao", *shift, F.coalesce("present", F.lit(0)).alias("present"))
+        .distinct()
+        .join(recorded, ["cfuncao", "matricula"], "left")
+        .withColumn("no_shows", F.coalesce("no_shows", F.lit(0)).cast("long"))
+        .filter((F.col("present") == 1) == (F.col("no_shows") > 0))
+        .select("cfuncao", *shift, "present", "no_shows")
+    )

@@ -93,3 +93,10 @@ def double_booking_check(spark: SparkSession, root: str) -> DataFrame:
     """Workers on two or more slots of one day and shift."""
     t = PoolTables(spark, root)
     return checks.double_bookings(t.reqfuncao, t.requisicao)
+
+
+def no_show_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missed engagements without a no-show on file, and no-shows of workers who were present."""
+    t = PoolTables(spark, root)
+    current = current_occurrences(t.ocorrencia, ("matricula", "grupo", "cfuncao"))
+    return checks.no_show_audit(t.reqfuncao, t.requisicao, t.frequencia, current)

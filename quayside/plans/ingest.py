@@ -43,6 +43,11 @@ def ingest_qualifications(spark: SparkSession, root: str, dest: str | None = Non
     return ing.ingest_qualifications(PoolTables(spark, root), dest)
 
 
+def ingest_presence(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Load presence records, one copy each; unknown workers and impossible shifts are quarantined."""
+    return ing.ingest_presence(PoolTables(spark, root), dest)
+
+
 def ingest_rotation_lists(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Load rotation list places."""
     return ing.ingest_rotation_lists(PoolTables(spark, root), dest)

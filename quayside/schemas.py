@@ -31,6 +31,7 @@ OCORRENCIA = _struct(
     ("inicio", _TS), ("termino", _TS), ("registrado", _TS), ("observacao", _S),
 )
 GRUPO = _struct(("grupo", _L), ("punicao", _I), ("epi", _I), ("aso", _I), ("descricao", _S))
+FREQUENCIA = _struct(("frequencia", _L), ("matricula", _L), ("data", _D), ("parede", _I))
 HABILITACAO = _struct(("matricula", _L), ("funcao", _L), ("habilitado", _TS), ("chamada", _I))
 CAMBIOS = _struct(("cambio", _I), ("chamada", _I), ("numero", _I), ("matricula", _L))
 AGULHADO = _struct(
@@ -80,6 +81,7 @@ TABLES: dict[str, T.StructType] = {
     "funcao": FUNCAO,
     "ocorrencia": OCORRENCIA,
     "grupo": GRUPO,
+    "frequencia": FREQUENCIA,
     "habilitacao": HABILITACAO,
     "cambios": CAMBIOS,
     "agulhado": AGULHADO,
@@ -95,5 +97,6 @@ TABLES: dict[str, T.StructType] = {
 MONTH_PARTITIONS: dict[str, tuple[tuple[str, str], ...]] = {
     "reqfuncao": (("dia_mes", "dia"), ("calculado_mes", "calculado")),
     "requisicao": (("dia_mes", "dia"),),
+    "frequencia": (("data_mes", "data"),),
 }
 

@@ -61,8 +61,8 @@ def indicator_values(scorecard: DataFrame) -> DataFrame:
     return scorecard.select("matricula", *values)
 
 
-def attach_indicators(payroll: DataFrame, scorecard: DataFrame, year: int, month: int, dest: str) -> DataFrame:
-    """Payroll rows with the month's twelve columns filled from its scorecard by ``matricula``; written to ``dest``.
+def with_indicators(payroll: DataFrame, scorecard: DataFrame, year: int, month: int) -> DataFrame:
+    """Payroll rows with the month's twelve columns filled from its scorecard by ``matricula``.
 
     Rows of the month without a scorecard row (workers not active) get NULL
     in all twelve.  Rows of other months keep the values they have, or NULL
@@ -72,11 +72,15 @@ def attach_indicators(payroll: DataFrame, scorecard: DataFrame, year: int, month
     base = payroll.drop(*[c for c in names if c in payroll.columns])
     own = (F.col("ano") == year) & (F.col("mes") == month)
     values = indicator_values(scorecard).select("matricula", F.struct(*names).alias("_month"))
-    filled = payroll.join(values, "matricula", "left").select(*base.columns, *[
+    return payroll.join(values, "matricula", "left").select(*base.columns, *[
         F.when(own, F.col("_month")[f.name]).otherwise(
             F.col(f.name).cast(f.dataType) if f.name in payroll.columns else F.lit(None).cast(f.dataType)
         ).alias(f.name)
         for f in schemas.PAYROLL_INDICATORS.fields
     ])
-    filled.write.mode("errorifexists").parquet(dest)
+
+
+def attach_indicators(payroll: DataFrame, scorecard: DataFrame, year: int, month: int, dest: str) -> DataFrame:
+    """Writes :func:`with_indicators` to ``dest``, a new folder, and returns the table there."""
+    with_indicators(payroll, scorecard, year, month).write.mode("errorifexists").parquet(dest)
     return payroll.sparkSession.read.parquet(dest)

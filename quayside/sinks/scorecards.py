@@ -18,13 +18,14 @@ from quayside.operators import scorecard as sc
 from quayside.sinks.stored import PART, StoredTable
 
 
-def _month_partition(df: DataFrame) -> DataFrame:
+def month_partition(df: DataFrame) -> DataFrame:
+    """One partition per month of ``ano`` and ``mes``."""
     return df.withColumn(PART, (F.col("ano") * 12 + F.col("mes") - 1).cast("long"))
 
 
 def scorecard_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored monthly scorecards at ``path``, one partition per month."""
-    table = StoredTable(spark, path, schemas.SCORECARD_MONTHLY, partition=_month_partition)
+    table = StoredTable(spark, path, schemas.SCORECARD_MONTHLY, partition=month_partition)
     table.create()
     return table
 

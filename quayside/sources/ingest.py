@@ -86,14 +86,22 @@ def outside(c: Column, allowed: tuple[int, ...]) -> Column:
 def store(df: DataFrame, folder: str, table: str, columns: list[str]) -> IngestResult:
     """Write loaded and rejected rows of ``df`` (classified by ``reason``) and read them back."""
     spark = df.sparkSession
+    # Rows are classified once, into storage; what follows only reads the outcome.
+    partitions = schemas.MONTH_PARTITIONS.get(table, ())
+    sources = [source for _, source in partitions if source not in columns]
+    classified_path = f"{folder}/classified/{table}.parquet"
+    df.select(*columns, *sources, "reason").write.mode("errorifexists").parquet(classified_path)
+    df = spark.read.parquet(classified_path)
     loaded_path = f"{folder}/{table}.parquet"
     quarantine_path = f"{folder}/{table}_quarantine.parquet"
     # One folder per month of each partition's source column, so month and shift jobs read only
-    # their months.  Each task writes its own rows month by month; no month is gathered into one task.
-    partitions = schemas.MONTH_PARTITIONS.get(table, ())
+    # their months.  Rebalancing brings a month's rows together, so that it gets few files, and splits
+    # months that are too large for one task.
     loaded = df.filter(F.col("reason").isNull()).select(
         *columns, *[month_key(F.col(source)).alias(column) for column, source in partitions]
     )
+    if partitions:
+        loaded = loaded.hint("rebalance", *[column for column, _ in partitions])
     writer = loaded.write.mode("errorifexists")
     if partitions:
         writer = writer.partitionBy(*[column for column, _ in partitions])
@@ -189,6 +197,15 @@ def classify_qualifications(habilitacao: DataFrame, trabalhador: DataFrame) -> D
     ))
 
 
+def classify_presence(frequencia: DataFrame, trabalhador: DataFrame) -> DataFrame:
+    """One copy per presence record; worker on file; shift 1-4."""
+    checked = _unknown_worker(frequencia.dropDuplicates(["frequencia"]), trabalhador)
+    return checked.withColumn("reason", first_reason(
+        (F.col("unknown_worker"), "matricula not on file"),
+        (~F.coalesce(F.col("parede").isin(1, 2, 3, 4), F.lit(False)), "parede is not 1-4"),
+    ))
+
+
 def classify_list_places(cambios: DataFrame, funcao: DataFrame, trabalhador: DataFrame) -> DataFrame:
     """List-place rules: list used by some function; worker on file."""
     lists = funcao.select("cambio").filter(F.col("cambio").isNotNull()).distinct().withColumn("_list", F.lit(True))
@@ -272,6 +289,11 @@ def ingest_qualifications(tables: PoolTables, dest: str | None = None) -> DataFr
     return _ingest(tables, "habilitacao", classified, dest).loaded
 
 
+def ingest_presence(tables: PoolTables, dest: str | None = None) -> DataFrame:
+    """Load presence records, one copy each; returns the loaded rows as stored."""
+    return _ingest(tables, "frequencia", classify_presence(tables.frequencia, tables.trabalhador), dest).loaded
+
+
 def ingest_rotation_lists(tables: PoolTables, dest: str | None = None) -> DataFrame:
     """Load rotation list places; returns the loaded rows."""
     classified = classify_list_places(tables.cambios, tables.funcao, tables.trabalhador)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from quayside import schemas
 from quayside.operators import attendance as att
 from quayside.operators import rotation as rot
@@ -33,20 +35,36 @@ def test_attendance_status_precedence(spark):
         (2, 3, 6, None, T(2015, 9, 20), None, T(2015, 9, 19), None),                   # older open version
         (3, 5, None, None, T(2015, 10, 2, 8), None, T(2015, 10, 2), None),             # open, unknown kind
     ], schemas.OCORRENCIA)
+    presence = spark.createDataFrame([
+        (1, 1, D1, 1), (1, 1, D1, 1), (2, 1, D1, 1),                                   # a record stored twice, and one made again
+        (3, 3, D1, 2), (4, 3, D1, 0), (5, None, D1, 1), (6, 1, D2, None),              # present on leave; no such shift; unknown
+    ], schemas.FREQUENCIA)
     current = current_occurrences(occurrences)
     kinds = spark.createDataFrame([(46, 1, 0, 0, "no-show"), (6, 0, 0, 0, "leave"), (9, 0, 0, 1, "block")], schemas.GRUPO)
     got = {(r.matricula, r.data.date(), r.parede): (r.situacao, r.requisicao, r.observacao)
-           for r in att.attendance_status(workers, slots, requests, current, kinds, D1, D2).collect()}
+           for r in att.attendance_status(workers, presence, slots, requests, current, kinds, D1, D2).collect()}
     assert len(got) == 4 * 2 * 4
-    assert got[(1, D1, 1)] == (1, 10, "2 slots")
+    assert got[(1, D1, 1)] == (2, 10, "2 slots")
     assert got[(2, D1, 2)] == (0, None, None)
-    assert got[(2, D2, 3)] == (2, 13, "ocorrencia 1")
+    assert got[(2, D2, 3)] == (4, 13, "ocorrencia 1")
     assert got[(3, D1, 4)] == (3, None, "ocorrencia 2 grupo 6")
+    assert got[(3, D1, 2)] == (1, None, None)
     assert got[(3, D2, 1)] == (0, None, None)
-    assert got[(3, D2, 3)] == (0, None, None)
     assert got[(2, D2, 4)] == (0, None, None)
     assert got[(5, D1, 1)] == (3, None, "ocorrencia 5 grupo 9")
     assert got[(5, D2, 4)] == (3, None, "ocorrencia 5 grupo 9")
+    months = {r.matricula: tuple(r)[3:] for r in att.attendance_by_month(
+        workers, presence, slots, requests, current, kinds, (2015, 10), (2015, 10)).collect()}
+    assert months == {1: (1, 0, 0, 0, 123), 2: (0, 0, 0, 1, 123), 3: (0, 1, 3, 0, 120), 5: (0, 0, 124, 0, 0)}
+
+
+def test_monthly_counts_add_up_the_statuses(spark, odd):
+    statuses = attendance.attendance_status_build(spark, odd, dt.date(2014, 12, 1), dt.date(2015, 1, 31))
+    codes = (("worked", 2), ("unused", 1), ("excused", 3), ("missed", 4), ("absent", 0))
+    counted = statuses.groupBy(F.year("data").alias("ano"), F.month("data").alias("mes"), "matricula").agg(
+        *[F.count_if(F.col("situacao") == code).alias(name) for name, code in codes])
+    months = attendance.attendance_by_month(spark, odd, (2014, 12), (2015, 1))
+    assert sorted(map(tuple, months.collect())) == sorted(map(tuple, counted.collect()))
 
 
 def _brute_replay(pointers, places, demand, taken):
