@@ -44,6 +44,7 @@ from quayside.functions.expressions import (
     ts_ntz,
 )
 from quayside.operators.occurrences import current_occurrences, occurrences_in_period
+from quayside.session import work_folder
 
 INDICATORS = (
     "engajamento", "punicoes", "punicoesepi", "punicoesaso", "capacitacao", "listamulti",
@@ -259,9 +260,9 @@ def slot_facts(tables, first: int, last: int, rules: PoolRules = RULES) -> DataF
     requests also give one engagement.
     """
     lo_ts, hi_ts = _range_bounds(first, last)
-    live = _live_requests(tables.requisicao).withColumn("live", F.lit(1))
     (y0, m0), (y1, m1) = month_of_index(first), month_of_index(last)
     slot_table = prune_to_months(tables.reqfuncao, "calculado_mes", month_first_day(y0, m0), month_last_day(y1, m1))
+    live = _live_requests(_requests_of(slot_table, tables.requisicao)).withColumn("live", F.lit(1))
     return (
         slot_table.filter(F.col("calculado").between(lo_ts, hi_ts) & F.col("matricula").isNotNull())
         .select("matricula", "requisicao", "visualizaquadro",
@@ -304,6 +305,17 @@ def current_spans(tables, first: int, last: int) -> DataFrame:
     return current.filter(F.col("span").isNotNull())
 
 
+def _requests_of(slots: DataFrame, requisicao: DataFrame) -> DataFrame:
+    """``requisicao`` without the months that ``slots`` has no request in, where both carry their months.
+
+    The months are values of partition folders, at most one per calendar month.
+    """
+    if "dia_mes" not in slots.columns or "dia_mes" not in requisicao.columns:
+        return requisicao
+    months = [r.dia_mes for r in slots.select("dia_mes").distinct().collect()]
+    return requisicao.filter(F.col("dia_mes").isin(months))
+
+
 def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRules = RULES) -> DataFrame:
     """Summed fact counts per ``(matricula, mi)`` for month indices ``first..last``.
 
@@ -315,8 +327,10 @@ def monthly_facts(tables, first: int, last: int, as_of: dt.date, rules: PoolRule
     mi = F.col("mi")
     slots = slot_facts(tables, first, last, rules)
 
-    # Current occurrences, expanded over the months they count in.
-    current = current_spans(tables, first, last)
+    # Current occurrences, expanded over the months they count in.  They feed two branches with
+    # different columns, so they are stored once instead of reducing the log for each.
+    work_folder(tables.spark)  # names the checkpoint folder where the session has none
+    current = current_spans(tables, first, last).drop("registrado").checkpoint()
     kinds = tables.grupo.select("grupo", "punicao", "epi", "aso")
     days = day_difference(F.col("inicio"), F.coalesce(F.col("termino"), ts_ntz(as_of)))
     occurrence_facts = current.join(kinds, "grupo", "left").select(

@@ -2,7 +2,10 @@
 
 import pytest
 
+from quayside.functions.expressions import month_index
+from quayside.operators.scorecard import current_spans, slot_facts
 from quayside.plans import analytics, attendance, rotation, scorecard
+from quayside.sources import PoolTables
 
 JOBS = {
     **{n: getattr(scorecard, n) for n in (
@@ -65,6 +68,10 @@ def test_ingested_tables_prune_month_partitions(spark, sf001, scratch):
 
     assert re.search(r"calculado_mes#\d+ >= 201503\).*calculado_mes#\d+ <= 201503",
                      partition_filters(scorecard.engagement_count(spark, root)))
+    march = month_index(2015, 3)
+    assert re.search(r"dia_mes#\d+ (IN|INSET|=) ", partition_filters(slot_facts(PoolTables(spark, root), march, march)))
+    months = len(glob.glob(f"{root}/requisicao.parquet/dia_mes=*"))
+    assert len(glob.glob(f"{root}/requisicao.parquet/dia_mes=*/*.parquet")) <= 2 * months
     shift = partition_filters(rotation.shift_slots(spark, root))
     assert len(re.findall(r"dia_mes#\d+ >= 201510\)", shift)) == 2, shift
     calls = partition_filters(rotation.shift_call_list(spark, root))
@@ -75,8 +82,10 @@ def test_ingested_tables_prune_month_partitions(spark, sf001, scratch):
 
 
 def test_occurrence_versions_reduce_with_a_hash_aggregate(spark, sf001):
-    plan = _plan(scorecard.worker_scorecard(spark, sf001))
+    march = month_index(2015, 3)
+    plan = _plan(current_spans(PoolTables(spark, sf001), march, march))
     assert "SortAggregate" not in plan and "max_by" in plan
+    assert "max_by" not in _plan(scorecard.worker_scorecard(spark, sf001))  # reduced once, before the report's plan
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
