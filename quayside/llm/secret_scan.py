@@ -56,6 +56,11 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["content"], pa.array(found, schema.field("spans").type)], schema=schema)
 
 
+def _content():
+    """The SHA-256 that addresses a text."""
+    return F.sha2(F.col("text").cast("binary"), 256)
+
+
 class ScanLedger:
     """Contents scanned so far, kept as Parquet in ``folder`` (shared storage)."""
 
@@ -72,10 +77,7 @@ class ScanLedger:
         """
         texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         versions = written(
-            texts.select(
-                "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("content"), F.col("text").rlike(_GATE).alias("worth")
-            ),
-            "versions",
+            texts.select("doc_id", _content().alias("content"), F.col("text").rlike(_GATE).alias("worth")), "versions"
         )
         ledger = self.spark.read.schema(_FOUND).parquet(self.path).where(F.col("rules") == rules)
         unseen = written(
@@ -84,7 +86,10 @@ class ScanLedger:
             "unseen",
         )
         # Only texts that some rule could match travel to be scanned; the others are on record as clean.
-        source = texts.where(F.col("text").rlike(_GATE)).join(unseen.where("worth").select("doc_id", "content"), "doc_id")
+        # An id may come with several versions of its text, so each text is looked up by its content too.
+        source = texts.where(F.col("text").rlike(_GATE)).withColumn("content", _content()).join(
+            unseen.where("worth").select("doc_id", "content"), ["doc_id", "content"]
+        )
         found = source.select("content", "text").mapInArrow(_scan, f"content string, spans {_SPANS}")
         clean = unseen.where("NOT worth").select("content", F.array().cast(_SPANS).alias("spans"))
         found.dropDuplicates(["content"]).union(clean).select("content", F.lit(rules).alias("rules"), "spans").write.mode(

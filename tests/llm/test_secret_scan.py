@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 
 from quayside.llm.secret_scan import ScanLedger, find_secrets, redact
@@ -32,6 +34,17 @@ def test_copies_are_scanned_once_and_reported_everywhere(spark, odd_docs, scratc
     assert spark.read.parquet(ledger.path).where("rules = '2'").count() == 2
 
 
+def test_versions_of_a_document_keep_their_own_secrets(spark, scratch):
+    texts = [f"token {'x' * k} {KEY}" for k in range(10)] + ["the token is gone"]
+    docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
+    ledger = ScanLedger(spark, scratch)
+    expected = {sha256(text.encode()).hexdigest(): find_secrets(text) for text in texts}
+    for _ in range(2):  # the second scan answers from the ledger
+        found = ledger.scan(docs).collect()
+        assert len(found) == len(texts)
+        assert {r.content: list(map(tuple, r.spans)) for r in found} == expected
+
+
 def test_redact(spark, scratch):
     rows = [(1, f"é {KEY} end"), (2, "clean"), (3, None), (4, "token=" + "a" * 24 + " x " + KEY)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
