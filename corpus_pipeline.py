@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.exact_dedup import DigestIndex
+from quayside.llm.exact_dedup import DigestIndex, text_digest
 from quayside.llm.jobs import GOOD, training_labels
 from quayside.llm.packing import pack_documents
 from quayside.llm.quality import document_statistics, fit_quality
@@ -31,9 +31,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each distinct text: the one with the smallest id."""
+    """One row of each distinct text: one with the smallest id."""
     name = fresh_folder(spark, "digests").rpartition("/")[2].replace("-", "_")
-    return _only(docs, DigestIndex(spark, name).add(docs).where("kept"))
+    kept = written(DigestIndex(spark, name).add(docs).where("kept").select("doc_id", "text_sha256"), "kept-texts")
+    # Rows that share an id may repeat a text or hold different ones, so they are told apart by text.
+    several = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    one_each = (
+        docs.join(several, "doc_id", "left_semi").withColumn("text_sha256", text_digest())
+        .join(kept.join(several, "doc_id", "left_semi"), ["doc_id", "text_sha256"], "left_semi")
+        .groupBy("text_sha256").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    )
+    return _only(docs, kept.join(several, "doc_id", "left_anti")).union(one_each)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

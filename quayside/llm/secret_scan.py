@@ -105,9 +105,12 @@ class ScanLedger:
 def redact(docs: DataFrame, findings: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span replaced by ``mask``; documents without findings are unchanged.
 
-    ``findings`` has one row per ``doc_id``, as ``ScanLedger.scan`` returns it for unique ids.
+    ``findings`` is what ``ScanLedger.scan`` returns for ``docs``.  Each row is masked by the findings
+    of its own text, and a repeated row is returned as often as it occurs.
     """
-    hits = findings.where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit_id"), F.col("spans").alias("_hit_spans"))
+    hits = findings.where(F.size("spans") > 0).dropDuplicates(["doc_id", "content"]).select(
+        F.col("doc_id").alias("_hit_id"), F.col("content").alias("_hit_content"), F.col("spans").alias("_hit_spans")
+    )
     # Walks the spans in text order, keeping what lies between them; overlapping spans share one mask.
     pieces = F.aggregate(
         "_hit_spans",
@@ -129,8 +132,8 @@ def redact(docs: DataFrame, findings: DataFrame, mask: str = "[secret]") -> Data
     )
     worth = F.coalesce(F.col("text").rlike(_GATE), F.lit(False))
     changed = (
-        docs.where(worth).join(hits, docs["doc_id"] == hits["_hit_id"], "left")
+        docs.where(worth).join(hits, (F.col("doc_id") == F.col("_hit_id")) & (_content() == F.col("_hit_content")), "left")
         .withColumn("text", F.when(F.col("_hit_spans").isNotNull(), pieces).otherwise(F.col("text")))
-        .drop("_hit_id", "_hit_spans")
+        .drop("_hit_id", "_hit_content", "_hit_spans")
     )
     return docs.where(~worth).union(changed)  # texts that no rule could match are not moved

@@ -52,3 +52,10 @@ def test_redact(spark, scratch):
     assert {r.doc_id: r.text for r in clean.collect()} == {
         1: "é [secret] end", 2: "clean", 3: None, 4: "[secret] x [secret]",
     }
+
+
+def test_redact_repeated_rows_and_versions(spark, scratch):
+    texts = [f"a {KEY}", f"a {KEY}", f"longer {KEY} end", "no token"]
+    docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
+    clean = redact(docs, ScanLedger(spark, scratch).scan(docs))
+    assert sorted(r.text for r in clean.collect()) == ["a [secret]", "a [secret]", "longer [secret] end", "no token"]
