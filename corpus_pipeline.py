@@ -24,10 +24,13 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality score, learned from the folder's labels, is high enough."""
+    """Documents whose quality score, learned from the folder's labels, is high enough.
+
+    All documents are kept if there are no labels of both kinds to learn from.
+    """
     statistics = written(document_statistics(docs), "text-statistics")
     model = fit_quality(statistics, training_labels(spark, folder))
-    return docs.where(model.text_score(F.col("text")) >= GOOD)
+    return docs.where(model.text_score(F.col("text")) >= GOOD) if model.discerning else docs
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

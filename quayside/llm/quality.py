@@ -1,8 +1,9 @@
 """Document quality scores, learned from labelled documents and statistics of their texts.
 
 Random Fourier features approximate a Gaussian kernel over the statistics.  Ridge weights come
-from normal equations summed over partitions, and isotonic regression on documents kept aside
-turns the raw scores into probabilities.  Only matrices of the model's size reach the driver.
+from normal equations summed over partitions.  Isotonic regression turns the raw scores into
+probabilities; it learns from every labelled document, scored by weights fitted without its fold.
+Only matrices of the model's size reach the driver.
 """
 
 import operator
@@ -62,9 +63,16 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, f"doc_id long, {columns}")
 
 
+#: Parts of the labelled documents, each scored for calibration by weights fitted to the others.
+FOLDS = 5
+
+
 @dataclass
 class QualityModel:
-    """A fitted model: scaling of the statistics, random features, weights and calibration."""
+    """A fitted model: scaling of the statistics, random features, weights and calibration.
+
+    ``discerning`` tells whether there were labels of both kinds; without them, scores say nothing.
+    """
 
     centre: np.ndarray
     scale: np.ndarray
@@ -73,6 +81,7 @@ class QualityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
     raw: np.ndarray = field(default_factory=lambda: np.zeros(1))
     calibrated: np.ndarray = field(default_factory=lambda: np.full(1, 0.5))
+    discerning: bool = False
 
     def features(self, batch: pa.RecordBatch) -> np.ndarray:
         return self._features(np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in STATISTICS]))
@@ -84,7 +93,13 @@ class QualityModel:
 
     def score(self, statistics: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability that a label would be 1."""
-        return self._apply(statistics, lambda raw: np.interp(raw, self.raw, self.calibrated))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = np.interp(self.features(batch) @ self.weights, self.raw, self.calibrated)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], names=["doc_id", "score"])
+
+        return statistics.mapInArrow(run, "doc_id long, score double")
 
     def text_score(self, text: Column) -> Column:
         """The score of each text, as a column, for filters that should not move the documents."""
@@ -96,18 +111,10 @@ class QualityModel:
 
         return scored(text)
 
-    def _apply(self, statistics: DataFrame, finish) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = finish(self.features(batch) @ self.weights)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], names=["doc_id", "score"])
-
-        return statistics.mapInArrow(run, "doc_id long, score double")
-
 
 def _normal_equations(model: QualityModel, labelled: DataFrame) -> np.ndarray:
-    """The sum over all rows of ``[z, y]`` times its transpose, for features ``z`` and labels ``y``."""
-    schema = "line int, sums array<double>"
+    """For each fold, the sum over its rows of ``[z, y]`` times its transpose, for features ``z`` and labels ``y``."""
+    schema, size = "line int, sums array<double>", len(model.phases) + 2
 
     def lines(total: np.ndarray, numbers) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -115,12 +122,14 @@ def _normal_equations(model: QualityModel, labelled: DataFrame) -> np.ndarray:
         )
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            rows = np.column_stack([model.features(batch), batch["label"].to_numpy()])
-            total = total + rows.T @ rows
-        if isinstance(total, np.ndarray):
-            yield lines(total, range(len(total)))
+            rows, folds = np.column_stack([model.features(batch), batch["label"].to_numpy()]), batch["fold"].to_numpy()
+            for fold in np.unique(folds).tolist():
+                own = rows[folds == fold]
+                totals[fold] = totals.get(fold, 0) + own.T @ own
+        for fold, total in totals.items():
+            yield lines(total, range(fold * size, (fold + 1) * size))
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -131,11 +140,10 @@ def _normal_equations(model: QualityModel, labelled: DataFrame) -> np.ndarray:
         if sums:
             yield lines(list(sums.values()), list(sums))
 
-    size = len(model.phases) + 2
-    matrix = np.zeros((size, size))
+    matrix = np.zeros((FOLDS * size, size))
     for row in labelled.mapInArrow(partial, schema).repartition("line").mapInArrow(added, schema).collect():
         matrix[row.line] = row.sums
-    return matrix
+    return matrix.reshape(FOLDS, size, size)
 
 
 def rising(positions: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,9 +163,9 @@ def fit_quality(
 ) -> QualityModel:
     """Fits a model to ``labels`` (``doc_id`` and ``label``, 0 or 1) of documents with known statistics.
 
-    Statistics are scaled by their mean and deviation over all documents.  A fifth of the labelled
-    documents, by a hash of their id, is kept aside for calibration.  Null labels are ignored;
-    without any labels every score is 0.5.
+    Statistics are scaled by their mean and deviation over all documents.  Labelled documents are
+    dealt to folds by a hash of their id.  Null labels are ignored; without any labels every score
+    is 0.5.
     """
     moments = statistics.select(
         *[f(name).alias(f"{name}_{kind}") for name in STATISTICS for kind, f in (("m", F.mean), ("s", F.stddev_pop))]
@@ -171,11 +179,23 @@ def fit_quality(
     labelled = statistics.join(
         labels.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", F.col("label").cast("double")), "doc_id"
     )
-    aside = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    sums = _normal_equations(model, labelled.where(~aside))
-    count = max(1.0, sums[-2, -2])
-    model.weights = np.linalg.solve(sums[:-1, :-1] / count + ridge / features * np.eye(features + 1), sums[:-1, -1] / count)
-    raw = model._apply(statistics, lambda raw: np.round(raw, 3)).join(labelled.where(aside).select("doc_id", "label"), "doc_id")
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int"))
+
+    def solved(sums: np.ndarray) -> np.ndarray:
+        count = max(1.0, sums[-2, -2])
+        return np.linalg.solve(sums[:-1, :-1] / count + ridge / features * np.eye(features + 1), sums[:-1, -1] / count)
+
+    sums = _normal_equations(model, labelled)
+    total = sums.sum(axis=0)
+    model.weights, model.discerning = solved(total), bool(0 < total[-1, -1] < total[-2, -2])
+    others = np.column_stack([solved(total - own) for own in sums])
+
+    def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = (model.features(batch) @ others)[np.arange(batch.num_rows), batch["fold"].to_numpy()]
+            yield pa.RecordBatch.from_arrays([pa.array(np.round(raw, 3)), batch["label"]], names=["score", "label"])
+
+    raw = labelled.mapInArrow(unseen, "score double, label double")
     steps = raw.groupBy("score").agg(F.count("*").alias("n"), F.sum("label").alias("ones")).orderBy("score").collect()
     if steps:  # a contrary label at either end keeps scores off 0 and 1
         at = np.array([steps[0].score - 1e-3, *(s.score for s in steps), steps[-1].score + 1e-3])

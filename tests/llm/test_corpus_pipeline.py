@@ -28,3 +28,11 @@ def test_one_row_of_each_text_is_kept(spark, scratch):
     kept = corpus_pipeline.distinct_documents(spark, _documents(spark, texts), scratch)
     assert kept.columns == [field.split()[0] for field in DOCUMENTS.split(", ")]
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "a  b"), (1, "c"), (2, "d"), (4, "e")]
+
+
+def test_documents_stay_without_labels_to_learn_from(spark, scratch, make_text):
+    docs = _documents(spark, [(k, make_text(k, 50)) for k in range(20)])
+    for labels in ([], [(3, 1, 0)]):
+        folder = os.path.join(scratch, str(len(labels)))
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(os.path.join(folder, "labels.parquet"))
+        assert corpus_pipeline.good_documents(spark, docs, folder).count() == 20
