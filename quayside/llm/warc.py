@@ -65,13 +65,6 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     ``page_id`` is written in full, and the others as revisits of it.  Null pages are empty
     payloads; rows without a ``page_id`` are left out.  The result lists the files that count.
     """
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            payloads = [(t.as_py() or "").encode() for t in batch["html"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], pa.array(map(payload_digest, payloads))], names=["page_id", "digest"]
-            )
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, done = None, []
         for batch in batches:
@@ -96,12 +89,16 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     spark = pages.sparkSession
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(target)
-    pages = pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), "url", "html")
-    found = written(pages.select("page_id", "html").mapInArrow(digests, "page_id long, digest string").distinct(), "digests")
+    pages = pages.where("page_id IS NOT NULL").select(
+        F.col("page_id").cast("long"), "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest")
+    )
+    found = written(pages.select("page_id", "digest").distinct(), "digests")
     shared = found.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Only pages that repeat an earlier payload are listed.  While the list is short, Spark sends it to the pages.
-    revisits = written(found.join(shared, "digest").where("page_id != first").select("page_id", "first"), "revisits")
-    return written(pages.join(revisits, "page_id", "left").select("page_id", "url", "html", "first").mapInArrow(write, FILES), "archives")
+    # Only pages that repeat an earlier payload are listed, with its digest, as an id may come with other payloads too.
+    # While the list is short, Spark sends it to the pages.
+    revisits = written(found.join(shared, "digest").where("page_id != first").select("page_id", "digest", "first"), "revisits")
+    listed = pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "first")
+    return written(listed.mapInArrow(write, FILES), "archives")
 
 
 def _next_record(file, offset: int, header: bytes | None = None) -> tuple[int, int] | None:

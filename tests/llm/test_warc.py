@@ -23,3 +23,12 @@ def test_round_trip_with_records_inside_pages(spark):
     with pytest.raises(DamagedArchive):
         read_archives(files.selectExpr("path", "bytes - 5 AS bytes"))
     assert read_archives(write_archives(pages.limit(0), fresh_folder(spark, "archives"))).count() == 0
+
+
+def test_every_payload_of_a_repeated_id_is_archived(spark):
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "u", "other"), (3, "u", "other")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    records = read_archives(write_archives(pages, fresh_folder(spark, "archives"))).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in records) == [
+        (1, 0, b"same"), (2, 0, b"other"), (2, 1, b""), (3, 2, b""),
+    ]
