@@ -234,6 +234,19 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, bucket_rows: int = B
     return copies.union(sorted_ranges).union(_counted_strings(texts, contents.join(large, "bucket", "left_semi"), length))
 
 
+def _keyed(texts: DataFrame) -> DataFrame:
+    """``doc_id, text, key``: the key is the ``doc_id``, or a hash of id and text if the id has different texts."""
+    several = written(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    hashed = texts.join(several, "doc_id", "left_semi").select("doc_id", F.xxhash64("text").alias("hash"))
+    mixed = written(
+        hashed.groupBy("doc_id").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b")
+        .select("doc_id", F.lit(True).alias("mixed")),
+        "mixed-ids",
+    )
+    key = F.when(F.col("mixed"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return texts.join(mixed, "doc_id", "left").select("doc_id", "text", key.alias("key"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every document with a ``doc_id``.
 
@@ -243,8 +256,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket_rows: int = BUC
     of its own with the same text.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = _keyed(texts)
+    found = repeated_ranges(texts.select(F.col("key").alias("doc_id"), "text"), length, bucket_rows)
     ranges = written(
-        repeated_ranges(texts, length, bucket_rows).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")), "ranges"
+        found.groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("ranges")), "ranges"
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,6 +281,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket_rows: int = BUC
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    return texts.join(ranges, "doc_id", "left").mapInArrow(
+    return texts.join(ranges, "key", "left").select("doc_id", "text", "ranges").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -37,3 +37,10 @@ def test_equals_brute_force(spark, make_text, length, bucket_rows):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs.repartition(3), length, bucket_rows).collect()}
     assert got == dict(enumerate(_plain([(t or "").encode() for t in texts], length)))
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_different_texts_of_an_id_keep_their_own_bytes(spark, make_text):
+    shared, other = make_text(1, 80), make_text(2, 80)
+    docs = spark.createDataFrame([(1, shared), (1, other), (2, shared)], "doc_id long, text string")
+    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in remove_repeats(docs).collect())
+    assert kept == [(1, ""), (1, other), (2, "")]
