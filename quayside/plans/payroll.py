@@ -36,4 +36,4 @@ def close_months(spark: SparkSession, root: str, payroll_rows: str, months: list
     books.add_payroll(kept, spark.read.parquet(payroll_rows).where(F.struct("ano", "mes").isin(*wanted)), months)
     for year, month in months:
         books.close_month(kept, PoolTables(spark, root), year, month, as_of)
-    return kept.payroll.read_parts([month_index(*month) for month in months])
+    return kept.payroll.read([month_index(*month) for month in months])

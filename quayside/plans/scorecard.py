@@ -21,16 +21,15 @@ Y, M = DEFAULT_REPORT_YEAR, DEFAULT_REPORT_MONTH
 def _tables(spark: SparkSession, root: str, current_table: str | None) -> PoolTables:
     if current_table is None:
         return PoolTables(spark, root)
-    return PoolTables(spark, root, current_ocorrencia=streams.occurrence_table(spark, current_table).read())
+    return PoolTables(spark, root, current_ocorrencia=streams.OccurrenceTable(spark, current_table).published())
 
 
 def worker_scorecard(spark: SparkSession, root: str, year: int = Y, month: int = M,
                      as_of: dt.date = DEFAULT_AS_OF, current_table: str | None = None) -> DataFrame:
     """Monthly scorecard of every active worker.
 
-    ``current_table`` names a maintained current-occurrence table (kept by
-    the occurrence stream or upsert); with it the occurrence log is not
-    reduced again.
+    ``current_table`` is the folder of a current-occurrence table whose state
+    was published; with it the occurrence log is not reduced again.
     """
     return sc.worker_scorecard(_tables(spark, root, current_table), year, month, as_of)
 
@@ -130,7 +129,7 @@ def scorecard_all_months(spark: SparkSession, root: str, first: tuple[int, int]
     """
     table = scorecards.scorecard_table(spark, source_folder(spark, folder, "scorecards", root))
     scorecards.backfill(table, _tables(spark, root, current_table), first, last, as_of)
-    return table.read_parts(range(month_index(*first), month_index(*last) + 1))
+    return table.read(range(month_index(*first), month_index(*last) + 1))
 
 
 def no_show_rate_by_worker_month(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,

@@ -49,8 +49,8 @@ def occurrence_stream_upsert(spark: SparkSession, root: str, folder: str | None
 
 
 def occurrence_current_state(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Upsert the occurrence log into the current-occurrence table and return the table."""
+    """Upsert the occurrence log into the current-occurrence table and publish its state."""
     source = table_path(root, "ocorrencia")
-    table = upserts.occurrence_table(spark, source_folder(spark, folder, "occurrence_current_state", source))
-    upserts.upsert_occurrences(table, PoolTables(spark, root).ocorrencia)
-    return table.read()
+    table = upserts.OccurrenceTable(spark, source_folder(spark, folder, "occurrence_current_state", source))
+    table.add(PoolTables(spark, root).ocorrencia)
+    return table.publish()

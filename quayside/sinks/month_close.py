@@ -1,8 +1,8 @@
 """Month close: a month's attendance, scorecard and payroll indicators, each stored by month.
 
-Every table has one partition per month and is rewritten one month at a time.  Each step commits
-on its own and replaces what an earlier run of the same month left, so that a close can be
-repeated, also after a stop at any point, and closes of different months never meet.
+Every table is written one month at a time.  Each step commits on its own and replaces what an
+earlier run of the same month left, so that a close can be repeated, also after a stop at any point,
+and leaves other months as they are.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from quayside import schemas
 from quayside.functions.expressions import col_month_index, month_first_day, month_index, month_last_day
 from quayside.operators.attendance import attendance_of_tables
 from quayside.sinks.attendance import log_run, run_log_table
+from quayside.sinks.catalog import CatalogTable, MonthlyTable
 from quayside.sinks.payroll import with_indicators
-from quayside.sinks.scorecards import backfill, month_partition, scorecard_table
-from quayside.sinks.stored import PART, StoredTable
+from quayside.sinks.scorecards import backfill, row_month, scorecard_table
 
 PAYROLL = T.StructType(
     [T.StructField("matricula", T.LongType()), T.StructField("mes", T.IntegerType()), T.StructField("ano", T.IntegerType())]
@@ -32,39 +32,35 @@ PAYROLL = T.StructType(
 class Books:
     """The stored tables that a month close keeps."""
 
-    attendance: StoredTable
-    scorecards: StoredTable
-    payroll: StoredTable
-    log: StoredTable
+    attendance: MonthlyTable
+    scorecards: MonthlyTable
+    payroll: MonthlyTable
+    log: CatalogTable
 
 
 def open_books(spark: SparkSession, folder: str) -> Books:
     """The tables in ``folder``, created if absent."""
-    books = Books(
-        StoredTable(spark, f"{folder}/attendance", schemas.ATTENDANCE_ROW,
-                    partition=lambda rows: rows.withColumn(PART, col_month_index(F.col("data")).cast("long"))),
+    return Books(
+        MonthlyTable(spark, f"{folder}/attendance", schemas.ATTENDANCE_ROW, col_month_index(F.col("data"))),
         scorecard_table(spark, f"{folder}/scorecards"),
-        StoredTable(spark, f"{folder}/payroll", PAYROLL, partition=month_partition),
+        MonthlyTable(spark, f"{folder}/payroll", PAYROLL, row_month()),
         run_log_table(spark, f"{folder}/runs"),
     )
-    books.attendance.create()
-    books.payroll.create()
-    return books
 
 
 def add_payroll(books: Books, rows: DataFrame, months: list[tuple[int, int]]) -> None:
     """Store the payroll rows of ``months``; indicator columns that ``rows`` lacks are NULL."""
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
              for f in PAYROLL.fields]
-    books.payroll.replace_parts(rows.select(*typed), [month_index(*month) for month in months])
+    books.payroll.write(rows.select(*typed), [month_index(*month) for month in months])
 
 
 def close_month(books: Books, tables, year: int, month: int, as_of: dt.date) -> None:
     """Store the month's attendance and scorecard, log the run and fill the month's payroll rows."""
     index = month_index(year, month)
     days = month_first_day(year, month), month_last_day(year, month)
-    books.attendance.replace_parts(attendance_of_tables(tables, *days), [index])
+    books.attendance.write(attendance_of_tables(tables, *days), [index])
     backfill(books.scorecards, tables, (year, month), (year, month), as_of)
     log_run(books.log, year, month)
-    filled = with_indicators(books.payroll.read_parts([index]), books.scorecards.read_parts([index]), year, month)
-    books.payroll.replace_parts(filled, [index])
+    filled = with_indicators(books.payroll.read([index]), books.scorecards.read([index]), year, month)
+    books.payroll.write(filled, [index])

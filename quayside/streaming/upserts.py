@@ -1,20 +1,15 @@
 """Structured Streaming jobs that keep keyed result tables up to date.
 
-Each job reads a table as a file stream, turns every micro-batch into
-keyed rows (a count delta or a set of occurrence versions) and merges
-them into a :class:`~quayside.sinks.stored.StoredTable` with
-``foreachBatch``:
+Each job reads a table as a file stream and turns every micro-batch into keyed rows: partial counts
+or occurrence versions.  The rows are only ever appended, so that a batch costs what it holds and
+never what is stored already, and they are combined on reading:
 
 * progress lives in the stream's checkpoint folder;
-* a merge rewrites only the partitions (months or key buckets) that the
-  batch touches;
-* every merge is committed together with its ``checkpoint#batch_id``
-  token, so a batch that Spark replays after a restart (because the
-  checkpoint missed the end of a batch whose merge did commit) is
-  skipped: no row is lost or counted twice.
-
-Late rows need no watermark: a slot settled weeks late updates the row
-of its own month through the same merge, however old that month is.
+* partial counts carry their batch, and readers count each batch once.  A batch that Spark replays
+  after a restart adds the same rows again, which changes nothing;
+* occurrence versions need no such mark, since copies of a version are equal.
+
+Late rows need no watermark: a slot settled weeks late adds to its own month, however old.
 """
 
 from __future__ import annotations
@@ -27,23 +22,20 @@ from pyspark.sql import types as T
 
 from quayside import schemas
 from quayside.config import RULES, PoolRules
-from quayside.functions.expressions import col_month_index
 from quayside.operators import rotation as rot
 from quayside.operators.monthly import hours_by_worker_month
 from quayside.operators.occurrences import current_occurrences
-from quayside.sinks.stored import PART, StoredTable
+from quayside.sinks.catalog import CatalogTable, MonthlyTable
 
-HOURS = T.StructType([
+_BATCH = T.StructField("batch", T.StringType())
+HOURS_PARTS = T.StructType([
     T.StructField("matricula", T.LongType()), T.StructField("ano", T.IntegerType()),
-    T.StructField("mes", T.IntegerType()), T.StructField("slots", T.LongType()),
-    T.StructField("horas", T.LongType()),
+    T.StructField("mes", T.IntegerType()), T.StructField("slots", T.LongType()), _BATCH,
 ])
-DEMAND = T.StructType([
+DEMAND_PARTS = T.StructType([
     T.StructField("dia", T.DateType()), T.StructField("periodo", T.IntegerType()),
-    T.StructField("cambio", T.IntegerType()), T.StructField("vagas", T.LongType()),
+    T.StructField("cambio", T.IntegerType()), T.StructField("vagas", T.LongType()), _BATCH,
 ])
-# Hash buckets of the current-occurrence table; a merge rewrites the buckets its ids fall in.
-OCCURRENCE_BUCKETS = 64
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -70,111 +62,108 @@ def _folder_and_name(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def run_merging_stream(stream: DataFrame, table: StoredTable, prepare: Callable[[DataFrame], DataFrame],
-                       combine: Callable[[DataFrame, DataFrame], DataFrame], checkpoint: str) -> None:
-    """Merge every micro-batch of ``stream`` into ``table`` until the input available now is consumed."""
+def run_appending_stream(stream: DataFrame, table: CatalogTable, prepare: Callable[[DataFrame], DataFrame],
+                         checkpoint: str) -> None:
+    """Append what ``prepare`` makes of every micro-batch to ``table``, until the input available now is consumed."""
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch), combine, batch=f"{checkpoint}#{batch_id}")
+    def append_batch(rows: DataFrame, batch_id: int) -> None:
+        table.append(prepare(rows).withColumn("batch", F.lit(f"{checkpoint}#{batch_id}")))
 
-    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-# --- hours per worker and month -----------------------------------------------------------------
+def _each_batch_once(parts: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """``count`` summed by ``keys``, the rows of a replayed batch counting once."""
+    # Dealt by the keys alone, both aggregates run without another shuffle.
+    once = parts.repartition(*keys).groupBy(*keys, "batch").agg(F.max(count).alias(count))
+    return once.groupBy(*keys).agg(F.sum(count).cast("long").alias(count))
 
 
-def _month_part(year: str, month: str) -> Callable[[DataFrame], DataFrame]:
-    def tag(df: DataFrame) -> DataFrame:
-        return df.withColumn(PART, (F.col(year) * 12 + F.col(month) - 1).cast("long"))
-    return tag
+# --- hours per worker and month -----------------------------------------------------------------
 
 
-def hours_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored hours table at ``path``, partitioned by month."""
-    table = StoredTable(spark, path, HOURS, partition=_month_part("ano", "mes"))
-    table.create()
-    return table
+class RunningHours:
+    """Slots and hours per worker and month, added up from the batches stored at ``path``."""
 
+    def __init__(self, spark: SparkSession, path: str, rules: PoolRules = RULES):
+        self.parts, self.rules = CatalogTable(spark, path, HOURS_PARTS), rules
 
-def add_hours(stored: DataFrame, delta: DataFrame, rules: PoolRules = RULES) -> DataFrame:
-    """Stored hours plus a delta of slot counts, per worker and month."""
-    summed = stored.select("matricula", "ano", "mes", "slots").unionByName(
-        delta.select("matricula", "ano", "mes", "slots")
-    ).groupBy("matricula", "ano", "mes").agg(F.sum("slots").alias("slots"))
-    return summed.select("matricula", "ano", "mes", "slots",
-                         (F.col("slots") * rules.hours_per_slot).cast("long").alias("horas"))
+    def read(self) -> DataFrame:
+        slots = _each_batch_once(self.parts.read(), ["matricula", "ano", "mes"], "slots")
+        return slots.withColumn("horas", (F.col("slots") * self.rules.hours_per_slot).cast("long"))
 
 
 def slot_stream_hours(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                      max_files: int | None = None) -> StoredTable:
+                      max_files: int | None = None) -> RunningHours:
     """Keep running slots and hours per worker and month from a stream of settled slots."""
-    table = hours_table(spark, table_path)
-    run_merging_stream(file_stream(spark, source, schemas.REQFUNCAO, max_files), table,
-                       hours_by_worker_month, add_hours, checkpoint)
+    table = RunningHours(spark, table_path)
+    run_appending_stream(file_stream(spark, source, schemas.REQFUNCAO, max_files), table.parts,
+                         hours_by_worker_month, checkpoint)
     return table
 
 
 # --- live demand per day, shift and list --------------------------------------------------------
 
 
-def demand_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored vacancies table at ``path``, partitioned by the month of the day."""
-    def tag(df: DataFrame) -> DataFrame:
-        return df.withColumn(PART, col_month_index(F.col("dia")).cast("long"))
-    table = StoredTable(spark, path, DEMAND, partition=tag)
-    table.create()
-    return table
+class LiveDemand:
+    """Vacancies per day, shift and list (NULL list is its own key), added up from the batches at ``path``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.parts = CatalogTable(spark, path, DEMAND_PARTS)
 
-def add_demand(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Stored vacancies plus a delta, per day, shift and list (NULL list is its own key)."""
-    return stored.unionByName(delta).groupBy("dia", "periodo", "cambio").agg(
-        F.sum("vagas").cast("long").alias("vagas")
-    )
+    def read(self) -> DataFrame:
+        return _each_batch_once(self.parts.read(), ["dia", "periodo", "cambio"], "vagas")
 
 
 def request_stream_demand(spark: SparkSession, source: str, requisicao: DataFrame, funcao: DataFrame,
                           table_path: str, checkpoint: str, categories: Iterable[int] | None = None,
-                          max_files: int | None = None) -> StoredTable:
+                          max_files: int | None = None) -> LiveDemand:
     """Keep vacancies per day, shift and list from a stream of job slots and the complete request table."""
-    table = demand_table(spark, table_path)
+    table = LiveDemand(spark, table_path)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return rot.demand_calendar(rot.calendar_slots(requisicao, batch, funcao, categories))
 
-    run_merging_stream(file_stream(spark, source, schemas.REQFUNCAO, max_files), table, prepare, add_demand,
-                       checkpoint)
+    run_appending_stream(file_stream(spark, source, schemas.REQFUNCAO, max_files), table.parts, prepare, checkpoint)
     return table
 
 
 # --- current state of every occurrence ----------------------------------------------------------
 
 
-def occurrence_table(spark: SparkSession, path: str, buckets: int = OCCURRENCE_BUCKETS) -> StoredTable:
-    """The stored current-occurrence table at ``path``, partitioned by hash bucket of the id."""
-    def tag(df: DataFrame) -> DataFrame:
-        return df.withColumn(PART, F.pmod(F.xxhash64("ocorrencia"), F.lit(buckets)).cast("long"))
-    table = StoredTable(spark, path, schemas.OCORRENCIA, partition=tag)
-    table.create()
-    return table
+class OccurrenceTable:
+    """The current state of every occurrence, from the versions stored at ``path``.
 
+    :meth:`publish` stores the state as it is now, for jobs that read it many times.
+    """
 
-def latest_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Stored current rows and arriving versions reduced to the latest recorded version per id."""
-    return current_occurrences(stored.unionByName(versions.select(*stored.columns)))
+    def __init__(self, spark: SparkSession, path: str):
+        self.versions = CatalogTable(spark, f"{path}/versions", schemas.OCORRENCIA)
+        self.state = MonthlyTable(spark, f"{path}/state", schemas.OCORRENCIA, F.lit(0))
 
+    def read(self) -> DataFrame:
+        """The latest recorded version of every occurrence."""
+        return current_occurrences(self.versions.read())
 
-def upsert_occurrences(table: StoredTable, versions: DataFrame, batch: str | None = None) -> StoredTable:
-    """Merge occurrence versions into the current-occurrence table; the latest ``registrado`` wins."""
-    table.merge(versions, latest_versions, batch=batch)
-    return table
+    def add(self, versions: DataFrame) -> None:
+        """Append the versions that aren't stored yet."""
+        self.versions.append(versions.join(self.versions.read(), ["ocorrencia", "registrado"], "left_anti"))
+
+    def publish(self) -> DataFrame:
+        """Store the current state and return it."""
+        self.state.write(self.read(), [0])
+        return self.published()
+
+    def published(self) -> DataFrame:
+        """The state as last published."""
+        return self.state.read()
 
 
 def occurrence_stream_upsert(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                             max_files: int | None = None) -> StoredTable:
+                             max_files: int | None = None) -> OccurrenceTable:
     """Keep the current-occurrence table up to date from a stream of occurrence versions."""
-    table = occurrence_table(spark, table_path)
-    run_merging_stream(file_stream(spark, source, schemas.OCORRENCIA, max_files), table,
-                       lambda batch: batch, latest_versions, checkpoint)
+    table = OccurrenceTable(spark, table_path)
+    run_appending_stream(file_stream(spark, source, schemas.OCORRENCIA, max_files), table.versions,
+                         lambda batch: batch, checkpoint)
     return table

@@ -22,6 +22,29 @@ def test_matches_plain_sql(spark, data_root, name, folder):
     assert_matches(getattr(rotation, name)(spark, root), root, plain_sql(name))
 
 
+def test_turn_pointer_of_lists_with_demand(spark):
+    day, other = dt.date(2015, 10, 1), dt.date(2015, 10, 2)
+    demand = spark.createDataFrame([(1, 3), (2, 1), (4, 2), (None, 5)], "cambio int, vagas long")
+    pointers = spark.createDataFrame([
+        (day, 1, 1, 1, 70, 700), (day, 1, 1, 1, 70, 700),  # stored twice
+        (day, 1, 2, 1, None, 800),
+        (day, 1, 3, 1, 90, 900),                           # its list has no demand
+        (day, 1, None, 1, 10, 100),                        # no list, though slots without a list are open
+        (day, 1, 2, 2, 81, 801), (day, 2, 1, 1, 71, 701), (other, 1, 1, 1, 72, 702),  # another round, shift and day
+        (None, 1, 1, 1, 73, 703), (day, None, 1, 1, 74, 704), (day, 1, 1, None, 75, 705),
+    ], "data date, parede int, cambio int, chamada int, numero int, matricula long")
+    got = rot.turn_pointer(pointers, demand, day, 1).collect()
+    assert sorted(map(tuple, got)) == [(1, 70, 700), (1, 70, 700), (2, None, 800)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_turn_pointers_of_a_roll_call_are_those_of_the_calendar(spark, data_root, folder):
+    root, day = f"{data_root}/{folder}", dt.date(2015, 10, 1)
+    calendar = rotation.turn_pointer_calendar(spark, root).where((F.col("data") == F.lit(day)) & (F.col("parede") == 1))
+    want = sorted(map(tuple, calendar.select("cambio", "numero", "matricula").collect()))
+    assert want and sorted(map(tuple, rotation.turn_pointer(spark, root, day, 1).collect())) == want
+
+
 def test_ranking_does_not_depend_on_block_size(spark):
     rows = [(1, n, m) for n, m in [(5, 20), (5, 10), (7, 30), (7, 30), (9000, 1), (12, 40), (3, 50)]]
     rows += [(2, 4, 60), (2, 1, 70)]

@@ -44,8 +44,8 @@ def test_rerunning_one_month_leaves_the_others(spark, sf001, scratch):
     table = scorecards.scorecard_table(spark, scratch + "/cards")
     tables = PoolTables(spark, sf001)
     scorecards.backfill(table, tables, (2015, 1), (2015, 3), dt.date(2015, 10, 26))
-    before = {r.segment for r in table.entries() if r.action == "replace"}
+    files = lambda month: sorted(table.read([2015 * 12 + month - 1]).inputFiles())
+    before = {m: files(m) for m in (1, 2, 3)}
     scorecards.backfill(table, tables, (2015, 2), (2015, 2), dt.date(2015, 10, 26))
-    last = table.entries()[-1]
-    assert list(last.parts) == [2015 * 12 + 1] and last.segment not in before
+    assert (files(1), files(3)) == (before[1], before[3]) and not set(files(2)) & set(before[2])
     assert table.read().groupBy("mes").count().count() == 3

@@ -41,15 +41,17 @@ def test_hours_stream_resumes_after_a_stop(spark, sf001, scratch):
     spark.read.parquet(*files[2:]).write.parquet(f"{source}/b")
     table = upserts.slot_stream_hours(spark, f"{source}/*", table_path, checkpoint, max_files=1)
     _same(table.read(), analytics.hours_by_worker_month(spark, sf001))
-    assert len([e for e in table.entries() if e.batch]) >= 2
+    assert table.parts.read().select("batch").distinct().count() >= 2
 
 
-def test_replayed_batch_is_skipped(spark, sf001, scratch):
-    table = upserts.hours_table(spark, f"{scratch}/hours")
+def test_replayed_batch_counts_once(spark, sf001, scratch):
+    table = upserts.RunningHours(spark, f"{scratch}/hours")
     delta = analytics.hours_by_worker_month(spark, sf001)
-    assert table.merge(delta, upserts.add_hours, batch="ckpt#0")
-    assert not table.merge(delta, upserts.add_hours, batch="ckpt#0")
+    for _ in range(2):
+        table.parts.append(delta.withColumn("batch", F.lit("ckpt#0")))
     _same(table.read(), delta)
+    table.parts.append(delta.withColumn("batch", F.lit("ckpt#1")))
+    _same(table.read(), delta.withColumns({"slots": F.col("slots") * 2, "horas": F.col("horas") * 2}))
 
 
 def test_occurrence_upsert_in_any_order_and_twice(spark, sf001, scratch):
@@ -57,8 +59,10 @@ def test_occurrence_upsert_in_any_order_and_twice(spark, sf001, scratch):
     source = _shuffled_files(spark, t.ocorrencia, f"{scratch}/versions", parts=4)
     table_path = f"{scratch}/current"
     upserts.occurrence_stream_upsert(spark, source, table_path, f"{scratch}/ckpt", max_files=1)
-    table = upserts.occurrence_table(spark, table_path)
-    upserts.upsert_occurrences(table, spark.read.schema(schemas.OCORRENCIA).parquet(source))
+    table = upserts.OccurrenceTable(spark, table_path)
+    stored = table.versions.read().count()
+    table.add(spark.read.schema(schemas.OCORRENCIA).parquet(source))
+    assert table.versions.read().count() == stored
     _same(table.read(), analytics.occurrence_current_state(spark, sf001))
 
 
