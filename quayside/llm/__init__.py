@@ -15,5 +15,6 @@ driver and all executors must share.
 * ``pieces``        SentencePiece encoding and decoding
 * ``neighbours``    nearest vectors by inner product
 * ``warc``          web archives, written and read with verified record boundaries
+* ``sharding``      shuffled shards of equal size, computable from row numbers
 * ``jobs``          one runnable job of ``(spark, folder of tables)`` for each of these
 """

@@ -12,6 +12,7 @@ from quayside.llm.pieces import decode_documents, encode_documents
 from quayside.llm.quality import document_statistics, fit_quality
 from quayside.llm.repeats import remove_repeats
 from quayside.llm.secret_scan import KINDS, ScanLedger
+from quayside.llm.sharding import sharded
 from quayside.llm.simhash import near_duplicates
 from quayside.llm.storage import fresh_folder, written
 from quayside.llm.token_files import read_token_files, write_token_files
@@ -100,3 +101,12 @@ def secrets_found(spark: SparkSession, root: str, folder: str | None = None) ->
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed.cast("binary"), 256).alias("base_sha256"), listed.alias("spans"),
     )
+
+
+def shuffled_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:
+    """The shard and slot of every document after a reproducible shuffle into shards of equal row counts."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, root, "documents").select(
+        "doc_id", (F.length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharded(docs, ["doc_id", "text_crc32"], shards).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
