@@ -17,5 +17,6 @@ driver and all executors must share.
 * ``warc``          web archives, written and read with verified record boundaries
 * ``sharding``      shuffled shards of equal size, computable from row numbers
 * ``spelling``      spelling variants of words, by letter counts
+* ``phrases``       phrases of words that belong together
 * ``jobs``          one runnable job of ``(spark, folder of tables)`` for each of these
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.llm.exact_dedup import DigestIndex
 from quayside.llm.neighbours import nearest
 from quayside.llm.packing import pack_documents
+from quayside.llm.phrases import collocations
 from quayside.llm.pieces import decode_documents, encode_documents
 from quayside.llm.quality import document_statistics, fit_quality
 from quayside.llm.repeats import remove_repeats
@@ -110,3 +111,8 @@ def shuffled_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFra
         "doc_id", (F.length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharded(docs, ["doc_id", "text_crc32"], shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 firmest phrases of every language in the documents."""
+    return collocations(_table(spark, root, "documents"), most=2000)
