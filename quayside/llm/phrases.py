@@ -34,7 +34,8 @@ _END = b"\xff"  # no UTF-8 text holds this byte
 _HASHED = 1 << 62
 _FILTER_WORDS = 1 << 21
 _TEXTS = 500
-_SEQUENCE = 4_000_000
+_SEQUENCE = 2_000_000
+_ROW = 500
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -162,8 +163,9 @@ def count_pairs(first: np.ndarray, second: np.ndarray, ranked: int, side: int =
     of ``side`` x ``side`` with ``dense`` or more pairs are counted by address, all others by sorting.
     """
     hashed = np.unique(np.concatenate([first[first >= ranked], second[second >= ranked]]))
-    width = ranked + len(hashed)
-    x, y = (np.where(v < ranked, v, ranked + np.searchsorted(hashed, v)) if len(hashed) else v for v in (first, second))
+    width = ranked + len(hashed)  # fits 32 bits, as a count is of a few million pairs
+    x, y = (np.where(v < ranked, v, ranked + np.searchsorted(hashed, v)).astype(np.int32) if len(hashed) else v.astype(np.int32)
+            for v in (first, second))
     across = width // side + 1
     tile = x // side * across + y // side
     found = []
@@ -173,7 +175,7 @@ def count_pairs(first: np.ndarray, second: np.ndarray, ranked: int, side: int =
         cells = np.flatnonzero(counts)
         found.append((full // across * side + cells // side, full % across * side + cells % side, counts[cells]))
         x, y, tile = x[~inside], y[~inside], tile[~inside]
-    keys, counts = np.unique(x * width + y, return_counts=True)
+    keys, counts = np.unique(x.astype(np.int64) * width + y, return_counts=True)
     found.append((keys // width, keys % width, counts))
     x, y, counts = (np.concatenate(c) for c in zip(*found))
     if len(hashed):
@@ -184,26 +186,26 @@ def count_pairs(first: np.ndarray, second: np.ndarray, ranked: int, side: int =
 def _pair_counter(levels: list, ranked: int):
     """Counts neighbours in the stored sequences after each of ``levels`` has replaced pairs by their numbers."""
 
-    def count(parts: list[np.ndarray]) -> pa.RecordBatch:
+    def count(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         sequence = np.concatenate(parts)
-        first, second = sequence[:-1], sequence[1:]
-        both = (first >= 0) & (second >= 0)
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in count_pairs(first[both], second[both], ranked)], names=["a", "b", "f"])
+        parts.clear()
+        both = (sequence[:-1] >= 0) & (sequence[1:] >= 0)
+        found = count_pairs(sequence[:-1][both], sequence[1:][both], ranked)
+        for at in range(0, len(found[0]), 50_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 50_000], pa.int64()) for c in found], names=["a", "b", "f"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, gathered = [], 0
+        parts: list[np.ndarray] = []
         for batch in batches:
-            for numbers in batch["numbers"]:
-                sequence = np.frombuffer(numbers.as_buffer(), np.int64)
+            for at in range(0, batch.num_rows, _TEXTS):
+                sequence = np.frombuffer(b"".join(batch["numbers"].slice(at, _TEXTS).to_pylist()), np.int64)
                 for level in levels:
                     sequence = level.value.sequence(sequence)
                 parts += [sequence, np.array([-1])]
-                gathered += len(sequence)
-                if gathered >= _SEQUENCE:
-                    yield count(parts)
-                    parts, gathered = [], 0
+                if sum(map(len, parts)) >= _SEQUENCE:
+                    yield from count(parts)
         if parts:
-            yield count(parts)
+            yield from count(parts)
 
     return run
 
@@ -275,7 +277,12 @@ def collocations(docs: DataFrame, least: int = 30, covered_percent: int = 80, mo
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _texts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([known.value.sequence(lang, text).tobytes()], pa.binary())], names=["numbers"])
+            # Rows end where no phrase can continue, and are short, since tasks read thousands at once.
+            numbers = np.append(known.value.sequence(lang, text), -1)
+            ends = np.flatnonzero(numbers < 0) + 1
+            ends = np.unique(ends[np.searchsorted(ends, np.minimum(np.arange(_ROW, len(numbers) + _ROW, _ROW), len(numbers)))])
+            rows = [part.tobytes() for part in np.split(numbers, ends[:-1])]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["numbers"])
 
     sequences = written(texts.mapInArrow(encode, "numbers binary"), "numbered-texts")
     units = words.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "f", F.col("f").alias("first_f"),
