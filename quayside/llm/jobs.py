@@ -93,8 +93,11 @@ def pieces_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secrets_found(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Secrets in every document, counted by kind, with their spans and a digest of these."""
-    ledger = ScanLedger(spark, fresh_folder(spark, "secrets", folder))
+    """Secrets in every document, counted by kind, with their spans and a digest of these.
+
+    ``folder`` keeps the ledger of what was scanned; with the same folder a later run scans only new texts.
+    """
+    ledger = ScanLedger(spark, folder or fresh_folder(spark, "secrets"))
     found = ledger.scan(_table(spark, root, "documents"))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")

@@ -29,3 +29,11 @@ def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
 
 def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
+
+
+def reading_tasks(total_bytes: int, task_bytes: int = 1 << 26, most: int = 20_000) -> int:
+    """How many tasks should read files of that size together.
+
+    Spark sees only the short list of files or blocks, so it would read them all in one task.
+    """
+    return max(1, min(most, -(-total_bytes // task_bytes)))

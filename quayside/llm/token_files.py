@@ -2,8 +2,9 @@
 
 A file is a series of independent Zstandard frames, followed by the seek table of the public
 Zstandard seekable format: a skippable frame with the compressed size, the size and the XXH64
-checksum (low 32 bits) of every frame.  Any Zstandard reader can read the whole file, and a reader
-of single documents decompresses only their frames.
+checksum (low 32 bits) of every frame.  Another skippable frame before it holds the first and last
+document id of every frame, as signed 64-bit integers.  Any Zstandard reader can read the whole
+file, and a reader of single documents decompresses only frames whose ids span them.
 
 A frame holds whole documents in ascending order of id: their number as an unsigned 32-bit
 integer, their ids as signed 64-bit integers, their lengths and then all their token ids as
@@ -20,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import child, filesystem, written
+from quayside.llm.storage import child, filesystem, reading_tasks, written
 from quayside.llm.tokens import vocabulary_file, word_encoder
 
-_SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
+_SKIPPABLE, _SEEKABLE, _SPANS = 0x184D2A5E, 0x8F92EAB1, 0x184D2A50
 _TEXTS = 1024
 #: Bytes of token ids after which a frame ends, and of compressed frames after which a file ends.
 FRAME_BYTES, FILE_BYTES = 1 << 20, 1 << 28
@@ -45,7 +46,7 @@ class FrameWriter:
         files, inner = filesystem(path)
         self.path, self.out = path, files.open_output_stream(inner, compression=None)
         self.compress = zstandard.ZstdCompressor(level=-3).compress
-        self.frame_bytes, self.sizes = frame_bytes, []
+        self.frame_bytes, self.sizes, self.spans = frame_bytes, [], []
         self.docs: list[int] = []
         self.ids: list[bytes] = []
         self.waiting = self.bytes = self.n_docs = self.tokens = 0
@@ -70,12 +71,15 @@ class FrameWriter:
         frame = self.compress(raw)
         self.out.write(frame)
         self.sizes.append((len(frame), len(raw), xxh64_intdigest(raw) & 0xFFFFFFFF))
+        self.spans += [self.docs[0], self.docs[-1]]
         self.docs, self.ids, self.waiting, self.bytes = [], [], 0, self.bytes + len(frame)
 
     def close(self) -> tuple[str, int, int, int, int]:
         """Ends the file; its row of the manifest."""
         if self.docs:
             self._end_frame()
+        spans = np.array(self.spans, "<i8").tobytes()
+        self.out.write(np.array([_SPANS, len(spans)], "<u4").tobytes() + spans)
         table = np.array(self.sizes, "<u4").tobytes()
         footer = np.array([len(self.sizes)], "<u4").tobytes() + b"\x80" + np.array([_SEEKABLE], "<u4").tobytes()
         self.out.write(np.array([_SKIPPABLE, len(table) + len(footer)], "<u4").tobytes() + table + footer)
@@ -86,8 +90,8 @@ class FrameWriter:
 def read_frames(path: str, wanted: Iterable[int] | None = None) -> Iterator[tuple[np.ndarray, list[bytes]]]:
     """Documents of a file, frame by frame: their ids and their token ids.
 
-    With ``wanted``, a sorted list of document ids, only frames that may hold one of them are
-    decompressed, found by bisection over the frames' first documents.
+    With ``wanted``, a sorted list of document ids, only frames whose first and last document
+    enclose one of them are decompressed, each once.
     """
     import zstandard
     from xxhash import xxh64_intdigest
@@ -116,27 +120,14 @@ def read_frames(path: str, wanted: Iterable[int] | None = None) -> Iterator[tupl
         if wanted is None:
             yield from map(frame, range(count))
             return
-        seen: dict[int, tuple[np.ndarray, list[bytes]]] = {}
-
-        def known(k: int) -> tuple[np.ndarray, list[bytes]]:
-            if k not in seen:
-                seen.clear()  # one frame at a time is enough for sorted requests
-                seen[k] = frame(k)
-            return seen[k]
-
-        for doc in wanted:
-            low, high = 0, count - 1
-            while low < high:  # the first frame whose last document is not before the wanted one
-                middle = (low + high) // 2
-                low, high = (middle + 1, high) if known(middle)[0][-1] < doc else (low, middle)
-            while low < count:
-                docs, ids = known(low)
-                hits = np.flatnonzero(docs == doc)
-                if len(hits):
-                    yield docs[hits], [ids[k] for k in hits]
-                if docs[-1] > doc:
-                    break
-                low += 1
+        spans = np.frombuffer(file.read_at(16 * count, size - 17 - 28 * count), "<i8").reshape(-1, 2)
+        asked = np.unique(np.fromiter(wanted, np.int64))
+        first, after = np.searchsorted(asked, spans[:, 0]), np.searchsorted(asked, spans[:, 1], "right")
+        for k in np.flatnonzero(first < after).tolist():
+            docs, ids = frame(k)
+            hits = np.flatnonzero(np.isin(docs, asked[first[k] : after[k]]))
+            if len(hits):
+                yield docs[hits], [ids[hit] for hit in hits]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
@@ -196,4 +187,5 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     before = Window.orderBy("first_doc", "last_doc", "path").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("start"))  # a row per file
-    return files.repartition("path").mapInArrow(run, TOKENS)
+    tasks = reading_tasks(4 * (manifest.agg(F.sum("tokens")).first()[0] or 0))
+    return files.repartition(tasks, "path").mapInArrow(run, TOKENS)

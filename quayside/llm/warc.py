@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.storage import child, filesystem, written
+from quayside.llm.storage import child, filesystem, reading_tasks, written
 
 MAGIC = b"WARC/1.1\r\n"
 _RECORD_ID = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FILE_BYTES = 1 << 30
 _HEADER_BYTES = 1 << 16
+_FIELDS = re.compile(rb"WARC/1\.1\r\n([!-9;-~]+:[^\r\n]*\r\n)*[^\r\n]*\r?")
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.IGNORECASE)
 
 FILES = "path string, bytes long, records long"
@@ -104,7 +105,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
 def _next_record(file, offset: int, header: bytes | None = None) -> tuple[int, int] | None:
     """Where the body of a candidate record starts and where its successor would; None if it is no record."""
     header = file.read_at(_HEADER_BYTES, offset) if header is None else header
-    end = header.find(b"\r\n\r\n")
+    # A header longer than what was read, as one with a very long address, is read on while it looks like one.
+    while (end := header.find(b"\r\n\r\n")) < 0 and _FIELDS.fullmatch(header) and (more := file.read_at(len(header), offset + len(header))):
+        header += more
     length = _LENGTH.search(header, 0, end + 2) if end >= 0 and header.startswith(MAGIC) else None
     return (offset + end + 4, offset + end + 4 + int(length[1]) + 4) if length else None
 
@@ -148,7 +151,8 @@ def read_archives(files: DataFrame, block_bytes: int = 1 << 24) -> DataFrame:
     blocks = files.where("bytes > 0").select(
         "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(block_bytes).cast("long"))).alias("start"), "bytes"
     ).select("path", "start", F.least(F.col("start") + block_bytes, "bytes").alias("end"))
-    jumps = written(blocks.repartition("path", "start").mapInArrow(scan, "path string, at long, to long"), "jumps")
+    tasks = reading_tasks(files.agg(F.sum("bytes")).first()[0] or 0, 4 * block_bytes)
+    jumps = written(blocks.repartition(tasks, "path", "start").mapInArrow(scan, "path string, at long, to long"), "jumps")
     reached = written(files.where("bytes > 0").select("path", F.lit(0).cast("long").alias("at")), "entries")
     while jumps.limit(1).count():  # after k rounds, entries within 2^k blocks of the start are known
         ahead = jumps.select("path", F.col("at").alias("to"), F.col("to").alias("further"))
@@ -158,7 +162,7 @@ def read_archives(files: DataFrame, block_bytes: int = 1 << 24) -> DataFrame:
     if broken := ends.select("path").limit(3).collect():
         raise DamagedArchive(f"records don't lead to the end of {', '.join(r.path for r in broken)}")
     entries = reached.join(files, "path").where("at < bytes").select("path", "at", "bytes")
-    return entries.repartition("path", "at").mapInArrow(fetch, RECORDS)
+    return entries.repartition(tasks, "path", "at").mapInArrow(fetch, RECORDS)
 
 
 def _records(path: str, at: int, end: int) -> Iterator[pa.RecordBatch]:

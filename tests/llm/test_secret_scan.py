@@ -59,3 +59,18 @@ def test_redact_repeated_rows_and_versions(spark, scratch):
     docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string")
     clean = redact(docs, ScanLedger(spark, scratch).scan(docs))
     assert sorted(r.text for r in clean.collect()) == ["a [secret]", "a [secret]", "longer [secret] end", "no token"]
+
+
+def test_a_second_run_on_a_folder_scans_only_new_texts(spark, scratch):
+    from quayside.llm.jobs import secrets_found
+
+    write = lambda rows: spark.createDataFrame(rows, "doc_id long, text string").write.mode("append").parquet(f"{scratch}/in/documents.parquet")
+    write([(1, f"x {KEY}"), (2, "clean")])
+    first = secrets_found(spark, f"{scratch}/in", f"{scratch}/ledger").collect()
+    ledger = ScanLedger(spark, f"{scratch}/ledger").path
+    files = set(spark.read.parquet(ledger).where("content IS NOT NULL").inputFiles())
+    write([(3, f"new {KEY}")])
+    second = {r.doc_id: r for r in secrets_found(spark, f"{scratch}/in", f"{scratch}/ledger").collect()}
+    assert [second[r.doc_id] for r in first] == first and second[3].n_access == 1
+    added = spark.read.parquet(*(set(spark.read.parquet(ledger).inputFiles()) - files))
+    assert added.count() == 1

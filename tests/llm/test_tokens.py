@@ -82,6 +82,8 @@ def test_single_documents_and_damage(spark, scratch):
     path = writer.close()[0]
     found = {int(d): x for docs, ids in read_frames(path, [0, 1, 2, 31, 59, 99]) for d, x in zip(docs, ids)}
     assert found == {doc: content[doc] for doc in (1, 31, 59)}
+    opened = [len(docs) for docs, _ in read_frames(path, [31, 31])]
+    assert opened == [1] and list(read_frames(path, [-5, 400])) == []
     import io
 
     import zstandard

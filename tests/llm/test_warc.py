@@ -32,3 +32,21 @@ def test_every_payload_of_a_repeated_id_is_archived(spark):
     assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")) for r in records) == [
         (1, 0, b"same"), (2, 0, b"other"), (2, 1, b""), (3, 2, b""),
     ]
+
+
+def test_a_very_long_address_is_read_back(spark):
+    long_url = "http://a.b/" + "é" * 70_000
+    rows = [(1, "u", "one"), (2, long_url, "two\r\nWARC/1.1\r\n" * 9), (3, "u", "three")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    files = write_archives(pages, fresh_folder(spark, "archives"))
+    for block in (5000, 1 << 20):
+        records = sorted(read_archives(files, block).collect())
+        assert [bytes(r.payload).decode() for r in records] == [r[2] for r in rows]
+        assert len(records[1].target_uri) == len("http://a.b/") + 6 * 70_000
+
+
+def test_many_blocks_are_read_by_many_tasks(spark):
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "repeat(CAST(id AS STRING), 500) AS html")
+    files = write_archives(pages, fresh_folder(spark, "archives"))
+    read = read_archives(files, 4096)
+    assert read.rdd.getNumPartitions() > 10 and read.count() == 300
