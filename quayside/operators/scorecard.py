@@ -395,17 +395,24 @@ def scorecard_months(tables, first: int, last: int, as_of: dt.date, rules: PoolR
     grid = active_workers(tables.trabalhador).select(
         "matricula", "nome", "categoria", F.explode(wanted).alias("mi")
     )
+    joined = grid.join(monthly_facts(tables, first, last, as_of, rules), ["matricula", "mi"], "left")
+    return card_rows(joined, tables, first, last, rules)
+
+
+def card_rows(workers: DataFrame, tables, first: int, last: int, rules: PoolRules = RULES) -> DataFrame:
+    """Scorecard rows from workers and months (``mi``) joined with their :func:`monthly_facts`.
+
+    Other columns of ``workers`` come first in the result.
+    """
     class_totals = (
         _safety_class_spans(tables.curso, tables.curso_turma, first, last, rules)
         .select(F.explode("span").alias("mi"))
         .groupBy("mi")
         .agg(F.count(F.lit(1)).alias("classes"))
     )
-    joined = (
-        grid.join(monthly_facts(tables, first, last, as_of, rules), ["matricula", "mi"], "left")
-        .join(_functions_per_category(tables.funcao), "categoria", "left")
-        .join(class_totals, "mi", "left")
-    )
+    known = {"matricula", "nome", "categoria", "mi", "q", "e", *COUNT_INDICATORS}
+    others = [c for c in workers.columns if c not in known]
+    joined = workers.join(_functions_per_category(tables.funcao), "categoria", "left").join(class_totals, "mi", "left")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in COUNT_INDICATORS}
     capacitacao = truncated_percentage(F.coalesce(F.col("q"), F.lit(0)), F.col("functions"))
     safety = F.when(
@@ -417,6 +424,7 @@ def scorecard_months(tables, first: int, last: int, as_of: dt.date, rules: PoolR
         "cursossegtrabalho": safety.cast("decimal(19,4)"),
     }
     return joined.select(
+        *others,
         index_year(F.col("mi")).alias("ano"),
         index_month(F.col("mi")).alias("mes"),
         "matricula", "nome", "categoria",

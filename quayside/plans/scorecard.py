@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULT_AS_OF, DEFAULT_REPORT_MONTH, DEFAULT_REPORT_YEAR, DEFAULT_SPAN_FIRST, DEFAULT_SPAN_LAST
 from quayside.functions.expressions import month_index
+from quayside.operators import as_known
 from quayside.operators import scorecard as sc
 from quayside.operators.occurrences import current_occurrences, occurrences_in_period as _in_period
 from quayside.session import source_folder
@@ -136,3 +137,13 @@ def no_show_rate_by_worker_month(spark: SparkSession, root: str, first: tuple[in
                                  last: tuple[int, int] = DEFAULT_SPAN_LAST) -> DataFrame:
     """Active workers' months with a no-show: engagements, no-shows and no-shows per 100 engagements."""
     return sc.no_show_rates(PoolTables(spark, root), month_index(*first), month_index(*last))
+
+
+def scorecard_as_known(spark: SparkSession, root: str, pairs: list[tuple[int, int, dt.date]] | None = None) -> DataFrame:
+    """Monthly scorecards as they stood at later dates, to explain what was paid and reported then.
+
+    ``pairs`` has (year, month, date); by default every month of the span with the first day of
+    every later month.
+    """
+    pairs = as_known.later_dates(DEFAULT_SPAN_FIRST, DEFAULT_SPAN_LAST) if pairs is None else pairs
+    return as_known.scorecard_as_known(PoolTables(spark, root), pairs)

@@ -20,6 +20,9 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 TRABALHADOR = _struct(("matricula", _L), ("nome", _S), ("categoria", _I), ("efetivo", _I), ("excluido", _I))
+TRABALHADOR_HISTORICO = _struct(
+    ("matricula", _L), ("desde", _D), ("registrado", _TS), ("categoria", _I), ("efetivo", _I), ("excluido", _I),
+)
 REQUISICAO = _struct(("requisicao", _L), ("dia", _D), ("periodo", _I), ("cancelado", _I))
 REQFUNCAO = _struct(
     ("cfuncao", _L), ("requisicao", _L), ("funcao", _L), ("matricula", _L),
@@ -76,6 +79,7 @@ SCORECARD_MONTHLY = _struct(
 
 TABLES: dict[str, T.StructType] = {
     "trabalhador": TRABALHADOR,
+    "trabalhador_historico": TRABALHADOR_HISTORICO,
     "requisicao": REQUISICAO,
     "reqfuncao": REQFUNCAO,
     "funcao": FUNCAO,
