@@ -41,7 +41,8 @@ class CatalogTable:
                 spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """All rows, with those that streams and other sessions have added."""
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
