@@ -102,3 +102,28 @@ def no_show_audit(reqfuncao: DataFrame, requisicao: DataFrame, frequencia: DataF
         .filter((F.col("present") == 1) == (F.col("no_shows") > 0))
         .select("cfuncao", *shift, "present", "no_shows")
     )
+
+
+def changed_months(earlier: DataFrame, later: DataFrame, requisicao: DataFrame) -> DataFrame:
+    """Months with slots that were added, removed or changed between two loads of the slot table.
+
+    Both loads are reduced to a digest for each slot in one shuffle, and only slots whose digests
+    differ are joined with their request, for its month.  Copies of a slot and the order of rows
+    don't matter.  Slots of requests not on file have NULL ``ano`` and ``mes``.  Columns: ``ano, mes,
+    added, removed, changed``.
+    """
+    def digests(load: DataFrame, name: str) -> DataFrame:
+        # A digest of all columns; nulls are named, since a hash skips them.
+        values = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in sorted(earlier.columns)]
+        return load.select("cfuncao", F.struct(F.sha2(F.concat_ws("|", *values), 256).alias("digest"), "requisicao").alias(name))
+
+    both = digests(earlier, "old").unionByName(digests(later, "new"), allowMissingColumns=True)
+    slots = both.groupBy("cfuncao").agg(F.max("old").alias("old"), F.max("new").alias("new")).filter(~F.col("old.digest").eqNullSafe(F.col("new.digest")))
+    months = requisicao.select("requisicao", F.year("dia").alias("ano"), F.month("dia").alias("mes"))
+    return (
+        slots.withColumn("requisicao", F.coalesce("new.requisicao", "old.requisicao"))
+        .join(months, "requisicao", "left")
+        .groupBy("ano", "mes")
+        .agg(F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
+             F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull()).alias("changed"))
+    )

@@ -11,16 +11,20 @@ sketches instead of shuffling values.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import RULES, PoolRules
 from quayside.functions.expressions import (
     col_month_index,
+    day_difference,
     index_month,
     index_year,
     month_index,
     settled_month_index,
+    ts_ntz,
 )
 from quayside.operators.scorecard import active_workers
 
@@ -148,3 +152,48 @@ def safety_class_roster(curso: DataFrame, curso_turma: DataFrame, curso_turma_al
         F.coalesce(F.col("workers"), F.lit(0)).alias("workers"),
     )
 
+
+
+def management_totals(trabalhador: DataFrame, reqfuncao: DataFrame, requisicao: DataFrame, first: int, last: int) -> DataFrame:
+    """Engagements and distinct workers by category, function and month, with all subtotals.
+
+    Engagements follow the scorecard's rules for month indices ``first..last``.  They are first
+    counted per worker, function and month, so that only these counts are repeated for the eight
+    groupings.  A flag is 1 where its dimension is totalled.
+    """
+    live = requisicao.filter(F.col("cancelado") == 0).select("requisicao")
+    counted = (
+        reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull())
+        .select("requisicao", "matricula", "funcao", settled_month_index(F.col("calculado")).alias("mi"))
+        .filter(F.col("mi").between(first, last))
+        .join(live, "requisicao")
+        .groupBy("matricula", "funcao", "mi").agg(F.count(F.lit(1)).alias("n"))
+        .join(active_workers(trabalhador).select("matricula", "categoria"), "matricula")
+    )
+    flag = {c: F.grouping(c).cast("int") for c in ("categoria", "funcao", "mi")}
+    return counted.cube("categoria", "funcao", "mi").agg(
+        flag["categoria"].alias("all_categories"), flag["funcao"].alias("all_functions"), flag["mi"].alias("all_months"),
+        F.sum("n").alias("engagements"), F.count_distinct("matricula").alias("workers"),
+    ).select("categoria", "funcao", *_year_month(), "all_categories", "all_functions", "all_months", "engagements", "workers")
+
+
+def accident_rates(reqfuncao: DataFrame, requisicao: DataFrame, current: DataFrame, as_of: dt.date, rules: PoolRules = RULES) -> DataFrame:
+    """Accidents and days lost per million hours worked, by function and month of the request's day.
+
+    ``current`` has the current occurrences; days of open ones run to ``as_of``.  An accident counts
+    where its slot was worked, whoever it names.
+    """
+    live = requisicao.filter(F.col("cancelado") == 0).select("requisicao", col_month_index(F.col("dia")).alias("mi"))
+    slots = (
+        reqfuncao.filter(F.col("matricula").isNotNull()).select("cfuncao", "requisicao", "funcao")
+        .join(live, "requisicao").select("cfuncao", "funcao", "mi").distinct()
+    )
+    days = F.greatest(day_difference(F.col("inicio"), F.coalesce("termino", ts_ntz(as_of))), F.lit(0))
+    accidents = current.filter((F.col("grupo") == rules.accident_group) & F.col("cfuncao").isNotNull()).groupBy("cfuncao").agg(
+        F.count(F.lit(1)).alias("accidents"), F.sum(days).alias("lost_days"))
+    sums = slots.join(accidents, "cfuncao", "left").groupBy("funcao", "mi").agg(
+        (F.count(F.lit(1)) * rules.hours_per_slot).alias("horas"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("accidents", "lost_days")])
+    rate = lambda c: F.col(c) * F.lit(1e6) / F.col("horas")
+    return sums.select("funcao", *_year_month(), "horas", "accidents", "lost_days",
+                       rate("accidents").alias("accident_rate"), rate("lost_days").alias("severity_rate"))

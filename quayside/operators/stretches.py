@@ -121,22 +121,47 @@ def blocked_engagements(reqfuncao: DataFrame, requisicao: DataFrame, absences: D
     )
 
 
-def back_to_back_shifts(reqfuncao: DataFrame, requisicao: DataFrame, rules: PoolRules = RULES) -> DataFrame:
-    """Stretches of two or more shifts that a worker was engaged for without a free shift in between.
+def worked_shifts(reqfuncao: DataFrame, requisicao: DataFrame, rules: PoolRules = RULES) -> DataFrame:
+    """Distinct shifts of each worker with a visible slot on an uncancelled request: ``matricula, shift``.
 
-    The last shift of a day is followed by the first of the next.  Columns: ``matricula,
-    first_dia, first_periodo, last_dia, last_periodo, shifts, horas``.
+    Shifts are numbered through the days: four a day, from 0 for the first of 1970-01-01.
     """
     a_day = rules.roll_calls_per_day
     requests = requisicao.filter((F.col("cancelado") == 0) & F.col("periodo").between(1, a_day)).select(
         "requisicao", (F.unix_date("dia") * a_day + F.col("periodo") - 1).alias("shift"))
-    worked = (
+    return (
         reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull())
         .select("requisicao", "matricula")
         .join(requests, "requisicao", "inner")
         .select("matricula", "shift")
         .distinct()
     )
+
+
+def rolling_hours_check(reqfuncao: DataFrame, requisicao: DataFrame, limit: int = 44, days: int = 7,
+                        rules: PoolRules = RULES) -> DataFrame:
+    """Days on which a worker's hours over the last ``days`` days are above ``limit``.
+
+    Only days with work are listed, and days without work count as days.  Columns: ``matricula, dia, horas``.
+    """
+    by_day = worked_shifts(reqfuncao, requisicao, rules).groupBy(
+        "matricula", F.floor(F.col("shift") / rules.roll_calls_per_day).cast("int").alias("day")).agg(F.count(F.lit(1)).alias("shifts"))
+    last_days = Window.partitionBy("matricula").orderBy("day").rangeBetween(1 - days, 0)
+    return (
+        by_day.withColumn("horas", F.sum("shifts").over(last_days) * rules.hours_per_slot)
+        .filter(F.col("horas") > limit)
+        .select("matricula", F.date_from_unix_date("day").alias("dia"), "horas")
+    )
+
+
+def back_to_back_shifts(reqfuncao: DataFrame, requisicao: DataFrame, rules: PoolRules = RULES) -> DataFrame:
+    """Stretches of two or more shifts that a worker was engaged for without a free shift in between.
+
+    The last shift of a day is followed by the first of the next.  Columns: ``matricula,
+    first_dia, first_periodo, last_dia, last_periodo, shifts, horas``.
+    """
+    a_day = rules.roll_calls_per_day
+    worked = worked_shifts(reqfuncao, requisicao, rules)
     # Shifts in a row rise as fast as their row numbers, so the difference stays the same.
     place = F.row_number().over(Window.partitionBy("matricula").orderBy("shift"))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULT_AS_OF, DEFAULT_SPAN_FIRST, DEFAULT_SPAN_LAST
+from quayside.functions.expressions import month_index
 from quayside.operators import checks, monthly
 from quayside.operators.occurrences import current_occurrences, open_occurrences_as_of as _open
 from quayside.sources import PoolTables
@@ -100,3 +101,23 @@ def no_show_audit(spark: SparkSession, root: str) -> DataFrame:
     t = PoolTables(spark, root)
     current = current_occurrences(t.ocorrencia, ("matricula", "grupo", "cfuncao"))
     return checks.no_show_audit(t.reqfuncao, t.requisicao, t.frequencia, current)
+
+
+def management_totals(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,
+                      last: tuple[int, int] = DEFAULT_SPAN_LAST) -> DataFrame:
+    """Engagements and distinct workers by category, function and month, with all subtotals."""
+    t = PoolTables(spark, root)
+    return monthly.management_totals(t.trabalhador, t.reqfuncao, t.requisicao, month_index(*first), month_index(*last))
+
+
+def accident_rates(spark: SparkSession, root: str, as_of: dt.date = dt.date(2015, 12, 31)) -> DataFrame:
+    """Accidents and days lost per million hours worked, by function and month."""
+    t = PoolTables(spark, root)
+    current = current_occurrences(t.ocorrencia, ("grupo", "cfuncao", "inicio", "termino"))
+    return monthly.accident_rates(t.reqfuncao, t.requisicao, current, as_of)
+
+
+def changed_months(spark: SparkSession, earlier: str | DataFrame, later: str | DataFrame, requisicao: DataFrame) -> DataFrame:
+    """Months whose job slots differ between two loads, given as Parquet paths or DataFrames."""
+    loads = [spark.read.parquet(load) if isinstance(load, str) else load for load in (earlier, later)]
+    return checks.changed_months(*loads, requisicao)

@@ -34,3 +34,9 @@ def back_to_back_shifts(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of shifts that a worker was engaged for without a free shift in between."""
     t = PoolTables(spark, root)
     return stretches.back_to_back_shifts(t.reqfuncao, t.requisicao)
+
+
+def rolling_hours_check(spark: SparkSession, root: str, limit: int = 44, days: int = 7) -> DataFrame:
+    """Fatigue check: workers with more than ``limit`` hours in any ``days`` days in a row."""
+    t = PoolTables(spark, root)
+    return stretches.rolling_hours_check(t.reqfuncao, t.requisicao, limit, days)

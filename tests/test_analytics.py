@@ -9,6 +9,7 @@ EXACT_JOBS = [
     "hours_by_worker_month", "function_demand_by_month", "late_settled_slots", "occurrences_by_group_month",
     "safety_class_roster", "open_occurrences_as_of", "occurrence_current_state", "orphan_occurrence_slots",
     "orphan_slot_requests", "list_number_ties", "pointer_consistency_check", "double_booking_check",
+    "management_totals", "accident_rates",
 ]
 
 
