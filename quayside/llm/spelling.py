@@ -191,7 +191,7 @@ def _route(trees: dict[tuple[int, int], Cells]):
     return run
 
 
-def _searches(batches: Iterator[pa.RecordBatch], most: int = 200_000) -> Iterator[tuple[int, int, list[str], list[str]]]:
+def _searches(batches: Iterator[pa.RecordBatch], most: int = 400_000) -> Iterator[tuple[int, int, list[str], list[str]]]:
     """Each cell's words with those that seek in it, ``most`` at a time; a cell's own words come first."""
     cell, own, seeking = None, [], []
     for batch in batches:
@@ -232,7 +232,7 @@ def _pairs(words: np.ndarray, near: np.ndarray, found: list, both_ways: int) ->
         yield pa.RecordBatch.from_arrays([pa.array(left, pa.string()), pa.array(right, pa.string())], names=["word", "near"])
 
 
-def near_words(words: DataFrame, cell_words: int = 60_000, sample: int = 20_000, most_cells: int = 4096) -> DataFrame:
+def near_words(words: DataFrame, cell_words: int = 150_000, sample: int = 20_000, most_cells: int = 4096) -> DataFrame:
     """``word, near``: every ordered pair of different words one letter apart.
 
     ``words`` has distinct, non-empty ``word`` of Latin letters.  A tree of more than ``cell_words``
