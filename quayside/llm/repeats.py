@@ -11,13 +11,17 @@ removed.  Such strings are found by sorting suffixes, one bucket at a time:
    line up, so that every ``COVER``-th position covers all of them.  Suffixes at these positions
    are ranked first.  Any other suffix is compared by the rank at the next covered position and
    the few bytes around, never by all its bytes, which bounds memory to a block of segments.
-4. A passage that very many texts quote gives a bucket with too many segments for one task.  Its
-   strings are counted by digest instead, with sums in each task before the shuffle.
+4. A passage that very many texts quote gives a bucket with too many segments for one task.  Such
+   a bucket is split: start positions are dealt to narrower runs, whose strings have a longer part
+   in common than the anchor, and segments that differ there go to different buckets.  Steps 2 and
+   3 then apply to the new buckets.  A run of one position has whole strings in common, so that
+   nothing is left to split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +35,10 @@ _BASE, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _POSITION = np.uint64((1 << 24) - 1)
 _CHUNK = 1 << 22
 _BLOCK_ROWS = 16_384
-#: Different segments of a bucket that one task sorts; strings of larger buckets are counted.
+#: Different segments of a bucket that one task sorts; larger buckets are split.
 BUCKET_ROWS = 4096
+#: Runs of start positions that a bucket is split into.
+_RUNS = 6
 
 SEGMENTS = "doc_id long, start long, anchor long, windows long, bucket long, content long"
 
@@ -144,26 +150,42 @@ def _sort_buckets(length: int):
     return run
 
 
-def _counted_strings(texts: DataFrame, contents: DataFrame, length: int) -> DataFrame:
-    """``doc_id, begin, end`` of the strings that occur more than once in segments of the same bucket."""
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_128_digest
-
-        for batch in batches:
-            for doc, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["wanted"]):
-                data = text.as_py().encode()
-                for one in wanted.as_py():
-                    begins = range(one["start"], one["start"] + one["windows"])
-                    digests = [xxh3_128_digest(data[at : at + length]) for at in begins]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(digests, pa.binary()), pa.array([doc] * len(begins), pa.int64()), pa.array(begins, pa.int64())],
-                        names=["string", "doc_id", "begin"],
-                    )
-
-    found = written(texts.join(_by_document(contents), "doc_id").mapInArrow(strings, "string binary, doc_id long, begin long"), "strings")
-    several = written(found.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
-    return found.join(several, "string").select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+def _split(rows: DataFrame, width: int, length: int) -> DataFrame:
+    """Deals segments to buckets of at most ``width`` start positions and all that their strings have in common."""
+    first = F.lit(length - ANCHOR) - F.col("anchor") + F.col("start")  # columns as in ``repeated_starts``
+    runs = rows.withColumn("first", first).withColumn("last", F.col("first") + F.col("windows") - 1).withColumn(
+        "run", F.explode(F.sequence(F.floor(F.col("first") / width), F.floor(F.col("last") / width)))
+    )
+    low, high = F.col("run") * width, F.col("run") * width + width - 1
+    begin, end = F.greatest("first", low) - F.col("first"), F.least("last", high) - F.col("first")
+    part = lambda at, size: F.substring("data", (at + 1).cast("int"), size.cast("int"))
+    return runs.select(
+        F.xxhash64("bucket", "run", part(high - F.col("first"), F.lit(length - width + 1))).alias("bucket"),
+        "doc_id", (F.col("start") + begin).alias("start"), "anchor", (end - begin + 1).alias("windows"),
+        part(begin, end - begin + length).alias("data"),
+    ).withColumn("content", F.xxhash64("data"))
+
+
+def _split_buckets(rows: DataFrame, length: int, bucket_rows: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Splits buckets until a task can sort each: ``doc_id, start, windows`` of copied segments, and segments to sort."""
+    copied, unclear, width = [], [], length - ANCHOR + 1
+    while width > 1 and not rows.isEmpty():
+        width = -(-width // _RUNS)
+        pieces = written(_split(rows, width, length), "split-segments")
+        contents = written(
+            pieces.groupBy("bucket", "content").agg(
+                F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "anchor", "windows", "data")).alias("one")
+            ),
+            "split-contents",
+        )
+        repeated = contents.where("n > 1").select("bucket", "content")
+        copied.append(pieces.join(repeated, ["bucket", "content"], "left_semi").select("doc_id", "start", "windows"))
+        sizes = written(contents.groupBy("bucket").count().where("count > 1"), "split-sizes")
+        fits = (F.col("count") <= bucket_rows) | F.lit(width == 1)
+        several = contents.join(sizes, "bucket").select("bucket", "one.*", fits.alias("fits"))
+        unclear.append(several.where("fits").drop("fits"))
+        rows = several.where("NOT fits").drop("fits")
+    return copied, unclear
 
 
 def _by_document(contents: DataFrame) -> DataFrame:
@@ -224,14 +246,22 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, bucket_rows: int = B
             )
 
     large = written(contents.groupBy("bucket").count().where(F.col("count") > bucket_rows).select("bucket"), "large-buckets")
-    unclear = texts.join(_by_document(contents.join(large, "bucket", "left_anti")), "doc_id").mapInArrow(
-        fetch, "bucket long, doc_id long, start long, anchor long, windows long, data binary"
-    )
+
+    def fetched(wanted: DataFrame) -> DataFrame:
+        return texts.join(_by_document(wanted), "doc_id").mapInArrow(
+            fetch, "bucket long, doc_id long, start long, anchor long, windows long, data binary"
+        )
+
+    unclear = fetched(contents.join(large, "bucket", "left_anti"))
+    if not large.isEmpty():
+        split = written(fetched(contents.join(large, "bucket", "left_semi")), "large-segments")
+        more_copied, more_unclear = _split_buckets(split, length, bucket_rows)
+        copied, unclear = reduce(DataFrame.union, more_copied, copied), reduce(DataFrame.union, more_unclear, unclear)
     sorted_ranges = unclear.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _sort_buckets(length), "doc_id long, begin long, end long"
     )
     copies = copied.select("doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("windows") - 1 + length).alias("end"))
-    return copies.union(sorted_ranges).union(_counted_strings(texts, contents.join(large, "bucket", "left_semi"), length))
+    return copies.union(sorted_ranges)
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
