@@ -48,5 +48,6 @@ DEFAULT_RANGE_LAST = dt.date(2015, 10, 31)
 DEFAULT_QUEUE_LIST = 1
 DEFAULT_QUEUE_FROM = 2000
 DEFAULT_VACANCIES = 5
+DEFAULT_LAST_KNOWN_DAY = dt.date(2015, 12, 3)
 DEFAULT_SPAN_FIRST = (2014, 1)
 DEFAULT_SPAN_LAST = (2015, 12)

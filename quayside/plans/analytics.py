@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import DEFAULT_AS_OF, DEFAULT_SPAN_FIRST, DEFAULT_SPAN_LAST
-from quayside.functions.expressions import month_index
+from quayside.functions.expressions import month_first_day, month_index, month_last_day, month_of_index
 from quayside.operators import checks, monthly
 from quayside.operators.occurrences import current_occurrences, open_occurrences_as_of as _open
+from quayside.operators.worker_file import worker_files
+from quayside.session import work_folder
+from quayside.sinks.engagement import EngagementSummaries
+from quayside.sinks.worker_files import store_worker_files
 from quayside.sources import PoolTables
 
 
@@ -41,6 +47,25 @@ def engaged_workers_approx(spark: SparkSession, root: str) -> DataFrame:
     return monthly.engaged_workers_approx(PoolTables(spark, root).reqfuncao)
 
 
+def month_spans(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[dt.date, dt.date]]:
+    """Every span from the first day of a month to the last day of the same or a later month."""
+    months = [month_of_index(m) for m in range(month_index(*first), month_index(*last) + 1)]
+    return [(month_first_day(*a), month_last_day(*b)) for k, a in enumerate(months) for b in months[k:]]
+
+
+def engaged_workers_any_range(spark: SparkSession, root: str, spans: Iterable[tuple[dt.date, dt.date]] | None = None,
+                              folder: str | None = None) -> DataFrame:
+    """Estimated distinct workers engaged in each span of days, by default all spans of whole months.
+
+    ``folder`` keeps the daily summaries: a later run with it reads only the slots of newer days.
+    """
+    t = PoolTables(spark, root)
+    summaries = EngagementSummaries(spark, folder or work_folder(spark, None, "engagement", uuid.uuid4().hex))
+    summaries.add_new_days(t.reqfuncao, t.requisicao)
+    spans = list(spans) if spans is not None else month_spans(DEFAULT_SPAN_FIRST, DEFAULT_SPAN_LAST)
+    return summaries.distinct_workers(spark.createDataFrame(spans, "first_day date, last_day date"))
+
+
 def hours_quantiles_approx(spark: SparkSession, root: str, first: tuple[int, int] = DEFAULT_SPAN_FIRST,
                            last: tuple[int, int] = DEFAULT_SPAN_LAST) -> DataFrame:
     """Approximate median and 90th percentile of monthly hours per category."""
@@ -121,3 +146,11 @@ def changed_months(spark: SparkSession, earlier: str | DataFrame, later: str | D
     """Months whose job slots differ between two loads, given as Parquet paths or DataFrames."""
     loads = [spark.read.parquet(load) if isinstance(load, str) else load for load in (earlier, later)]
     return checks.changed_months(*loads, requisicao)
+
+
+def worker_file_export(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Everything on file about each worker, stored so that one worker's record can be fetched alone.
+
+    ``table`` names the new catalog table; :func:`quayside.sinks.worker_files.worker_file` reads a record from it.
+    """
+    return store_worker_files(worker_files(PoolTables(spark, root)), table or f"worker_files_{uuid.uuid4().hex}")

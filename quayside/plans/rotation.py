@@ -6,9 +6,11 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.config import (
     DEFAULT_DEMAND_DAY,
+    DEFAULT_LAST_KNOWN_DAY,
     DEFAULT_POINTER_DAY,
     DEFAULT_QUEUE_FROM,
     DEFAULT_QUEUE_LIST,
@@ -20,7 +22,9 @@ from quayside.config import (
     DEFAULT_VACANCIES,
 )
 from quayside.functions.expressions import month_first_day, month_last_day
+from quayside.operators import forecast
 from quayside.operators import rotation as rot
+from quayside.session import work_folder
 from quayside.sources import PoolTables
 
 
@@ -104,3 +108,24 @@ def rotation_fairness(spark: SparkSession, root: str, first: tuple[int, int] = D
     slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories,
                                first=month_first_day(*first), last=month_last_day(*last))
     return rot.rotation_fairness(slots, t.cambios, first, last)
+
+
+def _stored_calendar(spark: SparkSession, root: str, last: dt.date | None, categories: Iterable[int] | None) -> DataFrame:
+    """The demand calendar up to ``last``, computed once: the forecast reads it several times."""
+    t = PoolTables(spark, root)
+    requests = t.requisicao if last is None else t.requisicao.where(F.col("dia") <= F.lit(last))
+    work_folder(spark)  # a local session without a checkpoint folder gets one
+    return rot.demand_calendar(rot.calendar_slots(requests, t.reqfuncao, t.funcao, categories)).checkpoint()
+
+
+def shift_demand_forecast(spark: SparkSession, root: str, last: dt.date = DEFAULT_LAST_KNOWN_DAY, days: int = 28,
+                          categories: Iterable[int] | None = None) -> DataFrame:
+    """Expected vacancies per list for every shift of the ``days`` after the last known day."""
+    return forecast.shift_demand_forecast(_stored_calendar(spark, root, last, categories), last, days)
+
+
+def shift_demand_forecast_errors(spark: SparkSession, root: str, last: dt.date = DEFAULT_LAST_KNOWN_DAY, days: int = 28,
+                                 categories: Iterable[int] | None = None) -> DataFrame:
+    """How far off the forecast was, per list, beside repeating the vacancies of ``days`` days before."""
+    demand = _stored_calendar(spark, root, None, categories)
+    return forecast.forecast_errors(forecast.shift_demand_forecast(demand, last, days), demand, days)
