@@ -18,7 +18,7 @@ def _nulls_first(entry):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_every_entry_once_and_in_order(spark, data_root, folder, capsys):
+def test_every_entry_once_and_in_order(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     table = f"worker_files_{folder.replace('.', '_')}"
     records = analytics.worker_file_export(spark, root, table).collect()
@@ -31,7 +31,15 @@ def test_every_entry_once_and_in_order(spark, data_root, folder, capsys):
             expected.setdefault(worker, []).append(tuple(entry))
         for r in records:
             assert [tuple(e) for e in r[name]] == sorted(expected.get(r.matricula, []), key=_nulls_first)
-    one = worker_file(spark, table, records[0].matricula)
-    assert one.collect()[0] == records[0]
-    one.explain("formatted")
+    assert worker_file(spark, table, records[0].matricula).collect()[0] == records[0]
+
+
+def test_one_bucket_is_read(spark, sf0001, capsys):
+    analytics.worker_file_export(spark, sf0001, "worker_files_bucketed")
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    spark.conf.set(setting, "false")  # plans then list the buckets that a scan selects
+    try:
+        worker_file(spark, "worker_files_bucketed", 1_000_000).explain("formatted")
+    finally:
+        spark.conf.unset(setting)
     assert "SelectedBucketsCount: 1 out of 8" in capsys.readouterr().out
