@@ -72,13 +72,13 @@ def missed_shift_alerts(spark: SparkSession, root: str, folder: str | None = Non
 
     def run() -> None:
         alerts.missed_shift_alerts(spark, table_path(root, "reqfuncao"), table_path(root, "frequencia"), t.requisicao, table,
-                                   f"{base}/closed", f"{base}/checkpoint", max_files)
+                                   f"{base}/waiting", f"{base}/closings", f"{base}/progress", max_files)
 
     run()
     if finished:
         last = max(filter(None, (t.requisicao.agg(F.max("dia")).first()[0], t.frequencia.agg(F.max("data")).first()[0])), default=None)
         if last is not None:
-            alerts.close_time(spark, f"{base}/closed", dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1))
+            alerts.close_time(spark, f"{base}/closings", dt.datetime.combine(last, dt.time()) + dt.timedelta(days=1))
             run()
     return table.read().distinct()
 
@@ -93,11 +93,12 @@ def long_absence_alerts(spark: SparkSession, root: str, days: int = 30, folder:
     table = CatalogTable(spark, f"{base}/alerts", alerts.ABSENCES)
 
     def run() -> None:
-        alerts.long_absence_alerts(spark, table_path(root, "ocorrencia"), t.grupo, table, f"{base}/closed", f"{base}/checkpoint", days, max_files)
+        alerts.long_absence_alerts(spark, table_path(root, "ocorrencia"), t.grupo, table, f"{base}/waiting", f"{base}/closings",
+                                   f"{base}/progress", days, max_files)
 
     run()
     last = t.ocorrencia.agg(F.max("registrado")).first()[0]
     if last is not None:
-        alerts.close_time(spark, f"{base}/closed", last + dt.timedelta(milliseconds=2))
+        alerts.close_time(spark, f"{base}/closings", last + dt.timedelta(microseconds=1))
     run()
     return table.read().distinct()

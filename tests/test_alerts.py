@@ -1,5 +1,6 @@
 """Alert streams against plain SQL over the whole tables, in one batch, in many, and with stops between."""
 
+import glob
 import os
 import shutil
 import time
@@ -32,6 +33,7 @@ def _arrive(df, time_column, cuts, folder):
 def test_small_batches_and_stops_change_nothing(spark, sf0001, scratch, name):
     root = f"{scratch}/pool"
     shutil.copytree(sf0001, root, ignore=lambda _, names: [n for n in names if n in ("reqfuncao.parquet", "frequencia.parquet", "ocorrencia.parquet")])
+    os.chmod(root, 0o755)  # the copy has the permissions of the tables' folder, which may be read-only
     t = PoolTables(spark, sf0001)
     days = t.requisicao.select("requisicao", F.col("dia").alias("_day"))
     slots = t.reqfuncao.join(days, "requisicao").select(*t.reqfuncao.columns, "_day")
@@ -44,3 +46,21 @@ def test_small_batches_and_stops_change_nothing(spark, sf0001, scratch, name):
         got = getattr(streams, name)(spark, root, folder=f"{scratch}/state", max_files=1, **options)
         assert got.count() > 0
     assert_matches(got, sf0001, plain_sql(name))
+
+
+@pytest.mark.parametrize("name", ["missed_shift_alerts", "long_absence_alerts"])
+def test_only_undecided_rows_wait_for_the_next_batch(spark, sf0001, scratch, name):
+    options = {"finished": False} if name == "missed_shift_alerts" else {}
+    getattr(streams, name)(spark, sf0001, folder=scratch, **options)
+    (waiting,) = glob.glob(f"{scratch}/{name}*/*/waiting")
+    last = spark.read.parquet(waiting).where("batch = 0")
+    t = PoolTables(spark, sf0001)
+    if name == "missed_shift_alerts":
+        engaged = t.reqfuncao.where("visualizaquadro = 1 AND matricula IS NOT NULL").join(
+            t.requisicao.where("cancelado = 0 AND periodo BETWEEN 1 AND 4"), "requisicao").agg(F.max("dia")).first()[0]
+        over = min(engaged, t.frequencia.agg(F.max("data")).first()[0])
+        assert last.agg(F.min("dia")).first()[0] == over
+    else:
+        assert 0 < last.count() < t.ocorrencia.count() / 10
+        assert last.where("inicio + INTERVAL 30 DAY < (SELECT max(registrado) FROM {log}) AND ocorrencia IS NOT NULL".format(
+            log=f"parquet.`{sf0001}/ocorrencia.parquet`")).count() == 0
