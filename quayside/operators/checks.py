@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import RULES, PoolRules
+from quayside.functions.spreading import deal, tasks_for
 
 
 def orphan_occurrence_slots(current: DataFrame, reqfuncao: DataFrame) -> DataFrame:
@@ -107,23 +108,27 @@ def no_show_audit(reqfuncao: DataFrame, requisicao: DataFrame, frequencia: DataF
 def changed_months(earlier: DataFrame, later: DataFrame, requisicao: DataFrame) -> DataFrame:
     """Months with slots that were added, removed or changed between two loads of the slot table.
 
-    Both loads are reduced to a digest for each slot in one shuffle, and only slots whose digests
-    differ are joined with their request, for its month.  Copies of a slot and the order of rows
+    Both loads are reduced to a 64-bit digest for each slot in one shuffle, and only slots whose
+    digests differ are joined with their request, for its month.  Copies of a slot and the order of rows
     don't matter.  Slots of requests not on file have NULL ``ano`` and ``mes``.  Columns: ``ano, mes,
     added, removed, changed``.
     """
-    def digests(load: DataFrame, name: str) -> DataFrame:
-        # A digest of all columns; nulls are named, since a hash skips them.
-        values = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in sorted(earlier.columns)]
-        return load.select("cfuncao", F.struct(F.sha2(F.concat_ws("|", *values), 256).alias("digest"), "requisicao").alias(name))
+    columns = sorted(earlier.columns)
 
-    both = digests(earlier, "old").unionByName(digests(later, "new"), allowMissingColumns=True)
-    slots = both.groupBy("cfuncao").agg(F.max("old").alias("old"), F.max("new").alias("new")).filter(~F.col("old.digest").eqNullSafe(F.col("new.digest")))
+    def digests(load: DataFrame, is_later: bool) -> DataFrame:
+        # A digest of all columns and of which are null, since a hash skips nulls.
+        digest = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+        return load.select("cfuncao", "requisicao", digest.alias("digest"), F.lit(is_later).alias("later"))
+
+    both = deal(digests(earlier, False).unionByName(digests(later, True)), 2 * tasks_for(later), "cfuncao")
+    new, old = F.col("later"), ~F.col("later")
+    slots = both.groupBy("cfuncao").agg(*[F.max(F.when(load, F.col(c))).alias(f"{name}_{c}") for name, load in (("old", old), ("new", new)) for c in (
+        "digest", "requisicao")]).filter(~F.col("old_digest").eqNullSafe(F.col("new_digest")))
     months = requisicao.select("requisicao", F.year("dia").alias("ano"), F.month("dia").alias("mes"))
     return (
-        slots.withColumn("requisicao", F.coalesce("new.requisicao", "old.requisicao"))
+        slots.withColumn("requisicao", F.coalesce("new_requisicao", "old_requisicao"))
         .join(months, "requisicao", "left")
         .groupBy("ano", "mes")
-        .agg(F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
-             F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull()).alias("changed"))
+        .agg(F.count_if(F.col("old_digest").isNull()).alias("added"), F.count_if(F.col("new_digest").isNull()).alias("removed"),
+             F.count_if(F.col("old_digest").isNotNull() & F.col("new_digest").isNotNull()).alias("changed"))
     )
