@@ -26,6 +26,7 @@ from quayside.functions.expressions import (
     settled_month_index,
     ts_ntz,
 )
+from quayside.functions.spreading import deal, tasks_for
 from quayside.operators.scorecard import active_workers
 
 
@@ -184,10 +185,9 @@ def accident_rates(reqfuncao: DataFrame, requisicao: DataFrame, current: DataFra
     where its slot was worked, whoever it names.
     """
     live = requisicao.filter(F.col("cancelado") == 0).select("requisicao", col_month_index(F.col("dia")).alias("mi"))
-    slots = (
-        reqfuncao.filter(F.col("matricula").isNotNull()).select("cfuncao", "requisicao", "funcao")
-        .join(live, "requisicao").select("cfuncao", "funcao", "mi").distinct()
-    )
+    tasks = tasks_for(reqfuncao)
+    held = deal(reqfuncao.filter(F.col("matricula").isNotNull()).select("cfuncao", "requisicao", "funcao"), tasks, "requisicao")
+    slots = deal(held.join(live, "requisicao").select("cfuncao", "funcao", "mi"), tasks, "cfuncao").distinct()
     days = F.greatest(day_difference(F.col("inicio"), F.coalesce("termino", ts_ntz(as_of))), F.lit(0))
     accidents = current.filter((F.col("grupo") == rules.accident_group) & F.col("cfuncao").isNotNull()).groupBy("cfuncao").agg(
         F.count(F.lit(1)).alias("accidents"), F.sum(days).alias("lost_days"))

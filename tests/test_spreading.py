@@ -14,6 +14,7 @@ def changed_months(spark, root):
 
 JOBS = [
     changed_months,
+    analytics.accident_rates,
 ]
 
 
