@@ -63,11 +63,11 @@ def double_bookings(reqfuncao: DataFrame, requisicao: DataFrame) -> DataFrame:
     live = requisicao.filter((F.col("cancelado") == 0) & F.col("periodo").isNotNull()).select(
         "requisicao", "dia", "periodo"
     )
+    tasks, shift = tasks_for(reqfuncao), ["matricula", "dia", "periodo"]
+    held = deal(reqfuncao.filter(F.col("matricula").isNotNull()).select("requisicao", "matricula", "cfuncao"), tasks, "requisicao")
     return (
-        reqfuncao.filter(F.col("matricula").isNotNull())
-        .select("requisicao", "matricula", "cfuncao")
-        .join(live, "requisicao", "inner")
-        .groupBy("matricula", "dia", "periodo")
+        deal(held.join(live, "requisicao", "inner").select(*shift, "cfuncao"), tasks, *shift)
+        .groupBy(*shift)
         .agg(F.count_distinct("cfuncao").alias("slots"))
         .filter(F.col("slots") >= 2)
     )

@@ -15,6 +15,7 @@ def changed_months(spark, root):
 JOBS = [
     changed_months,
     analytics.accident_rates,
+    analytics.double_booking_check,
 ]
 
 
