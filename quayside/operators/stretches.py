@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import RULES, PoolRules
 from quayside.functions.expressions import col_month_index, index_month, index_year, month_first_day, month_index, month_last_day, prune_to_months
+from quayside.functions.spreading import deal, tasks_for
 from quayside.operators.occurrences import current_occurrences
 from quayside.operators.rotation import list_places, listed_functions
 
@@ -106,16 +107,19 @@ def blocked_engagements(reqfuncao: DataFrame, requisicao: DataFrame, absences: D
     """Slots on uncancelled requests held by workers who were absent that day.
 
     The days on which an absence starts and ends don't count, since the worker may have worked
-    before or after.  Columns: ``cfuncao, matricula, funcao, dia, periodo, absences``.
+    before or after.  Slots meet the absences of their worker and month only.  Columns: ``cfuncao,
+    matricula, funcao, dia, periodo, absences``.
     """
-    requests = requisicao.filter(F.col("cancelado") == 0).select("requisicao", "dia", "periodo")
-    held = reqfuncao.filter(F.col("matricula").isNotNull()).select("cfuncao", "requisicao", "funcao", "matricula")
+    tasks, last = tasks_for(reqfuncao), requisicao.agg(F.max("dia")).first()[0]
+    until = F.least(F.coalesce("last_day", F.lit(last)), F.lit(last))
+    by_month = absences.filter(F.col("first_day") < until).withColumn(
+        "mi", F.explode(F.sequence(col_month_index(F.col("first_day")), col_month_index(until))))
+    requests = requisicao.filter(F.col("cancelado") == 0).select("requisicao", "dia", "periodo", col_month_index(F.col("dia")).alias("mi"))
+    held = deal(reqfuncao.filter(F.col("matricula").isNotNull()).select("cfuncao", "requisicao", "funcao", "matricula"), tasks, "requisicao")
     during = (F.col("dia") > F.col("first_day")) & (F.col("last_day").isNull() | (F.col("dia") < F.col("last_day")))
+    blocked = deal(held.join(requests, "requisicao", "inner"), tasks, "matricula", "mi").join(by_month, ["matricula", "mi"], "inner").filter(during)
     return (
-        held.join(absences.select("matricula").distinct(), "matricula", "left_semi")
-        .join(requests, "requisicao", "inner")
-        .join(absences, "matricula", "inner")
-        .filter(during)
+        deal(blocked, tasks, "cfuncao")
         .groupBy("cfuncao", "matricula", "funcao", "dia", "periodo")
         .agg(F.count_distinct("ocorrencia").alias("absences"))
     )

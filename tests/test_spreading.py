@@ -16,6 +16,7 @@ JOBS = [
     changed_months,
     analytics.accident_rates,
     analytics.double_booking_check,
+    stretches.blocked_engagements,
 ]
 
 
