@@ -17,6 +17,7 @@ JOBS = [
     analytics.accident_rates,
     analytics.double_booking_check,
     stretches.blocked_engagements,
+    scorecard.scorecard_all_months,
 ]
 
 
