@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.config import RULES, PoolRules
 from quayside.functions.expressions import month_index, month_last_day, month_of_index, occurrence_month_span
+from quayside.functions.spreading import deal, tasks_for
 from quayside.operators.scorecard import COUNT_INDICATORS, card_rows, monthly_facts
 
 _COUNTS = ("punicoes", "punicoesepi", "afastamentoinss", "faltaengajado", "acidentestrabalho")
@@ -60,7 +61,7 @@ def known_facts(tables, first: int, last: int, dates: list[dt.date], rules: Pool
         ("closed_days", block & ~still_open, day("termino") - day("inicio")),
         ("open_blocks", block & still_open, F.lit(1)), ("open_from", block & still_open, day("inicio")))])
     linked = standing.filter(F.col("grupo").isin(rules.no_show_group, rules.accident_group)).join(
-        tables.reqfuncao.select("cfuncao"), "cfuncao").select(
+        deal(tables.reqfuncao.select("cfuncao"), tasks_for(tables.reqfuncao), "cfuncao"), "cfuncao").select(
         "matricula", "mi", "from_k", "to_k", (F.col("grupo") == rules.no_show_group).cast("long").alias("faltaengajado"),
         (F.col("grupo") == rules.accident_group).cast("long").alias("acidentestrabalho"))
     names = (*_COUNTS, *_BLOCKS)

@@ -18,6 +18,7 @@ JOBS = [
     analytics.double_booking_check,
     stretches.blocked_engagements,
     scorecard.scorecard_all_months,
+    scorecard.scorecard_as_known,
 ]
 
 
