@@ -85,19 +85,23 @@ def no_show_audit(reqfuncao: DataFrame, requisicao: DataFrame, frequencia: DataF
     shift = ["matricula", "dia", "periodo"]
     requests = requisicao.filter((F.col("cancelado") == 0) & F.col("periodo").isNotNull()).select(
         "requisicao", "dia", "periodo")
-    seen = frequencia.select("matricula", F.col("data").alias("dia"), F.col("parede").alias("periodo")).distinct()
+    tasks = tasks_for(reqfuncao)
+    seen = deal(frequencia.select("matricula", F.col("data").alias("dia"), F.col("parede").alias("periodo")), tasks, *shift).distinct()
+    held = reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull()).select("cfuncao", "requisicao", "matricula")
+    engaged = deal(held, tasks, "requisicao").join(requests, "requisicao", "inner").select("cfuncao", *shift)
     recorded = (
         current.filter((F.col("grupo") == rules.no_show_group) & F.col("cfuncao").isNotNull())
         .groupBy("cfuncao", "matricula")
         .agg(F.count_distinct("ocorrencia").alias("no_shows"))
     )
-    return (
-        reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull())
-        .select("cfuncao", "requisicao", "matricula")
-        .join(requests, "requisicao", "inner")
+    checked = (
+        deal(engaged, tasks, *shift)
         .join(seen.withColumn("present", F.lit(1)), shift, "left")
         .select("cfuncao", *shift, F.coalesce("present", F.lit(0)).alias("present"))
         .distinct()
+    )
+    return (
+        deal(checked, tasks, "cfuncao", "matricula")
         .join(recorded, ["cfuncao", "matricula"], "left")
         .withColumn("no_shows", F.coalesce("no_shows", F.lit(0)).cast("long"))
         .filter((F.col("present") == 1) == (F.col("no_shows") > 0))

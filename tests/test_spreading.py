@@ -19,6 +19,7 @@ JOBS = [
     stretches.blocked_engagements,
     scorecard.scorecard_all_months,
     scorecard.scorecard_as_known,
+    analytics.no_show_audit,
 ]
 
 
