@@ -20,6 +20,7 @@ JOBS = [
     scorecard.scorecard_all_months,
     scorecard.scorecard_as_known,
     analytics.no_show_audit,
+    scorecard.no_show_rate_by_worker_month,
 ]
 
 
