@@ -163,11 +163,14 @@ def management_totals(trabalhador: DataFrame, reqfuncao: DataFrame, requisicao:
     groupings.  A flag is 1 where its dimension is totalled.
     """
     live = requisicao.filter(F.col("cancelado") == 0).select("requisicao")
-    counted = (
+    tasks = tasks_for(reqfuncao)
+    settled = (
         reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull())
         .select("requisicao", "matricula", "funcao", settled_month_index(F.col("calculado")).alias("mi"))
         .filter(F.col("mi").between(first, last))
-        .join(live, "requisicao")
+    )
+    counted = (
+        deal(deal(settled, tasks, "requisicao").join(live, "requisicao"), tasks, "matricula", "funcao", "mi")
         .groupBy("matricula", "funcao", "mi").agg(F.count(F.lit(1)).alias("n"))
         .join(active_workers(trabalhador).select("matricula", "categoria"), "matricula")
     )

@@ -21,6 +21,7 @@ JOBS = [
     scorecard.scorecard_as_known,
     analytics.no_show_audit,
     scorecard.no_show_rate_by_worker_month,
+    analytics.management_totals,
 ]
 
 
