@@ -133,13 +133,11 @@ def worked_shifts(reqfuncao: DataFrame, requisicao: DataFrame, rules: PoolRules
     a_day = rules.roll_calls_per_day
     requests = requisicao.filter((F.col("cancelado") == 0) & F.col("periodo").between(1, a_day)).select(
         "requisicao", (F.unix_date("dia") * a_day + F.col("periodo") - 1).alias("shift"))
-    return (
-        reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull())
-        .select("requisicao", "matricula")
-        .join(requests, "requisicao", "inner")
-        .select("matricula", "shift")
-        .distinct()
-    )
+    tasks = tasks_for(reqfuncao)
+    held = reqfuncao.filter((F.col("visualizaquadro") == 1) & F.col("matricula").isNotNull()).select("requisicao", "matricula")
+    engaged = deal(held, tasks, "requisicao").join(requests, "requisicao", "inner").select("matricula", "shift")
+    # Shifts are made distinct first, so that a worker's whole history is no more than a calendar.
+    return deal(deal(engaged, tasks, "matricula", "shift").distinct(), tasks, "matricula")
 
 
 def rolling_hours_check(reqfuncao: DataFrame, requisicao: DataFrame, limit: int = 44, days: int = 7,

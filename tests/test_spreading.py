@@ -22,6 +22,7 @@ JOBS = [
     analytics.no_show_audit,
     scorecard.no_show_rate_by_worker_month,
     analytics.management_totals,
+    stretches.back_to_back_shifts,
 ]
 
 
