@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.expressions import month_key
+from quayside.functions.spreading import deal, tasks_for
 from quayside.session import work_folder
 from quayside.sources.tables import PoolTables
 
@@ -162,7 +163,8 @@ def classify_slots(reqfuncao: DataFrame, requisicao: DataFrame, funcao: DataFram
 
     Each slot carries its request's day (``dia``) for the month partition of the typed table.
     """
-    slots = reqfuncao.dropDuplicates(["cfuncao"])
+    tasks = tasks_for(reqfuncao)
+    slots = deal(deal(reqfuncao, tasks, "cfuncao").dropDuplicates(["cfuncao"]), tasks, "requisicao")
     known_requests = requisicao.groupBy("requisicao").agg(F.min("dia").alias("dia")).withColumn(
         "_request", F.lit(True))
     slots = slots.join(known_requests, "requisicao", "left")

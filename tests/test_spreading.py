@@ -23,6 +23,7 @@ JOBS = [
     scorecard.no_show_rate_by_worker_month,
     analytics.management_totals,
     stretches.back_to_back_shifts,
+    ingest.ingest_slots,
 ]
 
 
