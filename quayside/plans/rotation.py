@@ -22,6 +22,7 @@ from quayside.config import (
     DEFAULT_VACANCIES,
 )
 from quayside.functions.expressions import month_first_day, month_last_day
+from quayside.functions.spreading import deal, tasks_for
 from quayside.operators import forecast
 from quayside.operators import rotation as rot
 from quayside.session import work_folder
@@ -105,7 +106,8 @@ def rotation_fairness(spark: SparkSession, root: str, first: tuple[int, int] = D
                       last: tuple[int, int] = DEFAULT_SPAN_LAST, categories: Iterable[int] | None = None) -> DataFrame:
     """Per list and month: members, members engaged, slots held, and the least and most any member held."""
     t = PoolTables(spark, root)
-    slots = rot.calendar_slots(t.requisicao, t.reqfuncao, t.funcao, categories,
+    held = deal(t.reqfuncao, tasks_for(t.reqfuncao), "requisicao")
+    slots = rot.calendar_slots(t.requisicao, held, t.funcao, categories,
                                first=month_first_day(*first), last=month_last_day(*last))
     return rot.rotation_fairness(slots, t.cambios, first, last)
 

@@ -24,6 +24,7 @@ JOBS = [
     analytics.management_totals,
     stretches.back_to_back_shifts,
     ingest.ingest_slots,
+    rotation.rotation_fairness,
 ]
 
 
