@@ -25,6 +25,7 @@ JOBS = [
     stretches.back_to_back_shifts,
     ingest.ingest_slots,
     rotation.rotation_fairness,
+    stretches.rolling_hours_check,
 ]
 
 
