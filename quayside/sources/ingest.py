@@ -201,7 +201,8 @@ def classify_qualifications(habilitacao: DataFrame, trabalhador: DataFrame) -> D
 
 def classify_presence(frequencia: DataFrame, trabalhador: DataFrame) -> DataFrame:
     """One copy per presence record; worker on file; shift 1-4."""
-    checked = _unknown_worker(frequencia.dropDuplicates(["frequencia"]), trabalhador)
+    records = deal(frequencia, tasks_for(frequencia), "frequencia").dropDuplicates(["frequencia"])
+    checked = _unknown_worker(records, trabalhador)
     return checked.withColumn("reason", first_reason(
         (F.col("unknown_worker"), "matricula not on file"),
         (~F.coalesce(F.col("parede").isin(1, 2, 3, 4), F.lit(False)), "parede is not 1-4"),

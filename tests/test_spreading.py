@@ -26,6 +26,7 @@ JOBS = [
     ingest.ingest_slots,
     rotation.rotation_fairness,
     stretches.rolling_hours_check,
+    ingest.ingest_presence,
 ]
 
 
