@@ -27,7 +27,7 @@ def orphan_occurrence_slots(current: DataFrame, reqfuncao: DataFrame) -> DataFra
 def orphan_slot_requests(reqfuncao: DataFrame, requisicao: DataFrame) -> DataFrame:
     """Request numbers named by slots but not on file, with their slots and distinct workers."""
     return (
-        reqfuncao.join(requisicao.select("requisicao"), "requisicao", "left_anti")
+        reqfuncao.join(deal(requisicao.select("requisicao"), tasks_for(reqfuncao), "requisicao"), "requisicao", "left_anti")
         .groupBy("requisicao")
         .agg(F.count(F.lit(1)).alias("slots"), F.count_distinct("matricula").alias("workers"))
     )

@@ -27,6 +27,7 @@ JOBS = [
     rotation.rotation_fairness,
     stretches.rolling_hours_check,
     ingest.ingest_presence,
+    analytics.orphan_slot_requests,
 ]
 
 
