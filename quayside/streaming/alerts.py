@@ -144,9 +144,11 @@ def long_absence_alerts(spark: SparkSession, versions: str, grupo: DataFrame, ta
         until = rows.agg(F.max("registrado")).first()[0]
         if until is None:
             return
+        # Spark doesn't merge the partitions of what is persisted, so small batches get one for each core.
+        tasks = max(tasks_for(new), new.sparkSession.sparkContext.defaultParallelism)
         # Versions that stand until they are due.  Of copies, all but the last are replaced at once.
         standing = (
-            deal(rows.where("ocorrencia IS NOT NULL"), tasks_for(new), "ocorrencia")
+            rows.where("ocorrencia IS NOT NULL").repartition(tasks, "ocorrencia")
             .withColumn("replaced", following).withColumn("alerted_at", due)
             .where("matricula IS NOT NULL AND (termino IS NULL OR termino > alerted_at) AND (replaced IS NULL OR alerted_at < replaced)")
             .join(kinds, "grupo", "left_semi")

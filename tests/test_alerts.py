@@ -64,3 +64,14 @@ def test_only_undecided_rows_wait_for_the_next_batch(spark, sf0001, scratch, nam
         assert 0 < last.count() < t.ocorrencia.count() / 10
         assert last.where("inicio + INTERVAL 30 DAY < (SELECT max(registrado) FROM {log}) AND ocorrencia IS NOT NULL".format(
             log=f"parquet.`{sf0001}/ocorrencia.parquet`")).count() == 0
+
+
+def test_small_batches_run_as_many_tasks_as_cores(spark, sf001, scratch):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        streams.long_absence_alerts(spark, sf001, folder=scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    batches = 2
+    assert 0 < len(glob.glob(f"{scratch}/long_absence_alerts*/*/alerts/*.parquet")) <= batches * spark.sparkContext.defaultParallelism
