@@ -3,6 +3,7 @@
 import pytest
 
 from quayside.functions import spreading
+from quayside.operators.scorecard import months_touched
 from quayside.plans import analytics, ingest, rotation, scorecard, stretches
 from quayside.sources import PoolTables
 
@@ -12,7 +13,13 @@ def changed_months(spark, root):
     return analytics.changed_months(spark, t.reqfuncao.where("cfuncao % 7 > 0"), t.reqfuncao, t.requisicao)
 
 
+def months_of_late_slots(spark, root):
+    t = PoolTables(spark, root)
+    return months_touched(t.ocorrencia, t, t.reqfuncao.where("cfuncao % 7 > 0"), t.ocorrencia.limit(0), 24168, 24191)
+
+
 JOBS = [
+    months_of_late_slots,
     changed_months,
     analytics.accident_rates,
     analytics.double_booking_check,
