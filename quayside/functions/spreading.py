@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 1_000_000
 
 
-def tasks_for(*tables: DataFrame) -> int:
-    """How many tasks the rows of ``tables`` need; counting a stored table reads no column of it."""
-    return sum(table.count() for table in tables) // ROWS_PER_TASK + 1
+def tasks_for(*tables: DataFrame, each: int = 1) -> int:
+    """How many tasks the rows of ``tables`` need when each becomes up to ``each``; counting a stored table reads no column of it."""
+    return sum(table.count() for table in tables) * each // ROWS_PER_TASK + 1
 
 
 def deal(rows: DataFrame, tasks: int, *columns: str) -> DataFrame:

@@ -38,8 +38,8 @@ def _first_date_after(recorded: Column, dates: list[dt.date]) -> Column:
 
 def known_facts(tables, first: int, last: int, dates: list[dt.date], rules: PoolRules = RULES) -> DataFrame:
     """Occurrence counts per ``matricula``, month ``mi`` and position ``k`` in ``dates``, as known then."""
-    versions = tables.ocorrencia.select("ocorrencia", "registrado", "matricula", "grupo", "cfuncao", "inicio", "termino").dropDuplicates(
-        ["ocorrencia", "registrado"])
+    log = tables.ocorrencia.select("ocorrencia", "registrado", "matricula", "grupo", "cfuncao", "inicio", "termino")
+    versions = deal(log, tasks_for(log, each=last - first + 1), "ocorrencia").dropDuplicates(["ocorrencia", "registrado"])
     following = F.lead("registrado").over(Window.partitionBy("ocorrencia").orderBy("registrado"))
     replaced = F.when(F.col("following").isNotNull(), _first_date_after(F.col("following"), dates))
     standing = (
@@ -88,7 +88,8 @@ def known_workers(historico: DataFrame, trabalhador: DataFrame, months: list[tup
     wanted = F.array(*[F.struct(F.lit(mi).alias("mi"), F.lit(day).alias("day"), F.lit(k).alias("k")) for mi, day, k in months])
     visible = F.filter(wanted, lambda m: (m["day"] >= F.unix_date("desde")) & (m["k"] >= F.col("from_k")))
     status = (
-        historico.withColumn("month", F.explode(visible))
+        deal(historico, tasks_for(historico, each=len(months)), "matricula")
+        .withColumn("month", F.explode(visible))
         .groupBy("matricula", "month.mi", "month.k")
         .agg(F.max(F.struct("desde", "registrado", "categoria", "efetivo", "excluido")).alias("s"))
         .filter((F.col("s.efetivo") == 1) & (F.col("s.excluido") == 0))

@@ -1,8 +1,10 @@
 """Large tables are dealt out to as many tasks as their rows need, and the results stay the same."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.functions import spreading
+from quayside.operators import as_known
 from quayside.operators.scorecard import months_touched
 from quayside.plans import analytics, ingest, rotation, scorecard, stretches
 from quayside.sources import PoolTables
@@ -18,8 +20,15 @@ def months_of_late_slots(spark, root):
     return months_touched(t.ocorrencia, t, t.reqfuncao.where("cfuncao % 7 > 0"), t.ocorrencia.limit(0), 24168, 24191)
 
 
+def workers_as_known(spark, root):
+    t = PoolTables(spark, root)
+    history = t.trabalhador_historico.withColumn("from_k", F.lit(0))
+    return as_known.known_workers(history, t.trabalhador, [(24168 + k // 12, 16435, k) for k in range(300)])
+
+
 JOBS = [
     months_of_late_slots,
+    workers_as_known,
     changed_months,
     analytics.accident_rates,
     analytics.double_booking_check,
