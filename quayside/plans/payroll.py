@@ -34,6 +34,5 @@ def close_months(spark: SparkSession, root: str, payroll_rows: str, months: list
     kept = books.open_books(spark, source_folder(spark, folder, "month_close", root))
     wanted = [F.struct(F.lit(year).alias("ano"), F.lit(month).alias("mes")) for year, month in months]
     books.add_payroll(kept, spark.read.parquet(payroll_rows).where(F.struct("ano", "mes").isin(*wanted)), months)
-    for year, month in months:
-        books.close_month(kept, PoolTables(spark, root), year, month, as_of)
+    books.close_months(kept, PoolTables(spark, root), months, as_of)
     return kept.payroll.read([month_index(*month) for month in months])

@@ -1,8 +1,8 @@
 """Month close: a month's attendance, scorecard and payroll indicators, each stored by month.
 
-Every table is written one month at a time.  Each step commits on its own and replaces what an
-earlier run of the same month left, so that a close can be repeated, also after a stop at any point,
-and leaves other months as they are.
+Every table keeps its months apart.  Each step commits on its own and replaces what an earlier run of
+the same months left, so that a close can be repeated, also after a stop at any point, and leaves
+other months as they are.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside import schemas
-from quayside.functions.expressions import col_month_index, month_first_day, month_index, month_last_day
+from quayside.functions.expressions import col_month_index, month_first_day, month_index, month_last_day, month_of_index
 from quayside.operators.attendance import attendance_of_tables
+from quayside.session import work_folder
 from quayside.sinks.attendance import log_run, run_log_table
 from quayside.sinks.catalog import CatalogTable, MonthlyTable
 from quayside.sinks.payroll import with_indicators
@@ -27,6 +28,9 @@ PAYROLL = T.StructType(
     + schemas.PAYROLL_INDICATORS.fields
 )
 
+# A month's attendance has a row for every worker, day and roll call, so a job for many months would need much disk at once.
+MONTHS_TOGETHER = 3
+
 
 @dataclass
 class Books:
@@ -57,10 +61,35 @@ def add_payroll(books: Books, rows: DataFrame, months: list[tuple[int, int]]) ->
 
 def close_month(books: Books, tables, year: int, month: int, as_of: dt.date) -> None:
     """Store the month's attendance and scorecard, log the run and fill the month's payroll rows."""
-    index = month_index(year, month)
-    days = month_first_day(year, month), month_last_day(year, month)
-    books.attendance.write(attendance_of_tables(tables, *days), [index])
-    backfill(books.scorecards, tables, (year, month), (year, month), as_of)
-    log_run(books.log, year, month)
-    filled = with_indicators(books.payroll.read([index]), books.scorecards.read([index]), year, month)
-    books.payroll.write(filled, [index])
+    close_months(books, tables, [(year, month)], as_of)
+
+
+def close_months(books: Books, tables, months: list[tuple[int, int]], as_of: dt.date) -> None:
+    """Close ``months`` (year, month), each as :func:`close_month` does.
+
+    Slots and occurrences of all years lie in one table each.  Months that follow one another are
+    therefore computed together, so that these tables are read once for all of them.
+    """
+    work_folder(tables.spark)  # names the checkpoint folder where the session has none
+    current = tables.current_occurrences(("matricula", "grupo", "cfuncao", "inicio", "termino")).checkpoint()
+    tables = tables.replace(current_ocorrencia=current)
+    for together in _neighbours(months):
+        first, last = month_of_index(together[0]), month_of_index(together[-1])
+        books.attendance.write(attendance_of_tables(tables, month_first_day(*first), month_last_day(*last)), together)
+        backfill(books.scorecards, tables, first, last, as_of)
+    for year, month in months:
+        index = month_index(year, month)
+        log_run(books.log, year, month)
+        filled = with_indicators(books.payroll.read([index]), books.scorecards.read([index]), year, month)
+        books.payroll.write(filled, [index])
+
+
+def _neighbours(months: list[tuple[int, int]]) -> list[list[int]]:
+    """The month indices of ``months`` in runs without a gap, none longer than ``MONTHS_TOGETHER``."""
+    runs: list[list[int]] = []
+    for index in sorted({month_index(*month) for month in months}):
+        if runs and runs[-1][-1] == index - 1 and len(runs[-1]) < MONTHS_TOGETHER:
+            runs[-1].append(index)
+        else:
+            runs.append([index])
+    return runs

@@ -7,6 +7,7 @@ from quayside import schemas
 from quayside.operators import checks
 from quayside.plans import analytics, ingest, payroll, plain_sql
 from quayside.plans.scorecard import active_workers
+from quayside.session import source_folder
 from quayside.sinks import month_close as books
 from quayside.sources import PoolTables
 
@@ -54,3 +55,23 @@ def test_closing_a_month_fills_only_its_rows(spark, sf0001, scratch):
     rows.write.parquet(scratch + "/payroll")
     again = payroll.close_months(spark, sf0001, scratch + "/payroll", (2015, 2), as_of, scratch + "/other")
     assert sorted(map(tuple, again.collect())) == closed
+
+
+def test_neighbouring_months_are_closed_together(spark, sf0001, scratch, monkeypatch):
+    tables, as_of, months = PoolTables(spark, sf0001), dt.date(2015, 10, 26), [(2015, 2), (2014, 12), (2015, 1), (2015, 4)]
+    rows = tables.trabalhador.selectExpr("matricula", "explode(array((2015, 2), (2014, 12), (2015, 1), (2015, 4))) m")
+    rows.selectExpr("matricula", "m.col2 mes", "m.col1 ano").write.parquet(scratch + "/payroll")
+    ranges, whole = [], books.attendance_of_tables
+    monkeypatch.setattr(books, "attendance_of_tables", lambda t, *days: ranges.append(days) or whole(t, *days))
+    together = payroll.close_months(spark, sf0001, scratch + "/payroll", months, as_of, scratch + "/together")
+    assert ranges == [(dt.date(2014, 12, 1), dt.date(2015, 2, 28)), (dt.date(2015, 4, 1), dt.date(2015, 4, 30))]
+
+    alone = books.open_books(spark, scratch + "/alone")
+    books.add_payroll(alone, spark.read.parquet(scratch + "/payroll"), months)
+    for month in months:
+        books.close_month(alone, tables, *month, as_of)
+    kept = books.open_books(spark, source_folder(spark, scratch + "/together", "month_close", sf0001))
+    assert sorted(map(str, together.collect())) == sorted(map(str, alone.payroll.read().collect()))
+    for table in ("attendance", "scorecards", "log"):
+        one, other = getattr(kept, table).read(), getattr(alone, table).read()
+        assert one.count() == other.count() > 0 and one.exceptAll(other).count() == 0, table
