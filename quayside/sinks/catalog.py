@@ -64,13 +64,20 @@ class MonthlyTable:
         self.rows = CatalogTable(spark, f"{location}/rows", stored, partition=EDITION)
         self.editions = CatalogTable(spark, f"{location}/editions", EDITIONS)
 
-    def write(self, rows: DataFrame, months: Iterable[int]) -> None:
-        """Make ``rows`` the whole content of ``months``; a row of any other month is an error."""
+    def write(self, rows: DataFrame, months: Iterable[int], rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of ``months``; a row of any other month is an error.
+
+        Rebalancing gives each month few files, and a large month several tasks.  It moves every row,
+        so rows whose tasks are of good size already are better written where they are.
+        """
         run, months = uuid.uuid4().hex, sorted(set(months))
         stray = F.raise_error(F.lit("a row falls outside the months being written"))
-        edition = F.when(self.month.isin(months), F.concat_ws("-", self.month, F.lit(run))).otherwise(stray)
-        # Rebalancing gives each month few files, and a large month several tasks.
-        self.rows.append(rows.withColumn(EDITION, edition).hint("rebalance", F.col(EDITION)))
+        own = self.month.isin(months)
+        if len(months) == 1:  # a fixed edition spares the sort that splits rows by edition
+            placed = rows.where(F.when(own, True).otherwise(stray)).withColumn(EDITION, F.lit(f"{months[0]}-{run}"))
+        else:
+            placed = rows.withColumn(EDITION, F.when(own, F.concat_ws("-", self.month, F.lit(run))).otherwise(stray))
+        self.rows.append(placed.hint("rebalance", F.col(EDITION)) if rebalance else placed)
         number = (self.editions.read().agg(F.max("number")).first()[0] or 0) + 1
         self.editions.append(self.spark.createDataFrame([(m, number, f"{m}-{run}") for m in months], EDITIONS))
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from quayside import schemas
 from quayside.functions.expressions import col_month_index, month_first_day, month_index, month_last_day, month_of_index
-from quayside.operators.attendance import attendance_of_tables
+from quayside.operators.attendance import attendance_of_tables, roll_calls
 from quayside.session import work_folder
 from quayside.sinks.attendance import log_run, run_log_table
 from quayside.sinks.catalog import CatalogTable, MonthlyTable
@@ -28,7 +28,7 @@ PAYROLL = T.StructType(
     + schemas.PAYROLL_INDICATORS.fields
 )
 
-# A month's attendance has a row for every worker, day and roll call, so a job for many months would need much disk at once.
+# The attendance of these months is kept in one checkpoint, so many months would need much disk at once.
 MONTHS_TOGETHER = 3
 
 
@@ -75,7 +75,9 @@ def close_months(books: Books, tables, months: list[tuple[int, int]], as_of: dt.
     tables = tables.replace(current_ocorrencia=current)
     for together in _neighbours(months):
         first, last = month_of_index(together[0]), month_of_index(together[-1])
-        books.attendance.write(attendance_of_tables(tables, month_first_day(*first), month_last_day(*last)), together)
+        attendance = attendance_of_tables(tables, month_first_day(*first), month_last_day(*last)).checkpoint()
+        for index in together:
+            books.attendance.write(roll_calls(attendance.where(F.col("mi") == index)), [index], rebalance=False)
         backfill(books.scorecards, tables, first, last, as_of)
     for year, month in months:
         index = month_index(year, month)
