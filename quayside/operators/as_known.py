scorecard_as_known: join occurrence counts by date range, not one row per date

Symptom: scorecard_as_known shuffled almost six times the size of its input.
Evidence: over 0.10 GB it wrote 575 MB of shuffle and read 610 MB. The workers' rows and the occurrence counts, repeated for every known date, were both dealt out again by worker, month and date for the last join. Occurrences of kinds that no count asks for also became rows for each month and date.
Fix: counts stay one row per range of dates and are joined by worker and month with the date as a range condition, so both sides keep the partitioning they have. Uncounted kinds are dropped before the rows are multiplied.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1675 -> 1295 s, shuffle 7.22 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 361 -> 419 MB; at 6 GB of input CPU 6769 -> 5514 s, shuffle 43.92 -> 23.93 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 9.08 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 1419 -> 1225 s, shuffle 6.71 -> 3.64 GB, spill 0.06 -> 0.06 GB, read 1.52 -> 1.52 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1177 -> 1177 MB.

@@ -37,7 +37,11 @@ def _first_date_after(recorded: Column, dates: list[dt.date]) -> Column:
 
 
 def known_facts(tables, first: int, last: int, dates: list[dt.date], rules: PoolRules = RULES) -> DataFrame:
-    """Occurrence counts per ``matricula``, month ``mi`` and position ``k`` in ``dates``, as known then."""
+    """Occurrence counts per ``matricula`` and month ``mi``, each row as known from position ``from_k`` in ``dates`` until ``until_k``.
+
+    A worker's month has a new row only where its counts change, and its rows don't overlap.  Medical
+    blocks are given as ``_BLOCKS``, because the days of open ones differ from date to date.
+    """
     log = tables.ocorrencia.select("ocorrencia", "registrado", "matricula", "grupo", "cfuncao", "inicio", "termino")
     versions = deal(log, tasks_for(log, each=last - first + 1), "ocorrencia").dropDuplicates(["ocorrencia", "registrado"])
     following = F.lead("registrado").over(Window.partitionBy("ocorrencia").orderBy("registrado"))
@@ -46,23 +50,26 @@ def known_facts(tables, first: int, last: int, dates: list[dt.date], rules: Pool
         versions.withColumn("following", following)
         .withColumn("from_k", _first_date_after(F.col("registrado"), dates))
         .withColumn("to_k", F.coalesce(replaced, F.lit(len(dates))))
-        .withColumn("mi", F.explode(occurrence_month_span(F.col("inicio"), F.col("termino"), first, last)))
-        .filter((F.col("from_k") < F.col("to_k")) & F.col("matricula").isNotNull())
-        .join(tables.grupo.select("grupo", "punicao", "epi", "aso"), "grupo", "left")
+        .withColumn("span", occurrence_month_span(F.col("inicio"), F.col("termino"), first, last))
+        .filter((F.col("from_k") < F.col("to_k")) & F.col("matricula").isNotNull() & F.col("span").isNotNull())
     )
     block, still_open = F.col("aso") == 1, F.col("termino").isNull()
 
     def day(c: str) -> Column:
         return F.unix_date(F.col(c).cast("date"))
 
-    own = standing.select("matricula", "mi", "from_k", "to_k", *[F.when(c, n).otherwise(0).cast("long").alias(name) for name, c, n in (
+    # Kinds that no count asks for are left out before an occurrence becomes a row for each of its months.
+    counted = (F.col("punicao") == 1) | (F.col("epi") == 1) | block | (F.col("grupo") == rules.social_security_group)
+    kinds = tables.grupo.select("grupo", "punicao", "epi", "aso")
+    own = standing.join(kinds, "grupo", "left").filter(counted).withColumn("mi", F.explode("span"))
+    own = own.select("matricula", "mi", "from_k", "to_k", *[F.when(c, n).otherwise(0).cast("long").alias(name) for name, c, n in (
         ("punicoes", F.col("punicao") == 1, F.lit(1)), ("punicoesepi", F.col("epi") == 1, F.lit(1)),
         ("afastamentoinss", F.col("grupo") == rules.social_security_group, F.lit(1)),
         ("closed_days", block & ~still_open, day("termino") - day("inicio")),
         ("open_blocks", block & still_open, F.lit(1)), ("open_from", block & still_open, day("inicio")))])
     linked = standing.filter(F.col("grupo").isin(rules.no_show_group, rules.accident_group)).join(
         deal(tables.reqfuncao.select("cfuncao"), tasks_for(tables.reqfuncao), "cfuncao"), "cfuncao").select(
-        "matricula", "mi", "from_k", "to_k", (F.col("grupo") == rules.no_show_group).cast("long").alias("faltaengajado"),
+        "matricula", F.explode("span").alias("mi"), "from_k", "to_k", (F.col("grupo") == rules.no_show_group).cast("long").alias("faltaengajado"),
         (F.col("grupo") == rules.accident_group).cast("long").alias("acidentestrabalho"))
     names = (*_COUNTS, *_BLOCKS)
     steps = own.unionByName(linked, allowMissingColumns=True).withColumn(
@@ -72,11 +79,8 @@ def known_facts(tables, first: int, last: int, dates: list[dt.date], rules: Pool
     by_date = Window.partitionBy("matricula", "mi").orderBy("k")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
     until = F.coalesce(F.lead("k").over(by_date), F.lit(len(dates)))
-    sums = steps.select("matricula", "mi", "k", until.alias("until"), *[F.sum(c).over(so_far).alias(c) for c in names])
-    known = sums.filter(F.col("k") < F.col("until")).withColumn("k", F.explode(F.sequence(F.col("k"), F.col("until") - 1)))
-    today = F.element_at(F.array(*[F.unix_date(F.lit(d)) for d in dates]), F.col("k") + 1)
-    days = F.col("closed_days") + F.col("open_blocks") * today - F.col("open_from")
-    return known.select("matricula", "mi", "k", *_COUNTS, days.alias("punicoesaso"))
+    sums = steps.select("matricula", "mi", F.col("k").alias("from_k"), until.alias("until_k"), *[F.sum(c).over(so_far).alias(c) for c in names])
+    return sums.filter(F.col("from_k") < F.col("until_k"))
 
 
 def known_workers(historico: DataFrame, trabalhador: DataFrame, months: list[tuple[int, int, int]]) -> DataFrame:
@@ -111,8 +115,15 @@ def scorecard_as_known(tables, pairs: list[tuple[int, int, dt.date]], rules: Poo
     workers = known_workers(history, tables.trabalhador, months)
     occurrences = known_facts(tables, first, last, dates, rules)
     # The facts without a time of record are the same at every date.
-    lasting = monthly_facts(tables.replace(ocorrencia=tables.ocorrencia.limit(0)), first, last, dates[0], rules).drop(*occurrences.columns[3:])
-    joined = workers.join(lasting, ["matricula", "mi"], "left").join(occurrences, ["matricula", "mi", "k"], "left")
+    lasting = monthly_facts(tables.replace(ocorrencia=tables.ocorrencia.limit(0)), first, last, dates[0], rules).drop(*_COUNTS, "punicoesaso")
+    # Joined by worker and month, with the date as a range, so that all three inputs share one partitioning
+    # and counts are not repeated for every date before the join.
+    joined = workers.join(lasting, ["matricula", "mi"], "left").alias("w").join(
+        occurrences.alias("o"),
+        F.expr("w.matricula = o.matricula AND w.mi = o.mi AND w.k >= o.from_k AND w.k < o.until_k"), "left",
+    ).select("w.*", *_COUNTS, *_BLOCKS)
     known_at = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("k") + 1)
-    joined = joined.select(known_at.alias("known_at"), "matricula", "nome", "categoria", "mi", "q", "e", *COUNT_INDICATORS)
+    days = F.col("closed_days") + F.col("open_blocks") * F.unix_date(known_at) - F.col("open_from")
+    joined = joined.withColumn("punicoesaso", days).select(
+        known_at.alias("known_at"), "matricula", "nome", "categoria", "mi", "q", "e", *COUNT_INDICATORS)
     return card_rows(joined, tables, first, last, rules)
