@@ -16,6 +16,11 @@ def tasks_for(*tables: DataFrame, each: int = 1) -> int:
     return sum(table.count() for table in tables) * each // ROWS_PER_TASK + 1
 
 
+def tasks_for_rows(rows: int) -> int:
+    """How many tasks a number of rows needs that is known already."""
+    return rows // ROWS_PER_TASK + 1
+
+
 def deal(rows: DataFrame, tasks: int, *columns: str) -> DataFrame:
     """``rows`` with equal values of ``columns`` in one of ``tasks`` partitions, unless every core gets less than that anyway."""
     if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
